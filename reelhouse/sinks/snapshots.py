@@ -1,0 +1,72 @@
+"""Snapshot tables: whole-table versions published through a commit log.
+
+A table lives in a folder with one sub-folder per written version and a
+``_log`` dataset listing committed versions. A version becomes visible only
+when its log row is appended, after all its files are written, so a reader
+never sees a partly written version, and a writer that stops half way leaves
+an unreferenced folder that the next run ignores. Each commit can carry a
+small JSON document (for example the high-water mark of an incremental load)
+that is published atomically with the rows.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+LOG_SCHEMA = StructType(
+    [
+        StructField("version", LongType(), False),
+        StructField("path", StringType(), False),
+        StructField("meta", StringType(), True),
+        StructField("committed_at", TimestampType(), False),
+    ]
+)
+
+
+class SnapshotTable:
+    """Versioned whole-table snapshots under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log_path = f"{self.root}/_log"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
+            return None
+
+    def latest_entry(self):
+        """The newest committed log row, or ``None`` before the first commit."""
+        log = self._log()
+        if log is None:
+            return None
+        return log.orderBy(log.version.desc()).first()
+
+    def latest_meta(self) -> dict:
+        entry = self.latest_entry()
+        return json.loads(entry.meta) if entry is not None and entry.meta else {}
+
+    def read_latest(self) -> DataFrame | None:
+        entry = self.latest_entry()
+        return None if entry is None else self.spark.read.parquet(entry.path)
+
+    def commit(self, df: DataFrame, meta: dict | None = None, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as the next version and publish it; returns its path."""
+        entry = self.latest_entry()
+        version = 1 if entry is None else entry.version + 1
+        path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        row = (version, path, json.dumps(meta) if meta else None, datetime.now(timezone.utc))
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        return path

@@ -126,3 +126,14 @@ class JdbcSources(Sources):
 def parquet_sources(spark: SparkSession, root: str) -> ParquetSources:
     """The source tables stored as ``root/<table>.parquet``."""
     return ParquetSources(spark, root)
+
+
+class FrameSources(Sources):
+    """Source tables given as DataFrames, e.g. rows staged by another job."""
+
+    def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame]):
+        super().__init__(spark)
+        self.frames = dict(frames)
+
+    def raw(self, table: str) -> DataFrame:
+        return self.frames[table]

@@ -25,7 +25,7 @@ def duck(source_dir: str, sql: str) -> Expected:
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     try:
-        table = con.execute(sql).to_arrow_table()
+        table = con.sql(sql).to_arrow_table()
     finally:
         con.close()
     rows = [tuple(r[c] for c in table.column_names) for r in table.to_pylist()]

@@ -103,3 +103,19 @@ def max_running_total(
     across = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumn("__carried", F.coalesce(F.sum("__total").over(across), F.lit(0)))
     return buckets.groupBy(key).agg(F.max(F.col("__carried") + F.col("__local_max")).alias("max_total"))
+
+
+def with_next(df: DataFrame, key: str, ts: str, out: str, bucket_minutes: int = DAY_MINUTES) -> DataFrame:
+    """``df`` with ``out``: the next greater-or-equal ``ts`` of the same key in
+    time order (NULL for the last row). Rows with equal times follow each other
+    in an arbitrary but fixed order, so each still gets the other's time."""
+    b = "__bucket"
+    rows = df.withColumn(b, time_bucket(F.col(ts), bucket_minutes))
+    inner = Window.partitionBy(key, b).orderBy(ts)
+    rows = rows.withColumn("__local_next", F.lead(ts).over(inner))
+    firsts = rows.groupBy(key, b).agg(F.min(ts).alias("__first"))
+    firsts = firsts.withColumn("__next_bucket_first", F.lead("__first").over(Window.partitionBy(key).orderBy(b)))
+    joined = rows.join(firsts.select(key, b, "__next_bucket_first"), [key, b])
+    return joined.withColumn(out, F.coalesce("__local_next", "__next_bucket_first")).drop(
+        b, "__local_next", "__next_bucket_first"
+    )

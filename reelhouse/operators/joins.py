@@ -5,9 +5,10 @@ NULL-safe by default (a NULL key matches a NULL key), which Spark still plans
 as a hash or sort-merge join. Non-key columns present on both sides get
 ``_x`` (left) and ``_y`` (right) suffixes so that no column is silently lost.
 
-None of these force a broadcast: Spark's planner broadcasts a side only when
-its estimated size is below ``spark.sql.autoBroadcastJoinThreshold`` and
-otherwise shuffles, and adaptive execution re-plans from the real sizes.
+The joins themselves force no broadcast: Spark's planner broadcasts a side
+only when its estimated size is below ``spark.sql.autoBroadcastJoinThreshold``
+and otherwise shuffles, and adaptive execution re-plans from the real sizes.
+``broadcast_if_small`` marks a lookup for broadcast after counting it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _RIGHT_KEY = "__right_key"
 
@@ -84,3 +86,19 @@ def star_join(events: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]],
         else:
             events = join_mapped_key(events, table, left_on, right_on, null_safe=null_safe)
     return events
+
+
+# Largest lookup, in rows, that is broadcast on a measured count. Lookups here
+# are two or three numeric columns, so this bound keeps a broadcast near 50 MB.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when a count shows at most ``max_rows`` rows.
+
+    Spark's own estimate for a join result multiplies its inputs' sizes, so
+    small lookups built from joins would otherwise be shuffled together with
+    the large table. Beyond the bound the lookup is returned unmarked and the
+    planner (with adaptive execution) chooses a shuffle join.
+    """
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup

@@ -28,7 +28,12 @@ def _returned_ok() -> F.Column:
 
 
 def rentals_with_copy(rc: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Current rentals whose copy exists, with the copy's ``film_id`` and ``store_id``."""
+    """Current rentals whose copy exists, with the copy's ``film_id`` and ``store_id``.
+
+    ``inventory`` is a plain scan, so Spark's size estimate is its file size:
+    the planner broadcasts it below ``spark.sql.autoBroadcastJoinThreshold``
+    and shuffles both sides by copy id above it.
+    """
     return rc.join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id", "inner")
 
 

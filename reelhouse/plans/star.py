@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import calendar_date, date_key, date_parts, full_name, not_null_or_fail
 from reelhouse.operators.aggregates import distinct_rows, group_count
-from reelhouse.operators.joins import flatten_hierarchy, join_mapped_key, join_shared_key
+from reelhouse.operators.joins import broadcast_if_small, flatten_hierarchy, join_mapped_key, join_shared_key
 from reelhouse.sources.tables import Sources, parquet_sources
 
 FACT_KEYS = ("sk_customer", "sk_date", "sk_store", "sk_film", "sk_staff")
@@ -158,6 +158,11 @@ def build_fact_rental(
     dimension holds exactly the days of the same rental rows, so that join can
     never drop a row. ``dim_date`` is accepted for the signature's sake and to
     keep the fact tied to the written dimension set.
+
+    Rentals meet two precomputed lookups (copy -> film, clerk -> store), each
+    broadcast when a count proves it small, then one aggregation on the five
+    keys with a map-side partial step. At full scale the copy lookup is too
+    big to broadcast and the rentals are shuffled once by copy id.
     """
     del dim_date
     rentals = checked_rental_date(rental).select(
@@ -167,8 +172,9 @@ def build_fact_rental(
         F.col("staff_id").alias("sk_staff"),
         "rental_id",
     )
-    with_film = join_shared_key(rentals, copy_films(inventory, dim_film), "inventory_id")
-    with_store = join_shared_key(with_film, clerk_stores(dim_staff, dim_store), "sk_staff", null_safe=False)
+    with_film = join_shared_key(rentals, broadcast_if_small(copy_films(inventory, dim_film)), "inventory_id")
+    clerks = broadcast_if_small(clerk_stores(dim_staff, dim_store))
+    with_store = join_shared_key(with_film, clerks, "sk_staff", null_safe=False)
     return group_count(with_store, FACT_KEYS, "rental_id", "count_rentals")
 
 

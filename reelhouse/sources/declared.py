@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     ByteType,
     DataType,
     DateType,
@@ -70,6 +69,11 @@ SOURCE_KEYS: dict[str, str] = {
 }
 
 
+def declared_columns(table: str) -> list[str]:
+    """Names of a source table's declared columns, in order (no session needed)."""
+    return [part.split()[0] for part in DECLARED_SOURCES[table].split(", ")]
+
+
 def declared_schema(table: str) -> StructType:
     """The declared schema of a source table."""
     return StructType.fromDDL(DECLARED_SOURCES[table])

@@ -51,14 +51,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
         jumped = proposed.join(parent, proposed.label == parent.p, "left").select(
             "node", F.least("label", F.coalesce("grand", "label")).alias("label")
         )
-        if round_no % checkpoint_every == 0:
-            jumped = _cut(jumped)
-        else:
-            jumped = jumped.persist()
+        jumped = _cut(jumped) if round_no % checkpoint_every == 0 else jumped.persist()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        if changed.limit(1).count() == 0:
-            return jumped.select("node", F.col("label").alias("component"))
+        done = changed.limit(1).count() == 0
+        labels.unpersist()
         labels = jumped
+        if done:
+            return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 

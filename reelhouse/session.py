@@ -12,13 +12,22 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from reelhouse import __version__
+
 # Settings that suit these jobs at any scale; callers may override them.
+# Adaptive execution re-plans joins from measured sizes and splits skewed
+# partitions; requiring all grouping keys in the hash partitioning stops an
+# aggregation from reusing a coarser (and possibly skewed) partitioning; the
+# RocksDB state store keeps large streaming state off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -52,8 +61,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder."""
-    return "/".join([checkpoint_root(spark), "reelhouse", *parts])
+    """A path under the shared checkpoint folder, separate for each library
+    version so that stored state is only ever resumed by the code that wrote it."""
+    return "/".join([checkpoint_root(spark), "reelhouse", __version__, *parts])
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

@@ -3,8 +3,11 @@
 Each micro-batch's updated rows are written to their own folder named by the
 batch id, replacing that folder if the batch is replayed after a failure, so
 a restarted query never counts a batch twice. Reading takes, per key, the row
-from the latest batch. ``compact`` folds the history into one snapshot folder
-that later reads start from.
+from the latest batch.
+
+``compact`` folds everything up to the latest batch into one base folder;
+later reads start from the newest base and, through partition pruning on the
+batch id, list and read only the batches written after it.
 """
 
 from __future__ import annotations
@@ -16,23 +19,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
+UPTO = "upto"
 
 
 class KeyedUpsertSink:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.base_path = self.path + "__compacted"
         self.keys = list(keys)
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: store this batch's updated rows under its id."""
         updates.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
-    def read(self) -> DataFrame | None:
+    def _read(self, path: str) -> DataFrame | None:
         try:
-            changes = self.spark.read.parquet(self.path)
+            return self.spark.read.parquet(path)
         except AnalysisException:
             return None
-        values = [c for c in changes.columns if c not in self.keys and c != BATCH]
-        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
+
+    def _base(self) -> tuple[DataFrame | None, int]:
+        bases = self._read(self.base_path)
+        if bases is None:
+            return None, -1
+        upto = bases.agg(F.max(UPTO)).first()[0]
+        base = bases.where(F.col(UPTO) == upto).drop(UPTO).withColumn(BATCH, F.lit(upto))
+        return base, upto
+
+    def read(self) -> DataFrame | None:
+        base, upto = self._base()
+        changes = self._read(self.path)
+        if changes is not None:
+            changes = changes.where(F.col(BATCH) > upto)
+        rows = changes if base is None else base if changes is None else base.unionByName(changes)
+        if rows is None:
+            return None
+        values = [c for c in rows.columns if c not in self.keys and c != BATCH]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+    def compact(self) -> None:
+        """Fold all stored batches into a new base folder."""
+        changes = self._read(self.path)
+        current = self.read()
+        if changes is None or current is None:
+            return
+        last = changes.agg(F.max(BATCH)).first()[0]
+        current.write.mode("overwrite").parquet(f"{self.base_path}/{UPTO}={last}")

@@ -73,3 +73,17 @@ def test_landing_ingest_sets_bad_files_aside_and_restarts(spark, sf0001, tmp_pat
     assert raw.count() == rental.count()
     assert raw.exceptAll(rental).count() == 0 and rental.exceptAll(raw).count() == 0
     assert path_exists(spark, f"{rejected}/{bad.rsplit('/', 1)[1]}")
+
+
+def test_upsert_sink_compaction_keeps_latest_values(spark, tmp_path):
+    from reelhouse.sinks.upserts import KeyedUpsertSink
+
+    sink = KeyedUpsertSink(spark, str(tmp_path / "sink"), ["k"])
+    sink.write_batch(spark.createDataFrame([(1, 10), (2, 20)], "k int, v int"), 0)
+    sink.write_batch(spark.createDataFrame([(1, 11)], "k int, v int"), 1)
+    sink.compact()
+    sink.write_batch(spark.createDataFrame([(2, 22)], "k int, v int"), 2)  # stopped part way through
+    sink.write_batch(spark.createDataFrame([(2, 22), (3, 30)], "k int, v int"), 2)  # the replay replaces it
+    assert sorted(tuple(r) for r in sink.read().collect()) == [(1, 11), (2, 22), (3, 30)]
+    sink.compact()
+    assert sorted(tuple(r) for r in sink.read().collect()) == [(1, 11), (2, 22), (3, 30)]

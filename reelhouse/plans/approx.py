@@ -38,7 +38,8 @@ def build_approx_distinct_customers_by_month(rc: DataFrame, rsd: float = DISTINC
 
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct renting customers per month (HyperLogLog++)."""
-    return build_approx_distinct_customers_by_month(build_rental_current(parquet_sources(spark, source_dir)["rental"]))
+    rc = build_rental_current(parquet_sources(spark, source_dir)["rental"], ["rental_date", "customer_id"])
+    return build_approx_distinct_customers_by_month(rc)
 
 
 def build_approx_rental_hours_quantiles(rc: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -60,7 +61,8 @@ def build_approx_rental_hours_quantiles(rc: DataFrame, inventory: DataFrame) ->
 def approx_rental_hours_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile hours out per store."""
     src = parquet_sources(spark, source_dir)
-    return build_approx_rental_hours_quantiles(build_rental_current(src["rental"]), src["inventory"])
+    rc = build_rental_current(src["rental"], ["rental_date", "inventory_id"])
+    return build_approx_rental_hours_quantiles(rc, src["inventory"])
 
 
 def build_approx_top_films(rc: DataFrame, inventory: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
@@ -84,7 +86,7 @@ def build_approx_top_films(rc: DataFrame, inventory: DataFrame, share: float = H
 def approx_top_films(spark: SparkSession, source_dir: str) -> DataFrame:
     """Films taking at least 0.1% of all rentals, with their counts."""
     src = parquet_sources(spark, source_dir)
-    return build_approx_top_films(build_rental_current(src["rental"]), src["inventory"])
+    return build_approx_top_films(build_rental_current(src["rental"], ["inventory_id"]), src["inventory"])
 
 
 def max_abs_error(exact: int) -> float:

@@ -26,8 +26,18 @@ def rental_version_order() -> list:
     return [F.col("last_update"), F.col("return_date").isNotNull(), F.col("return_date")]
 
 
-def build_rental_current(rental: DataFrame) -> DataFrame:
-    """One row per rental id: its latest delivered version, all columns as stored."""
+VERSION_COLUMNS = ("rental_id", "last_update", "return_date")
+
+
+def build_rental_current(rental: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per rental id: its latest delivered version, all columns as stored.
+
+    With ``columns``, only those (plus the id and the version-order columns)
+    are carried, so the scan reads and the shuffle moves nothing else.
+    """
+    if columns is not None:
+        keep = list(dict.fromkeys([*VERSION_COLUMNS, *columns]))
+        rental = rental.select(*keep)
     return latest_version(rental, "rental_id", rental_version_order())
 
 

@@ -46,7 +46,8 @@ def co_rental_pairs(rc: DataFrame, inventory: DataFrame, min_baskets: int = 2) -
 def film_co_rental_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of films rented in the same visit basket at least twice."""
     src = parquet_sources(spark, source_dir)
-    return co_rental_pairs(build_rental_current(src["rental"]), src["inventory"])
+    rc = build_rental_current(src["rental"], ["rental_date", "customer_id", "inventory_id"])
+    return co_rental_pairs(rc, src["inventory"])
 
 
 FILM_CO_RENTAL_PAIRS_SQL = f"""
@@ -72,4 +73,5 @@ def build_film_co_rental_pagerank(rc: DataFrame, inventory: DataFrame, tolerance
 def film_co_rental_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Films ranked by weighted PageRank in the co-rental graph."""
     src = parquet_sources(spark, source_dir)
-    return build_film_co_rental_pagerank(build_rental_current(src["rental"]), src["inventory"])
+    rc = build_rental_current(src["rental"], ["rental_date", "customer_id", "inventory_id"])
+    return build_film_co_rental_pagerank(rc, src["inventory"])

@@ -48,7 +48,8 @@ def build_daily_active_customers(rc: DataFrame) -> DataFrame:
 
 def daily_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day: distinct renting customers and number of rentals."""
-    return build_daily_active_customers(build_rental_current(parquet_sources(spark, source_dir)["rental"]))
+    rc = build_rental_current(parquet_sources(spark, source_dir)["rental"], ["rental_date", "customer_id"])
+    return build_daily_active_customers(rc)
 
 
 DAILY_ACTIVE_CUSTOMERS_SQL = _RC + """
@@ -69,7 +70,8 @@ def build_rentals_by_weekday_hour(rc: DataFrame) -> DataFrame:
 
 def rentals_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rental volume by ISO weekday (1 = Monday) and hour of the stored local time."""
-    return build_rentals_by_weekday_hour(build_rental_current(parquet_sources(spark, source_dir)["rental"]))
+    rc = build_rental_current(parquet_sources(spark, source_dir)["rental"], ["rental_date"])
+    return build_rentals_by_weekday_hour(rc)
 
 
 RENTALS_BY_WEEKDAY_HOUR_SQL = _RC + """
@@ -97,7 +99,8 @@ def build_top_customers(rc: DataFrame, k: int = 100) -> DataFrame:
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The hundred customers with the most rentals, ranked."""
-    return build_top_customers(build_rental_current(parquet_sources(spark, source_dir)["rental"]))
+    rc = build_rental_current(parquet_sources(spark, source_dir)["rental"], ["customer_id"])
+    return build_top_customers(rc)
 
 
 TOP_CUSTOMERS_SQL = _RC + """
@@ -128,7 +131,8 @@ def build_top_films_per_month(rc: DataFrame, inventory: DataFrame, film: DataFra
 def top_films_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten most rented films of each calendar month."""
     src = parquet_sources(spark, source_dir)
-    return build_top_films_per_month(build_rental_current(src["rental"]), src["inventory"], src["film"])
+    rc = build_rental_current(src["rental"], ["rental_date", "inventory_id"])
+    return build_top_films_per_month(rc, src["inventory"], src["film"])
 
 
 TOP_FILMS_PER_MONTH_SQL = _RC + """
@@ -161,7 +165,8 @@ def build_revenue_by_month_store(rc: DataFrame, inventory: DataFrame, film: Data
 def revenue_by_month_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rental revenue per store and month at the films' list rental rates."""
     src = parquet_sources(spark, source_dir)
-    return build_revenue_by_month_store(build_rental_current(src["rental"]), src["inventory"], src["film"])
+    rc = build_rental_current(src["rental"], ["rental_date", "inventory_id"])
+    return build_revenue_by_month_store(rc, src["inventory"], src["film"])
 
 
 REVENUE_BY_MONTH_STORE_SQL = _RC + """
@@ -188,7 +193,8 @@ def build_staff_monthly_rank(rc: DataFrame, inventory: DataFrame) -> DataFrame:
 def staff_monthly_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rentals per clerk, store and month, with the clerk's dense rank in the store's month."""
     src = parquet_sources(spark, source_dir)
-    return build_staff_monthly_rank(build_rental_current(src["rental"]), src["inventory"])
+    rc = build_rental_current(src["rental"], ["rental_date", "inventory_id", "staff_id"])
+    return build_staff_monthly_rank(rc, src["inventory"])
 
 
 STAFF_MONTHLY_RANK_SQL = _RC + """
@@ -223,7 +229,8 @@ def build_inventory_utilization(rc: DataFrame, inventory: DataFrame) -> DataFram
 def inventory_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every copy: rentals and days spent out."""
     src = parquet_sources(spark, source_dir)
-    return build_inventory_utilization(build_rental_current(src["rental"]), src["inventory"])
+    rc = build_rental_current(src["rental"], ["rental_date", "inventory_id"])
+    return build_inventory_utilization(rc, src["inventory"])
 
 
 INVENTORY_UTILIZATION_SQL = _RC + """
@@ -251,7 +258,8 @@ def build_rental_duration_by_film(rc: DataFrame, inventory: DataFrame) -> DataFr
 def rental_duration_by_film(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per film: returned rentals and mean and longest days out."""
     src = parquet_sources(spark, source_dir)
-    return build_rental_duration_by_film(build_rental_current(src["rental"]), src["inventory"])
+    rc = build_rental_current(src["rental"], ["rental_date", "inventory_id"])
+    return build_rental_duration_by_film(rc, src["inventory"])
 
 
 RENTAL_DURATION_BY_FILM_SQL = _RC + """
@@ -294,7 +302,8 @@ def build_customer_rfm(rc: DataFrame, inventory: DataFrame, film: DataFrame, as_
 def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and spend of every renting customer as of 2026-01-01."""
     src = parquet_sources(spark, source_dir)
-    return build_customer_rfm(build_rental_current(src["rental"]), src["inventory"], src["film"])
+    rc = build_rental_current(src["rental"], ["rental_date", "customer_id", "inventory_id"])
+    return build_customer_rfm(rc, src["inventory"], src["film"])
 
 
 CUSTOMER_RFM_SQL = _RC + """
@@ -333,7 +342,8 @@ def build_customer_lifetime_summary(renter: DataFrame, rc: DataFrame, inventory:
 def customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One profile row per customer: first and last rental, rentals and distinct films."""
     src = parquet_sources(spark, source_dir)
-    return build_customer_lifetime_summary(src["renter"], build_rental_current(src["rental"]), src["inventory"])
+    rc = build_rental_current(src["rental"], ["rental_date", "customer_id", "inventory_id"])
+    return build_customer_lifetime_summary(src["renter"], rc, src["inventory"])
 
 
 CUSTOMER_LIFETIME_SUMMARY_SQL = _RC + """
@@ -397,7 +407,8 @@ def build_overdue_rentals(rc: DataFrame, inventory: DataFrame, film: DataFrame,
 def overdue_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rentals returned after the allowed period, or still out past it on 2026-01-01."""
     src = parquet_sources(spark, source_dir)
-    return build_overdue_rentals(build_rental_current(src["rental"]), src["inventory"], src["film"])
+    rc = build_rental_current(src["rental"], ["rental_date", "customer_id", "inventory_id"])
+    return build_overdue_rentals(rc, src["inventory"], src["film"])
 
 
 OVERDUE_RENTALS_SQL = _RC + """
@@ -458,7 +469,8 @@ def build_running_rentals_by_customer(rc: DataFrame) -> DataFrame:
 
 def running_rentals_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer and day: that day's rentals and the running total."""
-    return build_running_rentals_by_customer(build_rental_current(parquet_sources(spark, source_dir)["rental"]))
+    rc = build_rental_current(parquet_sources(spark, source_dir)["rental"], ["rental_date", "customer_id"])
+    return build_running_rentals_by_customer(rc)
 
 
 RUNNING_RENTALS_BY_CUSTOMER_SQL = _RC + """
@@ -485,7 +497,8 @@ def build_store_daily_moving_average(rc: DataFrame, inventory: DataFrame) -> Dat
 def store_daily_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily rentals per store with the trailing seven-calendar-day average."""
     src = parquet_sources(spark, source_dir)
-    return build_store_daily_moving_average(build_rental_current(src["rental"]), src["inventory"])
+    rc = build_rental_current(src["rental"], ["rental_date", "inventory_id"])
+    return build_store_daily_moving_average(rc, src["inventory"])
 
 
 STORE_DAILY_MOVING_AVERAGE_SQL = _RC + """
@@ -518,7 +531,8 @@ def build_customer_cohorts(rc: DataFrame) -> DataFrame:
 
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly retention by first-rental month."""
-    return build_customer_cohorts(build_rental_current(parquet_sources(spark, source_dir)["rental"]))
+    rc = build_rental_current(parquet_sources(spark, source_dir)["rental"], ["rental_date", "customer_id"])
+    return build_customer_cohorts(rc)
 
 
 CUSTOMER_COHORTS_SQL = _RC + """
@@ -546,7 +560,8 @@ def build_rentals_calendar_rollup(rc: DataFrame) -> DataFrame:
 
 def rentals_calendar_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rentals per month with quarter, year and grand-total subtotals."""
-    return build_rentals_calendar_rollup(build_rental_current(parquet_sources(spark, source_dir)["rental"]))
+    rc = build_rental_current(parquet_sources(spark, source_dir)["rental"], ["rental_date"])
+    return build_rentals_calendar_rollup(rc)
 
 
 RENTALS_CALENDAR_ROLLUP_SQL = _RC + """
@@ -591,9 +606,8 @@ def build_rentals_location_rollup(
 def rentals_location_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rentals per store, city and country, with subtotals."""
     src = parquet_sources(spark, source_dir)
-    return build_rentals_location_rollup(
-        build_rental_current(src["rental"]), src["inventory"], src["store"], src["address"], src["city"], src["country"]
-    )
+    rc = build_rental_current(src["rental"], ["inventory_id"])
+    return build_rentals_location_rollup(rc, src["inventory"], src["store"], src["address"], src["city"], src["country"])
 
 
 RENTALS_LOCATION_ROLLUP_SQL = _RC + """
@@ -633,9 +647,8 @@ def build_rentals_language_rating_cube(
 def rentals_language_rating_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rentals by language and normalised rating with every subtotal."""
     src = parquet_sources(spark, source_dir)
-    return build_rentals_language_rating_cube(
-        build_rental_current(src["rental"]), src["inventory"], src["film"], src["film_language"]
-    )
+    rc = build_rental_current(src["rental"], ["inventory_id"])
+    return build_rentals_language_rating_cube(rc, src["inventory"], src["film"], src["film_language"])
 
 
 RENTALS_LANGUAGE_RATING_CUBE_SQL = _RC + """

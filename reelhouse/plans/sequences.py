@@ -44,7 +44,8 @@ def build_rental_gaps_by_customer(rc: DataFrame, bucket_minutes: int = DAY_MINUT
 
 def rental_gaps_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: rentals and the mean and longest gap between consecutive rentals."""
-    return build_rental_gaps_by_customer(build_rental_current(parquet_sources(spark, source_dir)["rental"]))
+    rc = build_rental_current(parquet_sources(spark, source_dir)["rental"], ["rental_date", "customer_id"])
+    return build_rental_gaps_by_customer(rc)
 
 
 RENTAL_GAPS_BY_CUSTOMER_SQL = _RC + """
@@ -77,7 +78,8 @@ def build_rental_visits(rc: DataFrame, gap_us: int = VISIT_GAP_US, bucket_minute
 
 def rental_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's rentals grouped into shop visits split by gaps over thirty minutes."""
-    return build_rental_visits(build_rental_current(parquet_sources(spark, source_dir)["rental"]))
+    rc = build_rental_current(parquet_sources(spark, source_dir)["rental"], ["rental_date", "customer_id"])
+    return build_rental_visits(rc)
 
 
 RENTAL_VISITS_SQL = _RC + """
@@ -116,7 +118,8 @@ def build_max_concurrent_rentals(rc: DataFrame, bucket_minutes: int = DAY_MINUTE
 
 def max_concurrent_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer, the most rentals held at one instant."""
-    return build_max_concurrent_rentals(build_rental_current(parquet_sources(spark, source_dir)["rental"]))
+    rc = build_rental_current(parquet_sources(spark, source_dir)["rental"], ["rental_date", "customer_id"])
+    return build_max_concurrent_rentals(rc)
 
 
 MAX_CONCURRENT_RENTALS_SQL = _RC + """
@@ -174,7 +177,8 @@ def build_open_rentals_end_of_day(
 def open_rentals_end_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per store and day of 2022-2025, copies out with customers at the day's end."""
     src = parquet_sources(spark, source_dir)
-    return build_open_rentals_end_of_day(build_rental_current(src["rental"]), src["inventory"])
+    rc = build_rental_current(src["rental"], ["rental_date", "inventory_id"])
+    return build_open_rentals_end_of_day(rc, src["inventory"])
 
 
 OPEN_RENTALS_END_OF_DAY_SQL = _RC + """

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.joins import MAX_BROADCAST_ROWS
 from reelhouse.session import checkpoint_root
 
 
@@ -61,6 +62,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
+def chebyshev_weights(rho: float, rounds: int) -> list[float]:
+    """Chebyshev semi-iterative weights for a fixed-point iteration whose
+    operator has a real spectrum in [-rho, rho] (Golub and Varga, 1961)."""
+    weights = [1.0]
+    if rounds > 1:
+        weights.append(1.0 / (1.0 - rho * rho / 2.0))
+    while len(weights) < rounds:
+        weights.append(1.0 / (1.0 - rho * rho * weights[-1] / 4.0))
+    return weights
+
+
 def weighted_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -74,34 +86,59 @@ def weighted_pagerank(
     with W(j) the total weight at j. Every node has an edge, so no score leaks
     and the scores stay a distribution.
 
-    Rounds run lazily in groups of ``check_every``; each group ends with a
-    checkpoint that also measures the last round's total (L1) change, carried
-    in the same rows, and iteration stops once it is below ``tolerance``.
+    The transition matrix of an undirected graph is similar to a symmetric
+    one, so its spectrum is real and the fixed-point iteration is accelerated
+    with Chebyshev weights: x(k+1) = w(k+1) * (G x(k) + c - x(k-1)) + x(k-1).
+    That needs about a third of the rounds of the plain power method for the
+    same tolerance, and each weighted step still sums to one.
+
+    The transition table plus one identity row per node is hash-partitioned by
+    destination once and checkpointed. Each round joins it with the state
+    (node, current, previous) - broadcast when the node count is within the
+    broadcast bound - and aggregates per destination, which the partitioning
+    already groups, so a round shuffles nothing and reads the previous state
+    once. Rounds run lazily in groups of ``check_every``; each group ends with
+    a checkpoint and measures the last round's total (L1) change, and
+    iteration stops once it is below ``tolerance``.
     """
     directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w")
     )
-    out_weight = directed.groupBy("src").agg(F.sum("w").alias("total"))
-    transitions = _cut(
-        directed.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("share"))
-    )
-    nodes = transitions.select(F.col("src").alias("node")).distinct()
-    n = nodes.count()
+    out_weight = _cut(directed.groupBy("src").agg(F.sum("w").alias("total")))
+    n = out_weight.count()
     base = (1.0 - damping) / n
-    scores = _cut(nodes.withColumn("score", F.lit(1.0 / n)))
+    moves = directed.join(out_weight, "src").select(
+        "src", "dst", (F.col("w") / F.col("total")).alias("share"), F.lit(False).alias("own")
+    )
+    selves = out_weight.select(F.col("src"), F.col("src").alias("dst"), F.lit(0.0).alias("share"), F.lit(True).alias("own"))
+    transitions = _cut(moves.unionByName(selves).repartition("dst"))
+    grand_total = out_weight.agg(F.sum("total")).first()[0]
+    start = F.col("total") / F.lit(grand_total)
+    state = _cut(out_weight.select(F.col("src").alias("node"), start.alias("cur"), start.alias("prev")))
+    small = n <= MAX_BROADCAST_ROWS
+    weights = chebyshev_weights(damping, max_rounds)
     for round_no in range(1, max_rounds + 1):
-        flow = transitions.join(scores, transitions.src == scores.node).groupBy("dst").agg(
-            F.sum(F.col("score") * F.col("share")).alias("inflow")
+        current = F.broadcast(state) if small else state
+        sums = (
+            transitions.join(current, transitions.src == current.node)
+            .groupBy("dst")
+            .agg(
+                F.sum(F.col("cur") * F.col("share")).alias("flow"),
+                F.max(F.when(F.col("own"), F.col("cur"))).alias("cur"),
+                F.max(F.when(F.col("own"), F.col("prev"))).alias("prev"),
+            )
         )
-        nxt = scores.join(flow, scores.node == flow.dst, "left").select(
-            "node",
-            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
-            F.col("score").alias("previous"),
+        w = weights[round_no - 1]
+        stepped = F.lit(base) + F.lit(damping) * F.col("flow")
+        nxt = sums.select(
+            F.col("dst").alias("node"),
+            (F.lit(w) * (stepped - F.col("prev")) + F.col("prev")).alias("cur"),
+            F.col("cur").alias("prev"),
         )
         if round_no % check_every == 0:
             nxt = _cut(nxt)
-            change = nxt.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).first()[0]
+            change = nxt.agg(F.sum(F.abs(F.col("cur") - F.col("prev")))).first()[0]
             if change < tolerance:
-                return nxt.select("node", "score")
-        scores = nxt.select("node", "score")
+                return nxt.select("node", F.col("cur").alias("score"))
+        state = nxt
     raise RuntimeError(f"pagerank did not converge in {max_rounds} rounds")

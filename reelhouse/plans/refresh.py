@@ -22,7 +22,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans.star import FACT_KEYS, FACT_RENTAL_SQL, build_dimensions, build_fact_rental, build_star
+from reelhouse.plans.star import FACT_RENTAL_SQL, build_dimensions, build_fact_rental, build_star
 from reelhouse.session import fresh_dir, work_dir
 from reelhouse.sinks.writes import Warehouse, write_folder, write_to_schema
 from reelhouse.sources.tables import Sources, parquet_sources
@@ -154,7 +154,6 @@ FROM ({FACT_RENTAL_SQL}) f GROUP BY 1, 2
 """
 
 __all__ = [
-    "FACT_KEYS",
     "STAR_TABLES",
     "default_warehouse",
     "refresh_star",

@@ -1,7 +1,6 @@
 from collections import defaultdict
 
 import numpy as np
-import pytest
 
 from reelhouse.plans import customers, films
 from reelhouse.plans.current import RENTAL_CURRENT_SQL, RENTER_CURRENT_SQL

@@ -1,6 +1,3 @@
-import pytest
-from pyspark.sql import functions as F
-
 from reelhouse.plans.star import FACT_RENTAL_SQL
 from reelhouse.sinks.files import move_into, path_exists
 from reelhouse.sources.tables import parquet_sources

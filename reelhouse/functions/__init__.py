@@ -103,6 +103,15 @@ def email_key(email: ColumnOrName) -> Column:
     return F.when(F.length(key) > 0, key)
 
 
+def money_sum(amount: ColumnOrName) -> Column:
+    """Sum of money amounts, exact and independent of row order.
+
+    Amounts are summed as decimals with ten fractional digits and returned as
+    DOUBLE, so the total does not depend on how rows are partitioned.
+    """
+    return F.sum(_col(amount).cast("decimal(38,10)")).cast("double")
+
+
 def normalized_rating(rating: ColumnOrName) -> Column:
     """Film rating trimmed and upper-cased, ``UNRATED`` when NULL."""
     return F.coalesce(F.upper(F.trim(_col(rating))), F.lit("UNRATED"))

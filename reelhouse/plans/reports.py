@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions import calendar_date, days_between, hours_between, month_start
+from reelhouse.functions import calendar_date, days_between, hours_between, money_sum, month_start
 from reelhouse.plans.current import RENTAL_CURRENT_SQL, build_rental_current
 from reelhouse.sources.tables import Sources, parquet_sources
 
@@ -158,7 +158,7 @@ def build_revenue_by_month_store(rc: DataFrame, inventory: DataFrame, film: Data
     )
     priced = per_film.join(film.select("film_id", "rental_rate"), "film_id", "inner")
     return priced.groupBy("month_start", "store_id").agg(
-        F.sum("n").alias("rentals"), F.sum(F.col("n") * F.col("rental_rate")).alias("revenue")
+        F.sum("n").alias("rentals"), money_sum(F.col("n") * F.col("rental_rate")).alias("revenue")
     )
 
 
@@ -288,7 +288,7 @@ def build_customer_rfm(rc: DataFrame, inventory: DataFrame, film: DataFrame, as_
     per_customer = priced.groupBy("customer_id").agg(
         F.max("rental_date").alias("last_rental"),
         F.count(F.lit(1)).alias("frequency"),
-        F.coalesce(F.sum("rental_rate"), F.lit(0.0)).alias("monetary"),
+        F.coalesce(money_sum("rental_rate"), F.lit(0.0)).alias("monetary"),
     )
     return per_customer.select(
         "customer_id",

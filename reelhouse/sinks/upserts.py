@@ -60,10 +60,15 @@ class KeyedUpsertSink:
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
     def compact(self) -> None:
-        """Fold all stored batches into a new base folder."""
+        """Fold all stored batches into a new base folder.
+
+        Does nothing when no batch arrived since the last base, so a base is
+        never rewritten while it is being read.
+        """
         changes = self._read(self.path)
-        current = self.read()
-        if changes is None or current is None:
+        if changes is None:
             return
         last = changes.agg(F.max(BATCH)).first()[0]
-        current.write.mode("overwrite").parquet(f"{self.base_path}/{UPTO}={last}")
+        if last <= self._base()[1]:
+            return
+        self.read().write.mode("errorifexists").parquet(f"{self.base_path}/{UPTO}={last}")

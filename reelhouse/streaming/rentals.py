@@ -38,6 +38,8 @@ def rental_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet"
 
 
 def _run(counts: DataFrame, sink: KeyedUpsertSink, checkpoint: str) -> None:
+    """Process everything available, then fold the run's batches into the
+    sink's base so later reads start from one folder."""
     query = (
         counts.writeStream.outputMode("update")
         .foreachBatch(sink.write_batch)
@@ -48,6 +50,7 @@ def _run(counts: DataFrame, sink: KeyedUpsertSink, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    sink.compact()
 
 
 def run_fact_stream(stream: DataFrame, src: Sources, sink_path: str, checkpoint: str) -> DataFrame:

@@ -83,4 +83,5 @@ def test_upsert_sink_compaction_keeps_latest_values(spark, tmp_path):
     sink.write_batch(spark.createDataFrame([(2, 22), (3, 30)], "k int, v int"), 2)  # the replay replaces it
     assert sorted(tuple(r) for r in sink.read().collect()) == [(1, 11), (2, 22), (3, 30)]
     sink.compact()
+    sink.compact()  # nothing new: the base stays as it is
     assert sorted(tuple(r) for r in sink.read().collect()) == [(1, 11), (2, 22), (3, 30)]

@@ -16,7 +16,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 LOG_SCHEMA = StructType(
@@ -36,6 +36,8 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        self._entry = None
+        self._entry_known = False
 
     def _log(self) -> DataFrame | None:
         try:
@@ -44,11 +46,16 @@ class SnapshotTable:
             return None
 
     def latest_entry(self):
-        """The newest committed log row, or ``None`` before the first commit."""
-        log = self._log()
-        if log is None:
-            return None
-        return log.orderBy(log.version.desc()).first()
+        """The newest committed log row, or ``None`` before the first commit.
+
+        Read once per object and then kept up to date by ``commit``: one
+        object serves one job, which is the table's only writer.
+        """
+        if not self._entry_known:
+            log = self._log()
+            self._entry = None if log is None else log.orderBy(log.version.desc()).first()
+            self._entry_known = True
+        return self._entry
 
     def latest_meta(self) -> dict:
         entry = self.latest_entry()
@@ -69,4 +76,6 @@ class SnapshotTable:
         writer.parquet(path)
         row = (version, path, json.dumps(meta) if meta else None, datetime.now(timezone.utc))
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._entry = Row(**dict(zip(LOG_SCHEMA.fieldNames(), row)))
+        self._entry_known = True
         return path

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.joins import broadcast_if_small
 from reelhouse.plans.star import DIM_FILM_SQL, DIM_STAFF_SQL, DIM_STORE_SQL, build_dimensions
 from reelhouse.sources.tables import Sources, parquet_sources
 
@@ -28,6 +29,10 @@ def clerk_has_store(dim_staff: DataFrame, dim_store: DataFrame) -> DataFrame:
 
 
 def build_fact_loss_report(src: Sources, dims: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Each rental row tested against the fact's lookups, in order; rows failing
+    a test are counted under the first failure. The lookups (copy -> film
+    known, clerk -> has a store) are broadcast when counts prove them small, so
+    the rental table is read once and shuffled only for the final count."""
     dims = dims or build_dimensions(src)
     films = dims["dim_film"].select(F.col("sk_film").alias("film_id")).distinct().withColumn("film_known", F.lit(True))
     copies = (
@@ -38,7 +43,10 @@ def build_fact_loss_report(src: Sources, dims: dict[str, DataFrame] | None = Non
             F.col("inventory_id").alias("copy_id"), F.lit(True).alias("copy_known"), F.coalesce("film_known", F.lit(False)).alias("film_known")
         )
     )
-    clerks = clerk_has_store(dims["dim_staff"], dims["dim_store"]).withColumnRenamed("sk_staff", "clerk_id")
+    copies = broadcast_if_small(copies)
+    clerks = broadcast_if_small(
+        clerk_has_store(dims["dim_staff"], dims["dim_store"]).withColumnRenamed("sk_staff", "clerk_id")
+    )
     rental = src["rental"].select("customer_id", "inventory_id", "staff_id")
     tested = rental.join(copies, rental["inventory_id"].eqNullSafe(copies["copy_id"]), "left").join(
         clerks, rental["staff_id"] == clerks["clerk_id"], "left"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import calendar_date, days_between, hours_between, money_sum, month_start
+from reelhouse.operators.joins import broadcast_if_small
 from reelhouse.plans.current import RENTAL_CURRENT_SQL, build_rental_current
 from reelhouse.sources.tables import Sources, parquet_sources
 
@@ -284,7 +285,7 @@ def copy_rates(inventory: DataFrame, film: DataFrame) -> DataFrame:
 
 def build_customer_rfm(rc: DataFrame, inventory: DataFrame, film: DataFrame, as_of: str = AS_OF_DATE) -> DataFrame:
     renting = rc.where(F.col("customer_id").isNotNull())
-    priced = renting.join(copy_rates(inventory, film), "inventory_id", "left")
+    priced = renting.join(broadcast_if_small(copy_rates(inventory, film)), "inventory_id", "left")
     per_customer = priced.groupBy("customer_id").agg(
         F.max("rental_date").alias("last_rental"),
         F.count(F.lit(1)).alias("frequency"),

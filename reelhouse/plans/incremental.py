@@ -2,11 +2,11 @@
 
 Two strategies:
 
-* ``update_fact_incrementally`` adds the counts of rental rows that arrived
-  after the stored high-water mark to the stored groups. The merged fact and
-  the new mark are published together as one snapshot, so a run that stops
-  before publishing leaves the old snapshot and old mark in place and its
-  rerun counts nothing twice.
+* ``IncrementalFact`` adds the counts of rental rows that arrived after the
+  stored high-water mark to the stored groups. Each run commits only its
+  increments, atomically with the new mark, and a periodic compaction folds
+  them into a new base, so a run's cost follows its new rows and a run that
+  stops before committing is simply rerun.
 * ``overwrite_touched_months`` keeps the fact in one folder per month and
   recomputes, over all rental rows, only the months that recently arrived rows
   fall in; Spark's dynamic partition overwrite replaces exactly those folders
@@ -15,6 +15,7 @@ Two strategies:
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -46,16 +47,59 @@ def add_counts(stored: DataFrame | None, increments: DataFrame) -> DataFrame:
     return stored.unionByName(increments).groupBy(*FACT_KEYS).agg(F.sum("count_rentals").alias("count_rentals"))
 
 
+# Increments folded into a new base after this many runs.
+COMPACT_EVERY = 8
+
+
+class IncrementalFact:
+    """The rental fact kept as a base plus the counts added by later runs.
+
+    Each run commits only its own increments (one snapshot version) together
+    with its high-water mark, so a run costs what its new rows cost. The
+    stored fact is the base plus every later increment, summed by key; every
+    ``COMPACT_EVERY`` runs the sum is committed as a new base. A run that
+    stops before its commit leaves an unreferenced folder and the old mark,
+    so its rerun counts nothing twice.
+    """
+
+    def __init__(self, store: SnapshotTable):
+        self.store = store
+
+    def _live_paths(self) -> tuple[list[str], int]:
+        entries = self.store.entries()
+        start = 0
+        for i, e in enumerate(entries):
+            if e.meta and json.loads(e.meta).get("kind") == "base":
+                start = i
+        live = entries[start:]
+        deltas = sum(1 for e in live if not (e.meta and json.loads(e.meta).get("kind") == "base"))
+        return [e.path for e in live], deltas
+
+    def read(self) -> DataFrame | None:
+        paths, _ = self._live_paths()
+        if not paths:
+            return None
+        rows = self.store.spark.read.parquet(*paths)
+        return rows.groupBy(*FACT_KEYS).agg(F.sum("count_rentals").alias("count_rentals"))
+
+    def update(self, src: Sources) -> DataFrame:
+        """One incremental run; returns the stored fact after it."""
+        rental = src["rental"]
+        mark = self.store.latest_meta().get("high_water")
+        arrived = rental if mark is None else rental.where(F.col("last_update") > F.lit(mark).cast("timestamp_ntz"))
+        new_mark = arrived.agg(F.max("last_update")).first()[0]
+        if new_mark is not None:
+            high_water = new_mark.isoformat(sep=" ")
+            self.store.commit(fact_for_rentals(src, arrived), meta={"high_water": high_water, "kind": "delta"})
+            _, deltas = self._live_paths()
+            if deltas >= COMPACT_EVERY:
+                self.store.commit(self.read(), meta={"high_water": high_water, "kind": "base"})
+        return self.read()
+
+
 def update_fact_incrementally(store: SnapshotTable, src: Sources) -> DataFrame:
-    """One incremental run; returns the stored fact after it."""
-    rental = src["rental"]
-    mark = store.latest_meta().get("high_water")
-    arrived = rental if mark is None else rental.where(F.col("last_update") > F.lit(mark).cast("timestamp_ntz"))
-    new_mark = arrived.agg(F.max("last_update")).first()[0]
-    if new_mark is not None:
-        merged = add_counts(store.read_latest(), fact_for_rentals(src, arrived))
-        store.commit(merged, meta={"high_water": new_mark.isoformat(sep=" ")})
-    return store.read_latest()
+    """One incremental run of the fact kept in ``store``; returns the stored fact after it."""
+    return IncrementalFact(store).update(src)
 
 
 def fact_rental_incremental(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -57,6 +57,11 @@ class SnapshotTable:
             self._entry_known = True
         return self._entry
 
+    def entries(self) -> list:
+        """Every committed log row, oldest first (one small row per commit)."""
+        log = self._log()
+        return [] if log is None else log.orderBy("version").collect()
+
     def latest_meta(self) -> dict:
         entry = self.latest_entry()
         return json.loads(entry.meta) if entry is not None and entry.meta else {}

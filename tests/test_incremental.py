@@ -1,3 +1,4 @@
+import json
 import os
 
 import pytest
@@ -29,6 +30,18 @@ def test_incremental_runs_equal_full_fact(spark, sf0001, tmp_path):
     assert_same_rows(got, duck(sf0001, FACT_RENTAL_SQL))
 
 
+def test_many_runs_compact_and_still_equal_full_fact(spark, sf0001, tmp_path):
+    src = parquet_sources(spark, sf0001)
+    cuts = sorted(r[0] for r in src["rental"].select("last_update").distinct().collect())
+    store = SnapshotTable(spark, str(tmp_path / "fact"))
+    steps = incremental.COMPACT_EVERY + 3
+    for i in range(1, steps + 1):
+        got = incremental.update_fact_incrementally(store, cut_sources(spark, src, cuts[len(cuts) * i // steps - 1]))
+    kinds = [json.loads(e.meta)["kind"] for e in store.entries()]
+    assert "base" in kinds
+    assert_same_rows(got, duck(sf0001, FACT_RENTAL_SQL))
+
+
 def test_stopped_incremental_run_counts_nothing_twice(spark, sf0001, tmp_path):
     src = parquet_sources(spark, sf0001)
     cuts = sorted(r[0] for r in src["rental"].select("last_update").distinct().collect())

@@ -11,7 +11,7 @@ from reelhouse.operators.graph import connected_components, star_edges
 from reelhouse.operators.sequence import with_next
 from reelhouse.plans.current import RENTER_CURRENT_SQL, build_renter_current
 from reelhouse.session import source_tag, work_dir
-from reelhouse.sinks.snapshots import SnapshotTable
+from reelhouse.sinks.snapshots import VERSION, DeltaSnapshots, SnapshotTable
 from reelhouse.sources.tables import parquet_sources
 
 HISTORY_COLUMNS = ("sk_customer", "name", "email", "address_id", "valid_from", "valid_to", "is_current")
@@ -107,16 +107,28 @@ def upsert_customers(current: DataFrame | None, changes: DataFrame) -> DataFrame
     return current.join(updates.select("sk_customer"), "sk_customer", "left_anti").unionByName(updates)
 
 
+def _latest_per_customer(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy("sk_customer").agg(F.max_by(F.struct("name", "email"), VERSION).alias("v"))
+    return latest.select("sk_customer", "v.name", "v.email")
+
+
 def merge_customer_dimension(store: SnapshotTable, renter: DataFrame) -> DataFrame:
-    """One upsert run: renter rows after the stored high-water mark; returns the stored dimension."""
-    meta = store.latest_meta()
+    """One upsert run over renter rows after the stored high-water mark.
+
+    The run commits only the changed customers' new values (with the new
+    mark); the stored dimension is the newest value per customer across the
+    base and later runs, compacted into a new base every few runs. Returns
+    the stored dimension.
+    """
+    deltas = DeltaSnapshots(store, _latest_per_customer)
+    mark = deltas.meta().get("high_water")
     changes = renter
-    if meta.get("high_water"):
-        changes = renter.where(F.col("last_update") > F.lit(meta["high_water"]).cast("timestamp_ntz"))
+    if mark:
+        changes = renter.where(F.col("last_update") > F.lit(mark).cast("timestamp_ntz"))
     high_water = changes.agg(F.max("last_update")).first()[0]
     if high_water is not None:
-        store.commit(upsert_customers(store.read_latest(), changes), meta={"high_water": high_water.isoformat(sep=" ")})
-    return store.read_latest()
+        deltas.commit_delta(latest_customer_values(changes), {"high_water": high_water.isoformat(sep=" ")})
+    return deltas.read()
 
 
 def dim_customer_merge(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ Two strategies:
 
 from __future__ import annotations
 
-import json
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions import month_start
 from reelhouse.plans.star import FACT_KEYS, build_dimensions, build_fact_rental
 from reelhouse.session import source_tag, work_dir
-from reelhouse.sinks.snapshots import SnapshotTable
+from reelhouse.sinks.snapshots import DeltaSnapshots, SnapshotTable
 from reelhouse.sources.tables import Sources, parquet_sources
 
 MONTH_COLUMN = "fact_month"
@@ -51,49 +50,35 @@ def add_counts(stored: DataFrame | None, increments: DataFrame) -> DataFrame:
 COMPACT_EVERY = 8
 
 
+def _sum_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*FACT_KEYS).agg(F.sum("count_rentals").alias("count_rentals"))
+
+
 class IncrementalFact:
     """The rental fact kept as a base plus the counts added by later runs.
 
-    Each run commits only its own increments (one snapshot version) together
-    with its high-water mark, so a run costs what its new rows cost. The
-    stored fact is the base plus every later increment, summed by key; every
-    ``COMPACT_EVERY`` runs the sum is committed as a new base. A run that
-    stops before its commit leaves an unreferenced folder and the old mark,
-    so its rerun counts nothing twice.
+    Each run commits only its own increments together with its high-water
+    mark, so a run costs what its new rows cost. The stored fact is the base
+    plus every later increment, summed by key, and every ``COMPACT_EVERY``
+    runs the sum becomes a new base. A run that stops before its commit
+    leaves an unreferenced folder and the old mark, so its rerun counts
+    nothing twice.
     """
 
     def __init__(self, store: SnapshotTable):
-        self.store = store
-
-    def _live_paths(self) -> tuple[list[str], int]:
-        entries = self.store.entries()
-        start = 0
-        for i, e in enumerate(entries):
-            if e.meta and json.loads(e.meta).get("kind") == "base":
-                start = i
-        live = entries[start:]
-        deltas = sum(1 for e in live if not (e.meta and json.loads(e.meta).get("kind") == "base"))
-        return [e.path for e in live], deltas
+        self.deltas = DeltaSnapshots(store, _sum_counts, COMPACT_EVERY)
 
     def read(self) -> DataFrame | None:
-        paths, _ = self._live_paths()
-        if not paths:
-            return None
-        rows = self.store.spark.read.parquet(*paths)
-        return rows.groupBy(*FACT_KEYS).agg(F.sum("count_rentals").alias("count_rentals"))
+        return self.deltas.read()
 
     def update(self, src: Sources) -> DataFrame:
         """One incremental run; returns the stored fact after it."""
         rental = src["rental"]
-        mark = self.store.latest_meta().get("high_water")
+        mark = self.deltas.meta().get("high_water")
         arrived = rental if mark is None else rental.where(F.col("last_update") > F.lit(mark).cast("timestamp_ntz"))
         new_mark = arrived.agg(F.max("last_update")).first()[0]
         if new_mark is not None:
-            high_water = new_mark.isoformat(sep=" ")
-            self.store.commit(fact_for_rentals(src, arrived), meta={"high_water": high_water, "kind": "delta"})
-            _, deltas = self._live_paths()
-            if deltas >= COMPACT_EVERY:
-                self.store.commit(self.read(), meta={"high_water": high_water, "kind": "base"})
+            self.deltas.commit_delta(fact_for_rentals(src, arrived), {"high_water": new_mark.isoformat(sep=" ")})
         return self.read()
 
 

@@ -17,6 +17,7 @@ from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 LOG_SCHEMA = StructType(
@@ -84,3 +85,50 @@ class SnapshotTable:
         self._entry = Row(**dict(zip(LOG_SCHEMA.fieldNames(), row)))
         self._entry_known = True
         return path
+
+
+VERSION = "__version"
+
+
+class DeltaSnapshots:
+    """A table kept as a base version plus delta versions in a ``SnapshotTable``.
+
+    Each run commits only its delta (with its metadata, e.g. a high-water
+    mark). Reading combines the newest base with the deltas after it through
+    ``combine(rows)``, where ``rows`` carries each row's version number in
+    ``__version``. Every ``compact_every`` deltas the combined table is
+    committed as a new base, so reads never span more than that many deltas.
+    """
+
+    def __init__(self, store: SnapshotTable, combine, compact_every: int = 8):
+        self.store = store
+        self.combine = combine
+        self.compact_every = compact_every
+
+    @staticmethod
+    def _kind(entry) -> str:
+        return json.loads(entry.meta).get("kind", "delta") if entry.meta else "delta"
+
+    def _live(self) -> list:
+        entries = self.store.entries()
+        start = max((i for i, e in enumerate(entries) if self._kind(e) == "base"), default=0)
+        return entries[start:]
+
+    def read(self) -> DataFrame | None:
+        live = self._live()
+        if not live:
+            return None
+        rows = None
+        for e in live:
+            part = self.store.spark.read.parquet(e.path).withColumn(VERSION, F.lit(e.version))
+            rows = part if rows is None else rows.unionByName(part)
+        return self.combine(rows)
+
+    def meta(self) -> dict:
+        return self.store.latest_meta()
+
+    def commit_delta(self, delta: DataFrame, meta: dict) -> None:
+        self.store.commit(delta, meta={**meta, "kind": "delta"})
+        live = self._live()
+        if sum(1 for e in live if self._kind(e) == "delta") >= self.compact_every:
+            self.store.commit(self.read(), meta={**meta, "kind": "base"})

@@ -41,35 +41,52 @@ def close_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def merge_customer_history(history: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """History after a batch of changed customer rows.
+def relink_customers(history: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """History rows of the customers named in ``changes``, after adding their new versions.
 
-    Only customers named in the batch are recomputed: their stored versions
-    and the new ones are re-linked, which closes the previously current
-    version. Everyone else's rows are carried over unchanged.
+    Only those customers are recomputed: their stored versions and the new
+    ones are re-linked, which closes the previously current version.
     """
     new_versions = customer_versions(changes)
     if history is None:
         return close_versions(new_versions)
     touched = new_versions.select("sk_customer").distinct()
-    untouched = history.join(touched, "sk_customer", "left_anti")
     stored = history.join(touched, "sk_customer", "left_semi").select(*new_versions.columns)
-    relinked = close_versions(stored.unionByName(new_versions).dropDuplicates(["sk_customer", "valid_from"]))
-    return untouched.select(*HISTORY_COLUMNS).unionByName(relinked)
+    return close_versions(stored.unionByName(new_versions).dropDuplicates(["sk_customer", "valid_from"]))
+
+
+def merge_customer_history(history: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """The whole history after a batch of changed customer rows."""
+    relinked = relink_customers(history, changes)
+    if history is None:
+        return relinked
+    touched = relinked.select("sk_customer").distinct()
+    return history.select(*HISTORY_COLUMNS).join(touched, "sk_customer", "left_anti").unionByName(relinked)
+
+
+def _newest_chain_per_customer(rows: DataFrame) -> DataFrame:
+    """Each customer's rows from the newest version that rewrote that customer."""
+    newest = rows.groupBy("sk_customer").agg(F.max(VERSION).alias("__newest"))
+    return rows.join(newest, "sk_customer").where(F.col(VERSION) == F.col("__newest")).select(*HISTORY_COLUMNS)
 
 
 def update_customer_history(store: SnapshotTable, renter: DataFrame) -> DataFrame:
-    """Apply renter rows newer than the stored high-water mark; returns the stored history."""
-    meta = store.latest_meta()
+    """Apply renter rows newer than the stored high-water mark; returns the stored history.
+
+    Each run commits only the re-linked version chains of the customers it
+    touches (with the new mark); reading takes every customer's chain from
+    the newest version that holds it, and every few runs the result is
+    compacted into a new base.
+    """
+    deltas = DeltaSnapshots(store, _newest_chain_per_customer)
+    mark = deltas.meta().get("high_water")
     changes = renter
-    if meta.get("high_water"):
-        changes = renter.where(F.col("last_update") > F.lit(meta["high_water"]).cast("timestamp_ntz"))
+    if mark:
+        changes = renter.where(F.col("last_update") > F.lit(mark).cast("timestamp_ntz"))
     high_water = changes.agg(F.max("last_update")).first()[0]
     if high_water is not None:
-        store.commit(
-            merge_customer_history(store.read_latest(), changes), meta={"high_water": high_water.isoformat(sep=" ")}
-        )
-    return store.read_latest()
+        deltas.commit_delta(relink_customers(deltas.read(), changes), {"high_water": high_water.isoformat(sep=" ")})
+    return deltas.read()
 
 
 def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:

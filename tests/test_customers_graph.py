@@ -108,3 +108,15 @@ def test_pagerank_matches_dense_power_iteration(spark, sf0001):
     assert set(got) == set(nodes)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     assert max(abs(got[n] - score[index[n]]) for n in nodes) < 1e-9
+
+
+def test_history_in_many_runs_compacts_and_matches_sql(spark, sf0001, tmp_path):
+    expected = duck(sf0001, customers.DIM_CUSTOMER_HISTORY_SQL)
+    renter = parquet_sources(spark, sf0001)["renter"]
+    cuts = sorted(r[0] for r in renter.select("last_update").distinct().collect())
+    store = SnapshotTable(spark, str(tmp_path / "hist"))
+    steps = 10
+    for i in range(1, steps + 1):
+        got = customers.update_customer_history(store, renter.where(renter.last_update <= cuts[len(cuts) * i // steps - 1]))
+    assert_same_rows(got.select(*customers.HISTORY_COLUMNS), expected)
+    assert_same_rows(customers.merge_customer_history(None, renter), expected)

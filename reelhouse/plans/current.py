@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.aggregates import latest_version
 from reelhouse.session import source_tag, work_dir
-from reelhouse.sinks.snapshots import SnapshotTable
+from reelhouse.sinks.snapshots import VERSION, DeltaSnapshots, SnapshotTable
 from reelhouse.sources.tables import parquet_sources
 
 
@@ -61,21 +61,23 @@ def merge_renter_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame
 class CurrentStateTable:
     """A stored current-state table that absorbs delivered batches.
 
-    Every merge writes a new snapshot (see ``SnapshotTable``), so a reader
-    never sees a half-merged table and a stopped merge can simply be rerun.
+    A merge commits the delivered batch as it is (see ``DeltaSnapshots``);
+    readers resolve the latest version per key over the base and the batches
+    after it, and every few merges the resolved table becomes the new base.
+    A merge therefore writes only its batch, a reader never sees a half
+    merged table, and because resolution is order-free, merging the same
+    batch again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge):
-        self.snapshots = SnapshotTable(spark, path)
-        self._merge = merge
+        self.deltas = DeltaSnapshots(SnapshotTable(spark, path), lambda rows: merge(None, rows.drop(VERSION)))
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        current = self.snapshots.read_latest()
-        self.snapshots.commit(self._merge(current, batch))
-        return self.snapshots.read_latest()
+        self.deltas.commit_delta(batch, {})
+        return self.deltas.read()
 
     def read(self) -> DataFrame | None:
-        return self.snapshots.read_latest()
+        return self.deltas.read()
 
 
 def rental_current(spark: SparkSession, source_dir: str) -> DataFrame:

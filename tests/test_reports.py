@@ -32,3 +32,18 @@ CASES = [
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql(spark, sf001, name, query, sql):
     assert_same_rows(query(spark, sf001), duck(sf001, sql))
+
+
+def test_current_state_merges_batches_in_any_split(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from reelhouse.plans.current import CurrentStateTable, merge_rental_batch
+    from reelhouse.sources.tables import parquet_sources
+
+    rental = parquet_sources(spark, sf0001)["rental"]
+    table = CurrentStateTable(spark, str(tmp_path / "rc"), merge_rental_batch)
+    buckets = 11
+    for b in reversed(range(buckets)):  # batches out of arrival order
+        table.merge(rental.where(F.pmod(F.xxhash64("rental_id", "last_update"), F.lit(buckets)) == b))
+    got = table.merge(rental.where(F.pmod(F.xxhash64("rental_id", "last_update"), F.lit(buckets)) == 3))
+    assert_same_rows(got, duck(sf0001, current.RENTAL_CURRENT_SQL))

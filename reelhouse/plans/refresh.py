@@ -148,6 +148,25 @@ def fact_rental_store_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("fact_rental_store_daily")
 
 
+def _star_counts_sql() -> str:
+    from reelhouse.plans import star
+
+    parts = {
+        "dim_customer": star.DIM_CUSTOMER_SQL,
+        "dim_staff": star.DIM_STAFF_SQL,
+        "dim_store": star.DIM_STORE_SQL,
+        "dim_film": star.DIM_FILM_SQL,
+        "dim_date": star.DIM_DATE_SQL,
+        "fact_rental": star.FACT_RENTAL_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, count(*) AS row_count FROM ({sql}) t" for t, sql in parts.items()
+    )
+
+
+# Row counts of the six tables a refresh writes.
+STAR_REFRESH_SQL = _star_counts_sql()
+
 FACT_RENTAL_STORE_DAILY_SQL = f"""
 SELECT sk_store, sk_date, sum(count_rentals) AS rentals, count(DISTINCT sk_customer) AS customers
 FROM ({FACT_RENTAL_SQL}) f GROUP BY 1, 2

@@ -4,7 +4,8 @@
 
 1. the date dimension is published first, so a NULL ``rental_date`` stops the
    run before any other table is touched;
-2. the other dimensions are published;
+2. the other four dimensions are published concurrently (independent Spark
+   jobs submitted from separate threads);
 3. the fact is built from the dimension rows as written (read back from the
    warehouse) and published last.
 
@@ -18,6 +19,7 @@ input, so two runs over unchanged sources leave identical tables.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,8 +63,11 @@ def refresh_star(src: Sources, warehouse: Warehouse) -> DataFrame:
     if stale:
         log.warning("rewriting tables left by a stopped refresh: %s", ", ".join(stale))
     dims = build_dimensions(src)
-    for name in DIMENSION_ORDER:
-        warehouse.publish(name, dims[name])
+    first, *rest = DIMENSION_ORDER
+    warehouse.publish(first, dims[first])
+    with ThreadPoolExecutor(max_workers=len(rest)) as pool:
+        for done in [pool.submit(warehouse.publish, name, dims[name]) for name in rest]:
+            done.result()
     written = {name: warehouse.read(name) for name in DIMENSION_ORDER}
     fact = build_fact_rental(
         src["rental"],

@@ -80,22 +80,23 @@ class CurrentStateTable:
         return self.deltas.read()
 
 
+def _table_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    # The whole source table is delivered as one batch here, so the stored
+    # table is kept per application: a later application starts afresh
+    # instead of piling up the same batch as further deltas.
+    return work_dir(spark, "current", source_tag(source_dir), spark.sparkContext.applicationId, name)
+
+
 def rental_current(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the delivered rental rows into the stored current-state rental table."""
-    src = parquet_sources(spark, source_dir)
-    table = CurrentStateTable(
-        spark, work_dir(spark, "current", source_tag(source_dir), "rental"), merge_rental_batch
-    )
-    return table.merge(src["rental"])
+    table = CurrentStateTable(spark, _table_path(spark, source_dir, "rental"), merge_rental_batch)
+    return table.merge(parquet_sources(spark, source_dir)["rental"])
 
 
 def renter_current(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the delivered customer rows into the stored current-state customer table."""
-    src = parquet_sources(spark, source_dir)
-    table = CurrentStateTable(
-        spark, work_dir(spark, "current", source_tag(source_dir), "renter"), merge_renter_batch
-    )
-    return table.merge(src["renter"])
+    table = CurrentStateTable(spark, _table_path(spark, source_dir, "renter"), merge_renter_batch)
+    return table.merge(parquet_sources(spark, source_dir)["renter"])
 
 
 RENTAL_CURRENT_SQL = """

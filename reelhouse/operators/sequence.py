@@ -78,7 +78,9 @@ def sessions(
 
     flagged = rows.join(buckets.select(key, b, "__opens", "__carried"), [key, b])
     start_here = F.when(F.col("__is_first") & F.col("__opens"), F.col(ts)).otherwise(F.col("__local_start"))
-    running = Window.partitionBy(key, b).orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame takes in every row with the same time, so rows tied with a
+    # session's first row join that session whatever order the ties come in.
+    running = Window.partitionBy(key, b).orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     session_start = F.coalesce(F.max(start_here).over(running), F.col("__carried"))
     return (
         flagged.withColumn("session_start", session_start)

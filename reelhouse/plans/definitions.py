@@ -81,7 +81,7 @@ DEFINITIONS: dict[str, tuple[ColumnDef, ...]] = {
 }
 
 
-def _checks(col: Column, d: ColumnDef) -> list[tuple[str, Column]]:
+def _rules(col: Column, d: ColumnDef) -> list[tuple[str, Column]]:
     """(violation kind, condition) pairs for one column."""
     checks = []
     if not d.nullable:
@@ -105,7 +105,7 @@ def conform(df: DataFrame, table: str, definition: tuple[ColumnDef, ...] | None
     for d in definition:
         col = F.col(d.name)
         guarded = None
-        for kind, bad in _checks(col, d):
+        for kind, bad in _rules(col, d):
             fail = F.raise_error(F.lit(f"{table}.{d.name} violates its definition {d.sql_type}: {kind}"))
             guarded = F.when(bad, fail) if guarded is None else guarded.when(bad, fail)
         value = col if guarded is None else guarded.otherwise(col)
@@ -123,7 +123,7 @@ def violations(df: DataFrame, table: str, definition: tuple[ColumnDef, ...] | No
     definition = definition or DEFINITIONS[table]
     aggs, labels = [], []
     for d in definition:
-        for kind, bad in _checks(F.col(d.name), d):
+        for kind, bad in _rules(F.col(d.name), d):
             label = f"c{len(labels)}"
             labels.append((label, d.name, kind))
             aggs.append(F.count(F.when(bad, F.lit(1))).alias(label))

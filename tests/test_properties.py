@@ -23,3 +23,16 @@ def test_partition_counts_do_not_change_results(spark, sf0001, query):
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("zone", ["Pacific/Apia", "America/St_Johns"])
+def test_session_time_zone_does_not_shift_days(spark, sf0001, zone):
+    from tests.oracle import assert_same_rows, duck
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        assert_same_rows(star.dim_date(spark, sf0001), duck(sf0001, star.DIM_DATE_SQL))
+        assert_same_rows(sequences.rental_visits(spark, sf0001), duck(sf0001, sequences.RENTAL_VISITS_SQL))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

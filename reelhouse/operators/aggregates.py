@@ -45,8 +45,10 @@ def latest_version(df: DataFrame, key: str, order: Sequence[Column | str]) -> Da
     the result never depends on input order or batch split and re-merging the
     same rows changes nothing.
 
-    Implemented as ``max`` over a struct in one hash-partitioned aggregation
-    with a map-side partial step; no window sort over a whole key is needed.
+    Implemented as ``max`` over a struct: one shuffle by ``key`` with a
+    map-side partial step, so repeated copies of a row collapse before the
+    shuffle however many there are. A struct buffer makes Spark aggregate by
+    sorting, which spills to disk rather than running out of memory.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     rest = [c for c in df.columns if c != key]

@@ -1,4 +1,5 @@
-"""Branch operations reports: late returns and copies in short supply."""
+"""Branch operations reports: late returns, copies in short supply, the fact at
+store-month grain, and customers coming back after a long gap."""
 
 from __future__ import annotations
 
@@ -6,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import calendar_date, days_between, month_start
+from reelhouse.operators.sequence import with_next
 from reelhouse.plans.current import RENTAL_CURRENT_SQL, build_rental_current
 from reelhouse.plans.reports import rentals_with_copy
 from reelhouse.plans.sequences import DATA_FIRST_DAY, DATA_LAST_DAY
+from reelhouse.plans.star import FACT_RENTAL_SQL, build_star
 from reelhouse.sources.tables import parquet_sources
 
 _RC = f"WITH rc AS ({RENTAL_CURRENT_SQL})\n"
@@ -120,3 +123,67 @@ FROM open o JOIN copies c ON o.store_id = c.store_id AND o.film_id = c.film_id
 GROUP BY 1, 2, 3
 HAVING count(*) FILTER (WHERE o.n >= c.copies) > 0
 """
+
+
+# --- fact_rental_by_store_month ---------------------------------------------------------------
+
+
+def build_fact_rental_by_store_month(fact: DataFrame) -> DataFrame:
+    """The rental fact per store and month (``yyyymm``): counted rentals,
+    distinct customers and distinct films."""
+    return fact.groupBy("sk_store", (F.col("sk_date") / 100).cast("int").alias("month")).agg(
+        F.sum("count_rentals").alias("rentals"),
+        F.countDistinct("sk_customer").alias("customers"),
+        F.countDistinct("sk_film").alias("films"),
+    )
+
+
+def fact_rental_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rental fact rolled up to store and month, the grain dashboards read."""
+    return build_fact_rental_by_store_month(build_star(parquet_sources(spark, source_dir)).fact_rental)
+
+
+FACT_RENTAL_BY_STORE_MONTH_SQL = f"""
+SELECT sk_store, CAST(sk_date // 100 AS INT) AS month, sum(count_rentals) AS rentals,
+       count(DISTINCT sk_customer) AS customers, count(DISTINCT sk_film) AS films
+FROM ({FACT_RENTAL_SQL}) f GROUP BY 1, 2
+"""
+
+
+# --- customer_reactivation ---------------------------------------------------------------------
+
+LAPSE_DAYS = 90
+
+
+def build_customer_reactivation(rc: DataFrame, lapse_days: int = LAPSE_DAYS) -> DataFrame:
+    """Every return of a customer after more than ``lapse_days`` days without a
+    rental: the last rental before the gap, the first after it and the gap in
+    days. The next-rental link is computed per (customer, day) bucket and
+    stitched across days, so a busy account is never one task."""
+    renting = rc.where(F.col("customer_id").isNotNull()).select("customer_id", "rental_date")
+    linked = with_next(renting, "customer_id", "rental_date", "next_rental")
+    gap = days_between("rental_date", "next_rental")
+    return linked.where(gap > lapse_days).select(
+        "customer_id",
+        F.col("rental_date").alias("lapsed_from"),
+        F.col("next_rental").alias("returned_at"),
+        gap.alias("gap_days"),
+    )
+
+
+def customer_reactivation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who came back after more than ninety days without renting."""
+    rc = build_rental_current(parquet_sources(spark, source_dir)["rental"], ["rental_date", "customer_id"])
+    return build_customer_reactivation(rc)
+
+
+CUSTOMER_REACTIVATION_SQL = _RC + """
+, linked AS (
+  SELECT customer_id, rental_date,
+         lead(rental_date) OVER (PARTITION BY customer_id ORDER BY rental_date) AS next_rental
+  FROM rc WHERE customer_id IS NOT NULL)
+SELECT customer_id, rental_date AS lapsed_from, next_rental AS returned_at,
+       datediff('microsecond', rental_date, next_rental) / 86400000000.0 AS gap_days
+FROM linked
+WHERE datediff('microsecond', rental_date, next_rental) / 86400000000.0 > 90
+"""

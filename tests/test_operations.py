@@ -6,6 +6,8 @@ from tests.oracle import assert_same_rows, duck
 CASES = [
     ("late_returns_by_store_month", operations.late_returns_by_store_month, operations.LATE_RETURNS_BY_STORE_MONTH_SQL),
     ("film_copy_shortfall", operations.film_copy_shortfall, operations.FILM_COPY_SHORTFALL_SQL),
+    ("fact_rental_by_store_month", operations.fact_rental_by_store_month, operations.FACT_RENTAL_BY_STORE_MONTH_SQL),
+    ("customer_reactivation", operations.customer_reactivation, operations.CUSTOMER_REACTIVATION_SQL),
 ]
 
 

@@ -46,7 +46,8 @@ def jobs() -> dict:
     found = {}
     for module in MODULES:
         for name, fn in vars(module).items():
-            if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith(("_", "build")):
+            own = callable(fn) and getattr(fn, "__module__", None) == module.__name__
+            if own and not name.startswith(("_", "build")):
                 code = getattr(fn, "__code__", None)
                 if code is not None and code.co_varnames[: code.co_argcount] == ("spark", "source_dir"):
                     found[name] = fn

@@ -110,7 +110,9 @@ def weighted_pagerank(
     moves = directed.join(out_weight, "src").select(
         "src", "dst", (F.col("w") / F.col("total")).alias("share"), F.lit(False).alias("own")
     )
-    selves = out_weight.select(F.col("src"), F.col("src").alias("dst"), F.lit(0.0).alias("share"), F.lit(True).alias("own"))
+    selves = out_weight.select(
+        F.col("src"), F.col("src").alias("dst"), F.lit(0.0).alias("share"), F.lit(True).alias("own")
+    )
     transitions = _cut(moves.unionByName(selves).repartition("dst"))
     grand_total = out_weight.agg(F.sum("total")).first()[0]
     start = F.col("total") / F.lit(grand_total)

@@ -52,7 +52,9 @@ def join_mapped_key(
     return left.join(right, _match(left[left_on], right[right_on], null_safe), "inner")
 
 
-def flatten_hierarchy(table: DataFrame, parents: Sequence[tuple[DataFrame, str]], *, null_safe: bool = True) -> DataFrame:
+def flatten_hierarchy(
+    table: DataFrame, parents: Sequence[tuple[DataFrame, str]], *, null_safe: bool = True
+) -> DataFrame:
     """Flatten a lookup chain such as address -> city -> country.
 
     ``parents`` lists (parent table, key) from the nearest level outwards; each

@@ -63,7 +63,9 @@ def derive_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-DERIVE_COLUMNS_SQL = "SELECT *, first_name || ' ' || last_name AS name, CAST(last_update AS DATE) AS updated_on FROM staff"
+DERIVE_COLUMNS_SQL = (
+    "SELECT *, first_name || ' ' || last_name AS name, CAST(last_update AS DATE) AS updated_on FROM staff"
+)
 
 
 # --- joins ---------------------------------------------------------------------------------

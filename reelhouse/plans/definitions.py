@@ -132,7 +132,9 @@ def violations(df: DataFrame, table: str, definition: tuple[ColumnDef, ...] | No
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(col).alias("column_name"), F.lit(kind).alias("violation"), F.col(label).alias("bad_rows"))
+                    F.struct(
+                        F.lit(col).alias("column_name"), F.lit(kind).alias("violation"), F.col(label).alias("bad_rows")
+                    )
                     for label, col, kind in labels
                 ]
             )

@@ -40,7 +40,9 @@ def build_fact_loss_report(src: Sources, dims: dict[str, DataFrame] | None = Non
         .select("inventory_id", "film_id")
         .join(films, "film_id", "left")
         .select(
-            F.col("inventory_id").alias("copy_id"), F.lit(True).alias("copy_known"), F.coalesce("film_known", F.lit(False)).alias("film_known")
+            F.col("inventory_id").alias("copy_id"),
+            F.lit(True).alias("copy_known"),
+            F.coalesce("film_known", F.lit(False)).alias("film_known"),
         )
     )
     copies = broadcast_if_small(copies)
@@ -78,7 +80,9 @@ def build_name_fanout_report(src: Sources, dims: dict[str, DataFrame] | None = N
     fanned = staff.join(stores_per_name, staff["name"].eqNullSafe(stores_per_name["name"]), "inner").where(
         F.col("matched_stores") >= 2
     ).select("sk_staff", staff["name"], "matched_stores")
-    rows_per_clerk = src["rental"].groupBy(F.col("staff_id").alias("sk_staff")).agg(F.count(F.lit(1)).alias("rental_rows"))
+    rows_per_clerk = (
+        src["rental"].groupBy(F.col("staff_id").alias("sk_staff")).agg(F.count(F.lit(1)).alias("rental_rows"))
+    )
     return fanned.join(rows_per_clerk, "sk_staff", "left").select(
         "sk_staff", "name", "matched_stores", F.coalesce("rental_rows", F.lit(0)).cast("bigint").alias("rental_rows")
     )

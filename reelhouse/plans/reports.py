@@ -554,7 +554,9 @@ GROUP BY 1, 2
 def build_rentals_calendar_rollup(rc: DataFrame) -> DataFrame:
     d = calendar_date("rental_date")
     parts = rc.select(
-        F.year(d).cast("int").alias("year"), F.quarter(d).cast("int").alias("quarter"), F.month(d).cast("int").alias("month")
+        F.year(d).cast("int").alias("year"),
+        F.quarter(d).cast("int").alias("quarter"),
+        F.month(d).cast("int").alias("month"),
     )
     return parts.rollup("year", "quarter", "month").agg(F.count(F.lit(1)).alias("rentals"))
 
@@ -608,7 +610,9 @@ def rentals_location_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rentals per store, city and country, with subtotals."""
     src = parquet_sources(spark, source_dir)
     rc = build_rental_current(src["rental"], ["inventory_id"])
-    return build_rentals_location_rollup(rc, src["inventory"], src["store"], src["address"], src["city"], src["country"])
+    return build_rentals_location_rollup(
+        rc, src["inventory"], src["store"], src["address"], src["city"], src["country"]
+    )
 
 
 RENTALS_LOCATION_ROLLUP_SQL = _RC + """

@@ -43,7 +43,9 @@ def write_jdbc_table(
     writer.save()
 
 
-def read_jdbc_count(spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None) -> DataFrame:
+def read_jdbc_count(
+    spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None
+) -> DataFrame:
     """(table_name, row_count) counted by the database."""
     reader = spark.read.format("jdbc").option("url", url).option("query", f"SELECT COUNT(*) AS n FROM {table}")
     for k, v in (properties or {}).items():

@@ -27,7 +27,9 @@ from reelhouse.sources.tables import Sources, parquet_sources
 DAILY_STORE_KEYS = ("rental_day", "store_id")
 
 
-def rental_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def rental_stream(
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1
+) -> DataFrame:
     """The rental files of ``folder`` as a stream with the declared schema, oldest file first."""
     return (
         spark.readStream.schema(declared_schema("rental"))

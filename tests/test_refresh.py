@@ -110,8 +110,12 @@ def test_registered_write_queries(spark, sf0001):
 
 
 def test_conform_passes_clean_table_and_fails_on_violations(spark, sf0001, sf001):
-    assert_same_rows(definitions.conform_to_definition(spark, sf0001), duck(sf0001, definitions.CONFORM_TO_DEFINITION_SQL))
-    conformed = definitions.conform(star.dim_film(spark, sf0001).where("rating_code IS NOT NULL AND film_duration IS NOT NULL AND release_year IS NOT NULL AND length(title) <= 255"), "dim_film")
+    expected = duck(sf0001, definitions.CONFORM_TO_DEFINITION_SQL)
+    assert_same_rows(definitions.conform_to_definition(spark, sf0001), expected)
+    clean = star.dim_film(spark, sf0001).where(
+        "rating_code IS NOT NULL AND film_duration IS NOT NULL AND release_year IS NOT NULL AND length(title) <= 255"
+    )
+    conformed = definitions.conform(clean, "dim_film")
     assert dict(conformed.dtypes)["sk_film"] == "int"
     assert conformed.where(F.length("language") != 20).count() == 0
     with pytest.raises(Exception, match="dim_store.state"):

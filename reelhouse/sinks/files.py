@@ -25,3 +25,19 @@ def move_into(spark: SparkSession, path: str, folder: str) -> str:
     if not fs.rename(p, target):
         raise OSError(f"could not move {path} into {folder}")
     return target.toString()
+
+
+def committed_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``path`` that start with ``prefix`` and hold a
+    ``_SUCCESS`` marker (a completed Spark write); empty when ``path`` is absent."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    names = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                names.append(name)
+    return names

@@ -7,6 +7,11 @@ never sees a partly written version, and a writer that stops half way leaves
 an unreferenced folder that the next run ignores. Each commit can carry a
 small JSON document (for example the high-water mark of an incremental load)
 that is published atomically with the rows.
+
+The log is kept in epochs: a commit that starts a new epoch (a whole-table
+base) writes its row into a new ``_log/epoch=<version>`` folder, and readers
+open only the newest epoch whose write completed. Reading the log therefore
+costs the commits since the last base, however long the table has lived.
 """
 
 from __future__ import annotations
@@ -20,6 +25,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from reelhouse.sinks.files import committed_subfolders
+
 LOG_SCHEMA = StructType(
     [
         StructField("version", LongType(), False),
@@ -40,9 +47,16 @@ class SnapshotTable:
         self._entry = None
         self._entry_known = False
 
+    def _epoch(self) -> int | None:
+        epochs = [int(n.split("=", 1)[1]) for n in committed_subfolders(self.spark, self.log_path, "epoch=")]
+        return max(epochs) if epochs else None
+
     def _log(self) -> DataFrame | None:
+        epoch = self._epoch()
+        if epoch is None:
+            return None
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.log_path}/epoch={epoch}")
         except AnalysisException:
             return None
 
@@ -59,7 +73,7 @@ class SnapshotTable:
         return self._entry
 
     def entries(self) -> list:
-        """Every committed log row, oldest first (one small row per commit)."""
+        """The committed log rows of the current epoch, oldest first."""
         log = self._log()
         return [] if log is None else log.orderBy("version").collect()
 
@@ -71,17 +85,25 @@ class SnapshotTable:
         entry = self.latest_entry()
         return None if entry is None else self.spark.read.parquet(entry.path)
 
-    def commit(self, df: DataFrame, meta: dict | None = None, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next version and publish it; returns its path."""
+    def commit(
+        self, df: DataFrame, meta: dict | None = None, partition_by: list[str] | None = None, new_epoch: bool = True
+    ) -> str:
+        """Write ``df`` as the next version and publish it; returns its path.
+
+        With ``new_epoch`` (a whole table) the log starts a new epoch at this
+        version; otherwise the row joins the current epoch.
+        """
         entry = self.latest_entry()
         version = 1 if entry is None else entry.version + 1
+        epoch = self._epoch() if (entry is not None and not new_epoch) else version
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         row = (version, path, json.dumps(meta) if meta else None, datetime.now(timezone.utc))
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        log_row = self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
+        log_row.write.mode("append").parquet(f"{self.log_path}/epoch={epoch}")
         self._entry = Row(**dict(zip(LOG_SCHEMA.fieldNames(), row)))
         self._entry_known = True
         return path
@@ -110,9 +132,8 @@ class DeltaSnapshots:
         return json.loads(entry.meta).get("kind", "delta") if entry.meta else "delta"
 
     def _live(self) -> list:
-        entries = self.store.entries()
-        start = max((i for i, e in enumerate(entries) if self._kind(e) == "base"), default=0)
-        return entries[start:]
+        """The current epoch: the newest base (if any) and the deltas after it."""
+        return self.store.entries()
 
     def read(self) -> DataFrame | None:
         live = self._live()
@@ -128,7 +149,7 @@ class DeltaSnapshots:
         return self.store.latest_meta()
 
     def commit_delta(self, delta: DataFrame, meta: dict) -> None:
-        self.store.commit(delta, meta={**meta, "kind": "delta"})
+        self.store.commit(delta, meta={**meta, "kind": "delta"}, new_epoch=False)
         live = self._live()
         if sum(1 for e in live if self._kind(e) == "delta") >= self.compact_every:
-            self.store.commit(self.read(), meta={**meta, "kind": "base"})
+            self.store.commit(self.read(), meta={**meta, "kind": "base"}, new_epoch=True)

@@ -107,3 +107,17 @@ def test_month_export_round_trip(spark, sf001, tmp_path):
     for d in os.listdir(path):
         if d.startswith("month_start="):
             assert d.endswith("-01")
+
+
+def test_a_log_epoch_without_a_completed_write_is_ignored(spark, tmp_path):
+    store = SnapshotTable(spark, str(tmp_path / "t"))
+    store.commit(spark.createDataFrame([(1,)], "x int"), meta={"high_water": "a"})
+    # A base whose log write stopped part way: files present, no completion marker.
+    broken = tmp_path / "t" / "_log" / "epoch=99"
+    spark.createDataFrame([(99, "nowhere", None)], "version long, path string, meta string").write.parquet(
+        str(broken)
+    )
+    (broken / "_SUCCESS").unlink()
+    fresh = SnapshotTable(spark, str(tmp_path / "t"))
+    assert fresh.latest_entry().version == 1 and fresh.latest_meta() == {"high_water": "a"}
+    assert [r.x for r in fresh.read_latest().collect()] == [1]

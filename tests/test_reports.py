@@ -47,3 +47,26 @@ def test_current_state_merges_batches_in_any_split(spark, sf0001, tmp_path):
         table.merge(rental.where(F.pmod(F.xxhash64("rental_id", "last_update"), F.lit(buckets)) == b))
     got = table.merge(rental.where(F.pmod(F.xxhash64("rental_id", "last_update"), F.lit(buckets)) == 3))
     assert_same_rows(got, duck(sf0001, current.RENTAL_CURRENT_SQL))
+
+
+def test_audit_sample_is_reproducible_split_free_and_about_one_percent(spark, sf001):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from reelhouse.sources.tables import parquet_sources
+
+    rental = parquet_sources(spark, sf001)["rental"]
+    current_rows = duck(sf001, current.RENTAL_CURRENT_SQL)
+    n = len(current_rows.rows)
+    sample = reports.build_rental_audit_sample(rental)
+    got = sorted(tuple(r) for r in sample.collect())
+    assert got == sorted(tuple(r) for r in reports.rental_audit_sample(spark, sf001).collect())
+    assert abs(len(got) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n)
+    by_id = {r[0]: r for r in current_rows.rows}
+    assert all(tuple(r) == tuple(by_id[r[0]]) for r in got)
+    halves = [rental.where(F.col("last_update") < "2024-01-01"), rental.where(F.col("last_update") >= "2024-01-01")]
+    split_ids = set()
+    for part in halves:
+        split_ids |= {r.rental_id for r in reports.build_rental_audit_sample(part).select("rental_id").collect()}
+    assert split_ids == {r[0] for r in got}

@@ -118,8 +118,10 @@ class DeltaSnapshots:
     Each run commits only its delta (with its metadata, e.g. a high-water
     mark). Reading combines the newest base with the deltas after it through
     ``combine(rows)``, where ``rows`` carries each row's version number in
-    ``__version``. Every ``compact_every`` deltas the combined table is
-    committed as a new base, so reads never span more than that many deltas.
+    ``__version``. The first run commits its resolved table as the base, and
+    every ``compact_every`` deltas the combined table is committed as a new
+    base, so the stored table exists in resolved form and reads never span
+    more than that many deltas.
     """
 
     def __init__(self, store: SnapshotTable, combine, compact_every: int = 8):
@@ -149,6 +151,11 @@ class DeltaSnapshots:
         return self.store.latest_meta()
 
     def commit_delta(self, delta: DataFrame, meta: dict) -> None:
+        """Publish a run's delta; the first run publishes its resolved table as the base."""
+        if self.store.latest_entry() is None:
+            resolved = self.combine(delta.withColumn(VERSION, F.lit(1)))
+            self.store.commit(resolved, meta={**meta, "kind": "base"}, new_epoch=True)
+            return
         self.store.commit(delta, meta={**meta, "kind": "delta"}, new_epoch=False)
         live = self._live()
         if sum(1 for e in live if self._kind(e) == "delta") >= self.compact_every:

@@ -15,14 +15,19 @@ from pyspark.sql import SparkSession
 from reelhouse import __version__
 
 # Settings that suit these jobs at any scale; callers may override them.
-# Adaptive execution re-plans joins from measured sizes and splits skewed
-# partitions; requiring all grouping keys in the hash partitioning stops an
-# aggregation from reusing a coarser (and possibly skewed) partitioning; the
-# RocksDB state store keeps large streaming state off the JVM heap.
+# Adaptive execution re-plans joins from measured sizes, splits skewed
+# partitions and merges small ones towards the advisory size, so the shuffle
+# partition count can be set high for the largest stage; 256 MB read splits
+# and shuffle partitions keep task counts sane on very large inputs;
+# requiring all grouping keys in the hash partitioning stops an aggregation
+# from reusing a coarser (and possibly skewed) partitioning; the RocksDB state
+# store keeps large streaming state off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.requireAllClusterKeysForDistribution": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -1,4 +1,5 @@
 from reelhouse import cli
+from reelhouse.session import RECOMMENDED_CONF
 
 
 def test_list_names_every_job(capsys):
@@ -9,6 +10,15 @@ def test_list_names_every_job(capsys):
 
 
 def test_run_writes_a_job_result(spark, sf0001, tmp_path):
-    target = str(tmp_path / "dim_date")
-    assert cli.main(["run", "dim_date", sf0001, "--output", target]) == 0
-    assert spark.read.parquet(target).count() == cli.jobs()["dim_date"](spark, sf0001).count()
+    saved = {k: spark.conf.get(k, None) for k in RECOMMENDED_CONF}
+    try:
+        target = str(tmp_path / "dim_date")
+        assert cli.main(["run", "dim_date", sf0001, "--output", target]) == 0
+        assert spark.read.parquet(target).count() == cli.jobs()["dim_date"](spark, sf0001).count()
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -54,13 +54,6 @@ def _norm(v):
     return v
 
 
-def rows_of_pandas(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
-
-
 def rows_of_spark(df) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
@@ -69,7 +62,7 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, ordered: bool = False) -> None:
+def assert_same_rows(spark_df, expected: Expected, ordered: bool = False) -> None:
     got = rows_of_spark(spark_df)
     want = [tuple(_norm(v) for v in r) for r in expected.rows]
     assert list(spark_df.columns) == list(expected.columns), (spark_df.columns, list(expected.columns))

@@ -29,6 +29,7 @@ HEAVY_HITTER_SHARE = 0.001
 
 
 def build_approx_distinct_customers_by_month(rc: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Per month of checkout, a HyperLogLog++ estimate of the distinct renting customers."""
     return (
         rc.where(F.col("customer_id").isNotNull())
         .groupBy(month_start("rental_date").alias("month_start"))
@@ -43,6 +44,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) ->
 
 
 def build_approx_rental_hours_quantiles(rc: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per copy's store: returned rentals and approximate 50th, 90th and 99th percentile hours out."""
     returned = rc.where(F.col("return_date").isNotNull() & (F.col("return_date") >= F.col("rental_date")))
     hours = hours_between("rental_date", "return_date")
     q = F.percentile_approx(hours, list(QUANTILES), QUANTILE_ACCURACY)

@@ -164,6 +164,7 @@ FROM ({RENTER_CURRENT_SQL}) c
 
 
 def build_customer_email_duplicates(renter: DataFrame) -> DataFrame:
+    """Email keys held by two or more current customers, with the count and the sorted ids."""
     current = build_renter_current(renter).select("customer_id", email_key("email").alias("email_key"))
     groups = current.where(F.col("email_key").isNotNull()).groupBy("email_key").agg(
         F.count(F.lit(1)).alias("customers"), F.sort_array(F.collect_list("customer_id")).alias("customer_ids")

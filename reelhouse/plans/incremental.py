@@ -145,6 +145,7 @@ def overwrite_touched_months(src: Sources, path: str, cutoff: str) -> list[date]
 
 
 def read_fact_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """The month-partitioned fact read back with the fact's own columns."""
     return spark.read.parquet(path).drop(MONTH_COLUMN)
 
 

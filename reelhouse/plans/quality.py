@@ -139,6 +139,7 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
 
 
 def build_source_quality_report(src: Sources) -> DataFrame:
+    """Column profiles of all ten source tables as read, one union of per-table aggregations."""
     out = None
     for t in SOURCE_TABLES:
         p = profile_table(t, src.raw(t))

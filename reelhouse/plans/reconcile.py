@@ -74,6 +74,11 @@ def fact_loss_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_name_fanout_report(src: Sources, dims: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Staff dimension rows whose name matches two or more store rows, with their rental rows.
+
+    Store names are counted per name first, so only one small join meets the
+    staff, and rental rows are counted per clerk with a partial aggregation.
+    """
     dims = dims or build_dimensions(src)
     stores_per_name = dims["dim_store"].groupBy("name").agg(F.count(F.lit(1)).alias("matched_stores"))
     staff = dims["dim_staff"].select("sk_staff", "name")

@@ -42,6 +42,7 @@ def rentals_with_copy(rc: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def build_daily_active_customers(rc: DataFrame) -> DataFrame:
+    """Per checkout day: distinct non-NULL customers and all rentals."""
     return rc.groupBy(calendar_date("rental_date").alias("rental_day")).agg(
         F.countDistinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("rentals")
     )
@@ -63,6 +64,7 @@ FROM rc GROUP BY 1
 
 
 def build_rentals_by_weekday_hour(rc: DataFrame) -> DataFrame:
+    """Rentals per ISO weekday (1 = Monday) and hour of the stored local time."""
     return rc.groupBy(
         (F.weekday("rental_date") + 1).cast("int").alias("weekday"),
         F.hour("rental_date").cast("int").alias("hour"),
@@ -116,6 +118,11 @@ SELECT * FROM (
 
 
 def build_top_films_per_month(rc: DataFrame, inventory: DataFrame, film: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most rented films of each month, ties to the smaller film id.
+
+    Rentals are counted per (month, film) before the title is joined, and the
+    per-month ranking keeps ``k`` rows per month before its final shuffle.
+    """
     monthly = (
         rentals_with_copy(rc, inventory)
         .groupBy(month_start("rental_date").alias("month_start"), "film_id")
@@ -152,6 +159,11 @@ WHERE rank <= 10
 
 
 def build_revenue_by_month_store(rc: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Rentals and list-rate revenue per checkout month and copy's store.
+
+    Rentals are counted per (month, store, film) first, so the film lookup
+    meets aggregated rows; money is summed exactly.
+    """
     per_film = (
         rentals_with_copy(rc, inventory)
         .groupBy(month_start("rental_date").alias("month_start"), "store_id", "film_id")
@@ -182,6 +194,7 @@ GROUP BY 1, 2
 
 
 def build_staff_monthly_rank(rc: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Rentals per (month, copy's store, clerk) with the clerk's dense rank in the store's month."""
     counts = (
         rentals_with_copy(rc.where(F.col("staff_id").isNotNull()), inventory)
         .groupBy(month_start("rental_date").alias("month_start"), "store_id", "staff_id")
@@ -213,6 +226,7 @@ FROM (
 
 
 def build_inventory_utilization(rc: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Every copy with its rental count and days out, aggregated per copy before the join."""
     per_copy = rc.groupBy("inventory_id").agg(
         F.count(F.lit(1)).alias("rentals"),
         F.sum(F.when(_returned_ok(), days_between("rental_date", "return_date"))).alias("days_out"),
@@ -249,6 +263,7 @@ FROM inventory i LEFT JOIN (
 
 
 def build_rental_duration_by_film(rc: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per copy's film: returned rentals and mean and longest days out."""
     returned = rentals_with_copy(rc.where(_returned_ok()), inventory)
     days = days_between("rental_date", "return_date")
     return returned.groupBy("film_id").agg(
@@ -284,6 +299,7 @@ def copy_rates(inventory: DataFrame, film: DataFrame) -> DataFrame:
 
 
 def build_customer_rfm(rc: DataFrame, inventory: DataFrame, film: DataFrame, as_of: str = AS_OF_DATE) -> DataFrame:
+    """Per renting customer: last rental, whole days to ``as_of``, rentals and list-rate spend."""
     renting = rc.where(F.col("customer_id").isNotNull())
     priced = renting.join(broadcast_if_small(copy_rates(inventory, film)), "inventory_id", "left")
     per_customer = priced.groupBy("customer_id").agg(
@@ -323,6 +339,7 @@ GROUP BY 1
 
 
 def build_customer_lifetime_summary(renter: DataFrame, rc: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Every customer of ``renter`` with first and last rental, rentals and distinct films (0 when none)."""
     films = rc.join(inventory.select("inventory_id", "film_id"), "inventory_id", "left")
     stats = films.groupBy("customer_id").agg(
         F.min("rental_date").alias("first_rental"),
@@ -363,6 +380,7 @@ LEFT JOIN (
 
 
 def build_never_rented_films(film: DataFrame, inventory: DataFrame, rental: DataFrame) -> DataFrame:
+    """Films with no rental row of any kind for any of their copies (an anti-join on rented films)."""
     rented_copies = rental.select("inventory_id").distinct()
     rented_films = inventory.join(rented_copies, "inventory_id", "left_semi").select("film_id")
     return film.select("film_id", "title").join(rented_films, "film_id", "left_anti")
@@ -385,6 +403,7 @@ WHERE NOT EXISTS (
 
 
 def build_overdue_rentals(rc: DataFrame, inventory: DataFrame, film: DataFrame, as_of: str = AS_OF_TIME) -> DataFrame:
+    """Current rentals returned after their due date, or still out past it at ``as_of``."""
     matched = rentals_with_copy(rc, inventory).join(
         film.select("film_id", "rental_duration"), "film_id", "inner"
     )
@@ -428,6 +447,7 @@ WHERE coalesce(return_date, TIMESTAMP '2026-01-01 00:00:00') > due_date
 
 
 def build_rental_late_arrivals(rental: DataFrame, threshold_hours: float = 72.0) -> DataFrame:
+    """Rental rows delivered more than ``threshold_hours`` after the event they record."""
     event_time = F.when(_returned_ok(), F.col("return_date")).otherwise(F.col("rental_date"))
     late = hours_between(event_time, F.col("last_update"))
     return rental.select(
@@ -486,6 +506,11 @@ FROM (SELECT customer_id, CAST(rental_date AS DATE) AS rental_day, count(*) AS d
 
 
 def build_store_daily_moving_average(rc: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Daily rentals per copy's store with the trailing seven-calendar-day average.
+
+    Days are counted first; the window then covers at most one row per store
+    and day, with a range frame so days without rentals count as zero.
+    """
     daily = (
         rentals_with_copy(rc, inventory)
         .groupBy("store_id", calendar_date("rental_date").alias("rental_day"))
@@ -515,6 +540,11 @@ FROM (SELECT i.store_id, CAST(rc.rental_date AS DATE) AS rental_day, count(*) AS
 
 
 def build_customer_cohorts(rc: DataFrame) -> DataFrame:
+    """Distinct active customers per (first-rental month, months since).
+
+    Customer-months are made distinct before the per-customer window, so a
+    busy account contributes at most one row per month to it.
+    """
     active = (
         rc.where(F.col("customer_id").isNotNull())
         .select("customer_id", month_start("rental_date").alias("active_month"))
@@ -552,6 +582,7 @@ GROUP BY 1, 2
 
 
 def build_rentals_calendar_rollup(rc: DataFrame) -> DataFrame:
+    """Rentals per (year, quarter, month) with quarter, year and grand-total subtotals."""
     d = calendar_date("rental_date")
     parts = rc.select(
         F.year(d).cast("int").alias("year"),
@@ -636,6 +667,11 @@ FROM located GROUP BY ROLLUP (country_id, city_id, store_id)
 def build_rentals_language_rating_cube(
     rc: DataFrame, inventory: DataFrame, film: DataFrame, film_language: DataFrame
 ) -> DataFrame:
+    """Rentals per (language, normalised rating) with every subtotal.
+
+    Rentals are counted per film first; the film and language lookups and the
+    cube then work on one row per film.
+    """
     from reelhouse.functions import normalized_rating
 
     per_film = rentals_with_copy(rc, inventory).groupBy("film_id").agg(F.count(F.lit(1)).alias("n"))
@@ -671,6 +707,7 @@ AUDIT_BUCKETS = 100
 
 
 def in_audit_sample(rental_id: F.Column) -> F.Column:
+    """True for the one rental id in ``AUDIT_BUCKETS`` that the sample keeps."""
     return F.pmod(F.xxhash64(rental_id), F.lit(AUDIT_BUCKETS)) == 0
 
 

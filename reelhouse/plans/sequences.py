@@ -32,6 +32,7 @@ def _renting(rc: DataFrame) -> DataFrame:
 
 
 def build_rental_gaps_by_customer(rc: DataFrame, bucket_minutes: int = DAY_MINUTES) -> DataFrame:
+    """Per renting customer: rentals and the mean and longest gap in hours (NULL for one rental)."""
     g = gap_summary(_renting(rc), "customer_id", "rental_date", bucket_minutes)
     span_hours = micros_between(F.col("first"), F.col("last")) / F.lit(HOUR_US)
     return g.select(
@@ -67,6 +68,7 @@ FROM g GROUP BY 1
 
 
 def build_rental_visits(rc: DataFrame, gap_us: int = VISIT_GAP_US, bucket_minutes: int = DAY_MINUTES) -> DataFrame:
+    """Each renting customer's visits: rentals no more than ``gap_us`` apart form one visit."""
     s = sessions(_renting(rc), "customer_id", "rental_date", gap_us, bucket_minutes)
     return s.select(
         "customer_id",

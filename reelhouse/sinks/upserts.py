@@ -23,6 +23,7 @@ UPTO = "upto"
 
 
 class KeyedUpsertSink:
+    """Streaming updates stored per batch and read back as one row per key, latest batch winning."""
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
         self.path = path.rstrip("/")

@@ -90,6 +90,7 @@ def daily_store_counts(stream: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def run_daily_store_stream(stream: DataFrame, inventory: DataFrame, sink_path: str, checkpoint: str) -> DataFrame:
+    """Process every rental row available in ``stream`` into the daily store sink; returns the sink's rows."""
     sink = KeyedUpsertSink(stream.sparkSession, sink_path, DAILY_STORE_KEYS)
     _run(daily_store_counts(stream, inventory), sink, checkpoint)
     return sink.read()

@@ -130,3 +130,19 @@ def test_conform_passes_clean_table_and_fails_on_violations(spark, sf0001, sf001
 
 def test_validate_definitions_matches_sql(spark, sf001):
     assert_same_rows(definitions.validate_definitions(spark, sf001), duck(sf001, definitions.VALIDATE_DEFINITIONS_SQL))
+
+
+def test_a_failed_publish_leaves_the_previous_table_in_place(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    wh = fresh_warehouse(spark, tmp_path)
+    wh.ensure_schema()
+    wh.publish("t", spark.range(3).withColumnRenamed("id", "k"))
+    failing = spark.range(100).select(
+        F.when(F.col("id") == 57, F.raise_error(F.lit("stopped part way"))).otherwise(F.col("id")).alias("k")
+    )
+    with pytest.raises(Exception, match="stopped part way"):
+        wh.publish("t", failing)
+    assert sorted(r.k for r in wh.read("t").collect()) == [0, 1, 2]
+    wh.publish("t", spark.range(5).withColumnRenamed("id", "k"))
+    assert wh.read("t").count() == 5 and wh.leftovers() == []

@@ -54,7 +54,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
         )
         jumped = _cut(jumped) if round_no % checkpoint_every == 0 else jumped.persist()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        done = changed.limit(1).count() == 0
+        # A full count evaluates every partition of the new labels, so they are
+        # cached before the previous round's labels are released.
+        done = changed.count() == 0
         labels.unpersist()
         labels = jumped
         if done:

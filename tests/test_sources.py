@@ -24,6 +24,7 @@ def test_reads_apply_declared_types_and_tolerate_extra_columns(spark, sf0001):
 
 
 def test_a_narrower_integer_column_is_widened(spark, tmp_path):
+    # A made-up country row stored with a 32-bit id.
     spark.createDataFrame([(1, "Utopia", None)], "country_id int, country string, last_update timestamp_ntz").write.parquet(
         str(tmp_path / "country.parquet")
     )
@@ -32,6 +33,7 @@ def test_a_narrower_integer_column_is_widened(spark, tmp_path):
 
 
 def test_a_missing_column_is_refused(spark, tmp_path):
+    # A made-up country table that lacks its last_update column.
     spark.createDataFrame([(1, "Utopia")], "country_id bigint, country string").write.parquet(
         str(tmp_path / "country.parquet")
     )

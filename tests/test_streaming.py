@@ -85,3 +85,29 @@ def test_upsert_sink_compaction_keeps_latest_values(spark, tmp_path):
     sink.compact()
     sink.compact()  # nothing new: the base stays as it is
     assert sorted(tuple(r) for r in sink.read().collect()) == [(1, 11), (2, 22), (3, 30)]
+
+
+def test_daily_store_stream_counts_versions_repeats_and_late_rows_right(spark, tmp_path):
+    from datetime import datetime
+
+    from tests.fixtures import frame
+
+    d = datetime.fromisoformat
+    inventory = frame(spark, "inventory", [dict(inventory_id=1, film_id=1, store_id=7)])
+    waves = [
+        [dict(rental_id=1, rental_date=d("2024-05-01 10:00"), inventory_id=1, last_update=d("2024-05-01 10:00")),
+         dict(rental_id=2, rental_date=d("2024-05-01 11:00"), inventory_id=1, last_update=d("2024-05-01 11:00"))],
+        # Second version of rental 1, an exact repeat of rental 2, and a row for 1 March arriving in May.
+        [dict(rental_id=1, rental_date=d("2024-05-01 10:00"), inventory_id=1, return_date=d("2024-05-03 09:00"),
+              last_update=d("2024-05-03 09:00")),
+         dict(rental_id=2, rental_date=d("2024-05-01 11:00"), inventory_id=1, last_update=d("2024-05-01 11:00")),
+         dict(rental_id=3, rental_date=d("2024-03-01 12:00"), inventory_id=1, last_update=d("2024-05-04 08:00")),
+         dict(rental_id=4, rental_date=d("2024-05-02 12:00"), inventory_id=None, last_update=d("2024-05-04 08:00"))],
+    ]
+    landing, sink, ckpt = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    for i, rows in enumerate(waves):
+        staged = str(tmp_path / f"wave{i}")
+        frame(spark, "rental", rows).coalesce(1).write.parquet(staged)
+        move_into(spark, spark.read.parquet(staged).inputFiles()[0], landing)
+        got = rentals.run_daily_store_stream(rentals.rental_stream(spark, landing), inventory, sink, ckpt)
+    assert sorted(tuple(r) for r in got.collect()) == [(d("2024-03-01").date(), 7, 1), (d("2024-05-01").date(), 7, 2)]

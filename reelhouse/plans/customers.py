@@ -211,3 +211,22 @@ def build_household_components(renter: DataFrame) -> DataFrame:
 def household_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Households of current customers linked by shared address or email."""
     return build_household_components(parquet_sources(spark, source_dir)["renter"])
+
+
+# Households in SQL: reachability over shared-address and shared-email links.
+HOUSEHOLD_COMPONENTS_SQL = f"""
+WITH RECURSIVE c AS (
+  SELECT customer_id, address_id,
+         nullif(lower(nfc_normalize(regexp_replace(email, '^\\s+|\\s+$', '', 'g'))), '') AS k
+  FROM ({RENTER_CURRENT_SQL}) cur),
+  links AS (
+  SELECT a.customer_id AS s, b.customer_id AS d FROM c a JOIN c b
+    ON a.customer_id <> b.customer_id AND (a.address_id = b.address_id OR a.k = b.k)),
+  reach(node, root) AS (
+  SELECT s, s FROM links
+  UNION
+  SELECT l.d, r.root FROM reach r JOIN links l ON r.node = l.s),
+  households AS (SELECT node, min(root) AS household_id FROM reach GROUP BY node)
+SELECT node AS customer_id, household_id, count(*) OVER (PARTITION BY household_id) AS household_size
+FROM households
+"""

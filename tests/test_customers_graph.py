@@ -120,3 +120,7 @@ def test_history_in_many_runs_compacts_and_matches_sql(spark, sf0001, tmp_path):
         got = customers.update_customer_history(store, renter.where(renter.last_update <= cuts[len(cuts) * i // steps - 1]))
     assert_same_rows(got.select(*customers.HISTORY_COLUMNS), expected)
     assert_same_rows(customers.merge_customer_history(None, renter), expected)
+
+
+def test_households_match_sql(spark, sf001):
+    assert_same_rows(customers.household_components(spark, sf001), duck(sf001, customers.HOUSEHOLD_COMPONENTS_SQL))

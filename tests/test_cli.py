@@ -22,3 +22,21 @@ def test_run_writes_a_job_result(spark, sf0001, tmp_path):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_refresh_command_builds_the_six_tables(spark, sf0001, capsys):
+    import uuid
+
+    schema = f"cli_{uuid.uuid4().hex[:8]}"
+    saved = {k: spark.conf.get(k, None) for k in RECOMMENDED_CONF}
+    try:
+        assert cli.main(["refresh", sf0001, "--schema", schema]) == 0
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    tables = {t.name for t in spark.catalog.listTables(schema)}
+    assert tables == {"dim_customer", "dim_staff", "dim_store", "dim_film", "dim_date", "fact_rental"}
+    assert "fact_rental" in capsys.readouterr().out

@@ -33,35 +33,57 @@ def star_edges(members: DataFrame, node: str, group: str) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
-    """(node, component) for every node on an edge; a component is named by its
-    smallest node.
+def _hook(edges: DataFrame, onto_smaller: bool) -> DataFrame:
+    """One star step over undirected edges held as (src, dst) with src > dst.
 
-    Min-label propagation with pointer jumping: each round every node takes
-    the smallest label among itself and its neighbours, then the label of its
-    label, which halves the length of label chains. Stops when no label
-    changes.
+    The large step hooks every larger neighbour of a node, the small step
+    every smaller neighbour and the node itself, to the smallest node among
+    the node and those neighbours. Neither step adds edges or parts a component.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _cut(both.distinct())
-    labels = _cut(both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "label")
-        proposed = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        parent = proposed.select(F.col("node").alias("p"), F.col("label").alias("grand"))
-        jumped = proposed.join(parent, proposed.label == parent.p, "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
-        )
-        jumped = _cut(jumped) if round_no % checkpoint_every == 0 else jumped.persist()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        # A full count evaluates every partition of the new labels, so they are
-        # cached before the previous round's labels are released.
-        done = changed.count() == 0
-        labels.unpersist()
-        labels = jumped
-        if done:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    if onto_smaller:
+        seen = edges
+    else:
+        seen = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    lowest = seen.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+    if onto_smaller:
+        hooked = edges.join(lowest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        hooked = hooked.unionByName(lowest.select("src", F.col("low").alias("dst")))
+    else:
+        hooked = edges.select(F.col("dst").alias("at"), F.col("src").alias("node")).join(
+            lowest.withColumnRenamed("src", "at"), "at"
+        ).select(F.col("node").alias("src"), F.col("low").alias("dst"))
+    return hooked.where(F.col("src") > F.col("dst")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node on an edge; a component is named by its
+    smallest node. Self-links count as nodes of their own; NULL ends are ignored.
+
+    Alternates large-star and small-star steps (Kiveris et al., 2014) until the
+    edges are stars around each component's smallest node. The number of
+    rounds grows with the logarithm of the graph, whatever the order of ids
+    along a chain, and no step makes more edges than it was given. A round's
+    joins are keyed by node with one row per node on one side, so a hub's
+    edges can be split over tasks.
+    """
+    ends = edges.where("src IS NOT NULL AND dst IS NOT NULL").select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    )
+    ends = _cut(ends.distinct())
+    links = ends.where("src > dst")
+    before = None
+    while True:
+        links = _cut(_hook(_hook(links, onto_smaller=False), onto_smaller=True))
+        # The edge set itself is the state: equal count and hash sum of two
+        # rounds means that nothing moved.
+        after = links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if after == before:
+            break
+        before = after
+    nodes = ends.select(F.col("src").alias("node")).unionByName(ends.select(F.col("dst").alias("node"))).distinct()
+    return nodes.join(links.select(F.col("src").alias("node"), "dst"), "node", "left").select(
+        "node", F.coalesce("dst", "node").alias("component")
+    )
 
 
 def chebyshev_weights(rho: float, rounds: int) -> list[float]:

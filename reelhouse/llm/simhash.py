@@ -211,6 +211,20 @@ def near_duplicates(
     )
 
 
+def one_of_each(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """The documents, all columns kept, without near-duplicates.
+
+    Of each group the document with the smallest id stays, once if its row is
+    repeated. Rows with a NULL id can't be told apart and all stay.
+    """
+    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
+    first = found.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
+    kept = docs.join(first, id_col, "left_semi").dropDuplicates([id_col, text_col])
+    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+
+
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet"))

@@ -23,15 +23,18 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.words import WORD_FACTORS, WordTable, canonical, in_chunks, sliding_min, stored
+from reelhouse.llm.words import WORD_FACTORS, WordTable, canonical, in_chunks, sliding_min
 
 WINDOW = 20
 
 #: Words in the runs from which minimisers are chosen.
 RUN = 5
 
-#: Characters of text for each bucket; a bucket holds the windows of about as much text.
-BUCKET_CHARS = 4_000_000
+#: Characters of text for each bucket. The packed strings overlap, so a bucket holds about three times as many.
+BUCKET_CHARS = 1_000_000
+
+#: Characters of text in which a task looks for repeats at once.
+CHUNK_CHARS = 3_000_000
 
 #: Word positions of one document that repeat: [start, stop).
 SPANS = "id long, tag long, start int, stop int"
@@ -74,8 +77,8 @@ def merged_spans(ids: np.ndarray, tags: np.ndarray, starts: np.ndarray, window:
 def pack_windows(ids: np.ndarray, tags: np.ndarray, texts: list[bytes], buckets: int, window: int):
     """Split the windows of some documents into repeats among them and packed strings for the buckets.
 
-    Yields (bucket, packed strings, packed places); the repeats come last, with bucket -1 and
-    the spans as packed places.
+    Yields (bucket, packed strings, packed places, packed spans). The first row has the spans of the
+    repeats; it goes to the first bucket if there is nothing else to send.
     """
     order = np.lexsort((tags, ids))
     ids, tags, texts = ids[order], tags[order], [texts[i] for i in order]
@@ -89,13 +92,17 @@ def pack_windows(ids: np.ndarray, tags: np.ndarray, texts: list[bytes], buckets:
     owner, start = table.owner[at], at - table.first[table.owner[at]]
     repeated = repeats(table, at, table.first[model[owner]] + start, window)
     spans = merged_spans(ids[owner[repeated]], tags[owner[repeated]], start[repeated], window)
+    pack = zstandard.ZstdCompressor(level=3).compress
+    spans = pack(np.concatenate([x.astype(np.int64) for x in spans.values()]).tobytes())
+    if repeated.all():
+        yield 0, None, None, spans
+        return
 
     left, owner, start = at[~repeated], owner[~repeated], start[~repeated]
     least = sliding_min(table.runs(RUN), window - RUN + 1)[left]
     a, b = stretches(np.diff(left) != 1, least[1:] != least[:-1])
     bucket = (least[a] % np.uint64(buckets)).astype(np.int64)
     by_bucket = np.argsort(bucket, kind="stable")
-    pack = zstandard.ZstdCompressor(level=3).compress
     for group in np.split(by_bucket, np.flatnonzero(np.diff(bucket[by_bucket])) + 1):
         first, last = a[group], b[group]
         strings = b"\n".join(
@@ -103,8 +110,8 @@ def pack_windows(ids: np.ndarray, tags: np.ndarray, texts: list[bytes], buckets:
         )
         docs = owner[first]
         places = [np.diff(ids[docs], prepend=0), tags[docs], start[first].astype(np.int64)]
-        yield int(bucket[group[0]]), pack(strings), pack(np.concatenate(places).tobytes())
-    yield -1, b"", pack(np.concatenate([x.astype(np.int64) for x in spans.values()]).tobytes())
+        yield int(bucket[group[0]]), pack(strings), pack(np.concatenate(places).tobytes()), spans
+        spans = None
 
 
 def _unpack(places: bytes, columns: int) -> np.ndarray:
@@ -138,12 +145,12 @@ def _pack(buckets: int, window: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
         for batch in batches:
             ids, tags = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             texts = batch.column(2).to_pylist()
-            for a, b in in_chunks(texts, 8_000_000):
+            for a, b in in_chunks(texts, CHUNK_CHARS):
                 packed = list(pack_windows(ids[a:b], tags[a:b], [canonical(t) for t in texts[a:b]], buckets, window))
                 if packed:
-                    bucket, strings, places = zip(*packed)
-                    columns = [pa.array(bucket, pa.int64()), pa.array(strings, pa.binary()), pa.array(places, pa.binary())]
-                    yield pa.RecordBatch.from_arrays(columns, ["bucket", "strings", "places"])
+                    bucket, *blobs = zip(*packed)
+                    columns = [pa.array(bucket, pa.int64()), *(pa.array(b, pa.binary()) for b in blobs)]
+                    yield pa.RecordBatch.from_arrays(columns, ["bucket", "strings", "places", "spans"])
 
     return run
 
@@ -156,20 +163,17 @@ def repeated_spans(rows: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = 1 + chars // BUCKET_CHARS
-    packed = rows.mapInArrow(_pack(buckets, window), "bucket long, strings binary, places binary")
-    packed = stored(packed, "windows")
+    packed = rows.mapInArrow(_pack(buckets, window), "bucket long, strings binary, places binary, spans binary")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(bucket_spans(group["strings"].tolist(), group["places"].tolist(), window))
-
-    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for places in batch["places"]:
-                yield pd.DataFrame(dict(zip(("id", "tag", "start", "stop"), _unpack(places, 4))))
-
-    across = packed.where("bucket >= 0").groupBy("bucket").applyInPandas(compare, SPANS)
-    within = packed.where("bucket < 0").select("places").mapInPandas(local, SPANS)
-    return across.unionByName(within).groupBy("id", "tag").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+        found = [dict(zip(("id", "tag", "start", "stop"), _unpack(s, 4))) for s in group["spans"] if s is not None]
+        sent = group[group["strings"].notna()]
+        if len(sent):
+            found.append(bucket_spans(sent["strings"].tolist(), sent["places"].tolist(), window))
+        return pd.concat([pd.DataFrame(f) for f in found])
+
+    found = packed.groupBy("bucket").applyInPandas(compare, SPANS)
+    return found.groupBy("id", "tag").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
 def kept_words(text: str | None, spans: list[dict] | None) -> tuple[int, int, bytes]:

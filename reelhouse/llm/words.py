@@ -65,9 +65,11 @@ class WordTable:
         self.ends = np.concatenate((gaps, [len(raw)])) if len(raw) else np.zeros(0, np.int64)
         # Prefix sums of byte * factor^position; a word's hash is its share of
         # the sum, divided by factor^start (the factor is odd, so it has an inverse).
-        powers = _powers(BYTE_FACTOR, len(raw))
         sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * powers, out=sums[1:])
+        sums[1:] = raw
+        sums[1:] += np.uint64(1)
+        sums[1:] *= _powers(BYTE_FACTOR, len(raw))
+        np.cumsum(sums, out=sums)
         inverse = _powers(pow(BYTE_FACTOR, -1, 1 << 64), len(raw))
         self.hashes = mix((sums[self.ends] - sums[self.starts]) * inverse[self.starts]) if len(raw) else sums[:0]
 

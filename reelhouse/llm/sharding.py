@@ -16,8 +16,8 @@ from reelhouse.llm.words import stored
 
 SHARDS = 24
 
-#: Rounds of votes at most; each makes the groups more compact. Rounds end once less than
-#: ``SETTLED`` of all bytes move.
+#: Rounds of votes at most; each makes the groups more compact. They end sooner once no more
+#: than ``SETTLED`` of all bytes wish to move.
 ROUNDS = 12
 SETTLED = 0.001
 
@@ -50,28 +50,33 @@ def _loads(rows: DataFrame, shards: int) -> list[int]:
     return [held.get(s, 0) for s in range(shards)]
 
 
-def propagate(linked: DataFrame, shards: int, quota: float, total: int) -> DataFrame:
+def propagate(linked: DataFrame, shards: int, quota: float, total: int, parts: int) -> DataFrame:
     """Move rows (id, grp, size, shard) towards their groups' shards, within ``quota`` bytes a shard."""
-    for turn in range(ROUNDS):
+    before = None
+    for _ in range(ROUNDS):
         loads = _loads(linked, shards)
+        if loads == before:
+            break
+        before = loads
         votes = linked.groupBy("grp", "shard").agg(F.sum("size").alias("votes"))
         rank = F.struct("votes", (-F.col("shard")).alias("low"))
         roomy = F.get(F.array(*(F.lit(x < quota) for x in loads)), "shard")
         wish = votes.groupBy("grp").agg(F.max(F.when(roomy, rank)).alias("wish"))
-        standing = linked.join(votes, ["grp", "shard"]).join(wish, "grp")
         wants = F.coalesce(rank < F.col("wish"), F.lit(False))
-        standing = standing.select(
-            "id", "grp", "size", "shard", F.when(wants, -F.col("wish.low")).cast("int").alias("goal")
-        )
-        standing = stored(standing, "shard-wishes")
-        asked = {r[0]: r[1] for r in standing.where("goal IS NOT NULL").groupBy("goal").agg(F.sum("size")).collect()}
-        accepted = [min(1.0, max(0.0, quota - loads[s]) / asked[s]) if asked.get(s) else 0.0 for s in range(shards)]
-        draw = F.pmod(F.xxhash64(F.lit(turn), "id", "grp"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-        chance = F.get(F.array(*(F.lit(a) for a in accepted)), "goal")
-        moved = F.when(draw < chance, F.col("goal")).otherwise(F.col("shard"))
-        linked = standing.select("id", "grp", "size", moved.alias("shard"))
-        if sum(a * asked.get(s, 0) for s, a in enumerate(accepted)) <= SETTLED * total:
+        goal = F.when(wants, -F.col("wish.low")).otherwise(F.col("shard"))
+        standing = linked.join(votes, ["grp", "shard"]).join(wish, "grp")
+        standing = stored(standing.select("id", "grp", "size", "shard", goal.alias("goal")), "shard-wishes")
+        movers = standing.where("goal <> shard")
+        if (movers.agg(F.sum("size")).first()[0] or 0) <= SETTLED * total:
             break
+        # Those who wish to move are let in one after another until the shard is full.
+        room = F.get(F.array(*(F.lit(max(0.0, quota - x)) for x in loads)), "goal")
+        movers = total_before(movers, "size", ["goal"], ["id", "grp"], parts, "ahead")
+        moved = F.when(F.col("ahead") + F.col("size") <= room, F.col("goal")).otherwise(F.col("shard"))
+        linked = movers.select("id", "grp", "size", moved.alias("shard")).unionByName(
+            standing.where("goal = shard").drop("goal")
+        )
+        linked = stored(linked, "shard-moves")
     return linked
 
 
@@ -106,7 +111,7 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     parts = 1 + count // ORDERED_ROWS
     linked = rows.where("linked").drop("linked")
-    linked = propagate(linked, shards, QUOTA * total / shards, total)
+    linked = propagate(linked, shards, QUOTA * total / shards, total, parts)
     loads = _loads(linked, shards)
 
     mean = total / max(1, count)

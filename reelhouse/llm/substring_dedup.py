@@ -28,7 +28,7 @@ from reelhouse.llm.words import WORD_FACTORS, WordTable, canonical, in_chunks, s
 WINDOW = 20
 
 #: Words in the runs from which minimisers are chosen.
-RUN = 5
+RUN = 4
 
 #: Characters of text for each bucket. The packed strings overlap, so a bucket holds about three times as many.
 BUCKET_CHARS = 1_000_000
@@ -176,9 +176,8 @@ def repeated_spans(rows: DataFrame, window: int = WINDOW) -> DataFrame:
     return found.groupBy("id", "tag").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
-def kept_words(text: str | None, spans: list[dict] | None) -> tuple[int, int, bytes]:
-    """Number of words, number of words in the spans, and the other words joined by one space."""
-    plain = canonical(text)
+def kept_words(plain: bytes, spans: list[dict] | None) -> tuple[int, int, bytes]:
+    """Number of words of a canonical text, number of words in the spans, and the other words joined by one space."""
     words = plain.split(b" ") if plain else []
     if spans is None or not len(spans):
         return len(words), 0, plain
@@ -205,13 +204,21 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col(text_col).alias("text"),
     )
     spans = repeated_spans(rows.select("id", "tag", "text"), window)
-    marked = rows.join(spans, ["id", "tag"], "left").select("own", "text", "spans")
+
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return pd.Series([compress(canonical(t)) for t in texts])
+
+    # Texts travel to their spans packed, at less than half their size.
+    packed = rows.select("own", "id", "tag", pack("text").alias("text"))
+    marked = packed.join(spans, ["id", "tag"], "left").select("own", "text", "spans")
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
     def keep(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        kept = []
+        unpack, kept = zstandard.ZstdDecompressor().decompress, []
         for text, where in zip(texts, spans):
-            n, removed, rest = kept_words(text, where)
+            n, removed, rest = kept_words(unpack(text), where)
             kept.append((n, removed, hashlib.sha256(rest).hexdigest() if digest else rest.decode("utf-8")))
         return pd.DataFrame(kept, columns=["n_words", "n_removed", "kept"])
 

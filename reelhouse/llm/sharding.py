@@ -24,8 +24,11 @@ SETTLED = 0.001
 #: Part of a shard that linked documents may take, so that the rest can be levelled.
 QUOTA = 0.97
 
+#: Part of its quota from which a shard counts as full.
+FULL = 0.99
+
 #: Rows that are put in order together, in one task.
-ORDERED_ROWS = 50_000
+ORDERED_ROWS = 5_000
 
 
 def total_before(rows: DataFrame, value: str, by: list[str], order: list[str], parts: int, name: str) -> DataFrame:
@@ -60,7 +63,7 @@ def propagate(linked: DataFrame, shards: int, quota: float, total: int, parts: i
         before = loads
         votes = linked.groupBy("grp", "shard").agg(F.sum("size").alias("votes"))
         rank = F.struct("votes", (-F.col("shard")).alias("low"))
-        roomy = F.get(F.array(*(F.lit(x < quota) for x in loads)), "shard")
+        roomy = F.get(F.array(*(F.lit(x < FULL * quota) for x in loads)), "shard")
         wish = votes.groupBy("grp").agg(F.max(F.when(roomy, rank)).alias("wish"))
         wants = F.coalesce(rank < F.col("wish"), F.lit(False))
         goal = F.when(wants, -F.col("wish.low")).otherwise(F.col("shard"))

@@ -111,7 +111,7 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:-rest], x[rest:]) if rest and len(x) > rest else x[: 0 if rest else None]
 
 
-def in_chunks(texts: list, size: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def in_chunks(texts: list, size: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Bounds of consecutive texts that together hold about ``size`` characters, or one text each if longer."""
     start, held = 0, 0
     for i, text in enumerate(texts):

@@ -19,41 +19,50 @@ from reelhouse.llm.words import stored
 CANDIDATES_PER_BLOCK = 1024
 QUERIES_PER_BLOCK = 4096
 
-
-def scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Inner products of integer rows, exact."""
-    postings = np.ascontiguousarray(candidates.T)
-    out = np.zeros((len(queries), len(candidates)), postings.dtype)
-    for term, weights in enumerate(postings):
-        with_term = np.flatnonzero(queries[:, term])
-        listed = np.flatnonzero(weights)
-        if len(listed) == len(weights):
-            out[with_term] += queries[with_term, term][:, None] * weights
-        elif len(listed):
-            out[np.ix_(with_term, listed)] += queries[with_term, term][:, None] * weights[listed]
+#: Queries whose scores are worked out together, so that they stay in the processor's cache.
+QUERIES_AT_ONCE = 64
+
+
+def exact_type(queries: np.ndarray, candidates: np.ndarray) -> type:
+    """The fastest type in which inner products of these integer rows come out exactly."""
+    most = float(np.abs(queries).max()) * float(np.abs(candidates).max()) * queries.shape[1]
+    return np.float32 if most < 1 << 24 else np.float64 if most < 1 << 53 else np.int64
+
+
+def scores(queries: np.ndarray, postings: np.ndarray) -> np.ndarray:
+    """Inner products of query rows with candidates given as one row of weights for each term."""
+    out = np.zeros((len(queries), postings.shape[1]), postings.dtype)
+    part = np.empty_like(out)
+    for asked, weights in zip(queries.T, postings):
+        with_term = np.flatnonzero(asked)
+        if 2 * len(with_term) < len(asked):
+            out[with_term] += asked[with_term, None] * weights
+        else:
+            np.multiply(asked[:, None], weights, out=part)
+            out += part
     return out
 
 
 def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
     """(query_id, vec_id, score) of each query's k best candidates with another id; ties go to the smaller id."""
-    none = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-    if queries.empty or candidates.empty:
-        return none
-    candidates = candidates.sort_values("id")
-    ids, asked = candidates["id"].to_numpy(), queries["id"].to_numpy()
-    left, right = np.stack(queries["vector"]), np.stack(candidates["vector"])
-    found = []
-    for start in range(0, len(left), 256):
-        rows = scores(left[start : start + 256], right)
-        own = asked[start : start + 256][:, None] == ids
-        rows[own] = np.iinfo(np.int64).min
-        # Sorting the places of all scores no lower than the k-th keeps ties whole.
-        floor = np.partition(rows, max(0, len(ids) - k), axis=1)[:, max(0, len(ids) - k)]
-        for query, row, least, self_ in zip(asked[start : start + 256], rows, floor, own):
-            at = np.flatnonzero((row >= least) & ~self_)
-            at = at[np.argsort(-row[at], kind="stable")][:k]
-            found.append(pd.DataFrame({"query_id": query, "vec_id": ids[at], "score": row[at]}))
-    return pd.concat([none, *found])
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64),) * 3]
+    if len(queries) and len(candidates):
+        candidates = candidates.sort_values("id")
+        ids, asked = candidates["id"].to_numpy(), queries["id"].to_numpy()
+        left, right = np.stack(queries["vector"]), np.stack(candidates["vector"])
+        kind = exact_type(left, right)
+        left, postings = left.astype(kind), np.ascontiguousarray(right.T, kind)
+        cut = max(0, len(ids) - k - 1)  # one more, as the query itself may be among the best
+        for start in range(0, len(left), QUERIES_AT_ONCE):
+            rows = scores(left[start : start + QUERIES_AT_ONCE], postings)
+            # All scores from the lowest that can count are sorted, so ties stay whole.
+            floor = np.partition(rows, cut, axis=1)[:, cut]
+            for query, row, least in zip(asked[start : start + QUERIES_AT_ONCE], rows, floor):
+                at = np.flatnonzero(row >= least)
+                at = at[ids[at] != query] if np.count_nonzero(ids == query) <= 1 else np.flatnonzero(ids != query)
+                at = at[np.argsort(-row[at], kind="stable")][:k]
+                found.append((np.full(len(at), query), ids[at], row[at].astype(np.int64)))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
 
 def top_k(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 256) -> DataFrame:

@@ -7,4 +7,4 @@ keeps current-state and history tables up to date in batch and streaming
 runs, and answers the chain's reporting questions, all as Spark jobs.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,3 +58,19 @@ def latest_version(df: DataFrame, key: str, order: Sequence[Column | str]) -> Da
     )
     best = df.groupBy(key).agg(F.max(ranked).alias("__best"))
     return best.select(key, *[F.col(f"__best.{c}").alias(c) for c in rest]).select(*df.columns)
+
+
+def dense_ids(rows: DataFrame, col: str, name: str, parts: int = 1024) -> DataFrame:
+    """(``col``, ``name``): the distinct non-NULL values of ``col``, numbered from 0 without gaps.
+
+    Values are numbered within hash parts, and each part is shifted by the sizes of those before it, so no
+    task orders all of them.
+    """
+    values = rows.select(col).where(F.col(col).isNotNull()).distinct()
+    values = values.withColumn("part", F.pmod(F.xxhash64(col), F.lit(parts)))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = values.groupBy("part").agg(F.count("*").alias("held"))
+    shifts = sizes.select("part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("shift"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(col)) - 1
+    numbered = values.withColumn("place", place).join(shifts, "part")
+    return numbered.select(col, (F.col("place") + F.col("shift")).cast("int").alias(name))

@@ -139,8 +139,13 @@ def overwrite_touched_months(src: Sources, path: str, cutoff: str) -> list[date]
         nxt = date(m.year + (m.month == 12), m.month % 12 + 1, 1)
         cond = (ts >= F.lit(m.isoformat()).cast("timestamp_ntz")) & (ts < F.lit(nxt.isoformat()).cast("timestamp_ntz"))
         in_months = cond if in_months is None else in_months | cond
-    fact = fact_for_rentals(src, src["rental"].where(in_months))
+    fact = fact_for_rentals(src, src["rental"].where(in_months)).persist()
     write_fact_by_month(fact, path, "overwrite", only_written_months=True)
+    # An overwrite replaces only months that have rows; a month that lost all of them is emptied by itself.
+    left = {r[0] for r in fact.select(_month_of(F.col("sk_date"))).distinct().collect()}
+    for month in {m.year * 100 + m.month for m in months} - left:
+        fact.where("false").write.mode("overwrite").parquet(f"{path}/{MONTH_COLUMN}={month}")
+    fact.unpersist()
     return months
 
 

@@ -10,7 +10,6 @@ from reelhouse.functions import calendar_date, days_between, month_start
 from reelhouse.operators.sequence import with_next
 from reelhouse.plans.current import RENTAL_CURRENT_SQL, build_rental_current
 from reelhouse.plans.reports import rentals_with_copy
-from reelhouse.plans.sequences import DATA_FIRST_DAY, DATA_LAST_DAY
 from reelhouse.plans.star import FACT_RENTAL_SQL, build_star
 from reelhouse.sources.tables import parquet_sources
 
@@ -63,12 +62,12 @@ FROM r GROUP BY 1, 2
 
 
 def build_film_copy_shortfall(
-    rc: DataFrame, inventory: DataFrame, first_day: str = DATA_FIRST_DAY, last_day: str = DATA_LAST_DAY
+    rc: DataFrame, inventory: DataFrame
 ) -> DataFrame:
     """(store, film) pairs whose copies were all out at the end of at least one day.
 
     For every store and film: ``copies`` owned, ``peak_out`` (most copies out
-    at any day's end in the range) and ``days_all_out`` (days ending with no
+    at any day's end up to the last day in the data) and ``days_all_out`` (days ending with no
     copy on the shelf). Out-counts come from +1/-1 changes per day, summed and
     run per (store, film) over its change days only, so the work follows the
     number of rentals, not stores x films x days.
@@ -86,12 +85,9 @@ def build_film_copy_shortfall(
     w = Window.partitionBy("store_id", "film_id").orderBy("day")
     levels = daily.withColumn("level", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     levels = levels.withColumn("next_day", F.lead("day").over(w))
-    lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
-    span_from = F.greatest(F.col("day"), lo)
-    span_to = F.least(F.coalesce(F.date_sub(F.col("next_day"), 1), hi), hi)
-    spans = levels.where(span_from <= span_to).select(
-        "store_id", "film_id", "level", (F.datediff(span_to, span_from) + 1).alias("span_days")
-    )
+    last_day = rows.agg(F.max(F.greatest(out_day, back_day))).first()[0]
+    next_day = F.coalesce("next_day", F.date_add(F.lit(last_day).cast("date"), 1))
+    spans = levels.select("store_id", "film_id", "level", F.datediff(next_day, "day").alias("span_days"))
     with_copies = spans.join(copies, ["store_id", "film_id"], "inner")
     summary = with_copies.groupBy("store_id", "film_id", "copies").agg(
         F.max("level").cast("bigint").alias("peak_out"),
@@ -113,7 +109,9 @@ FILM_COPY_SHORTFALL_SQL = _RC + """
 , r AS (SELECT i.store_id, i.film_id, CAST(rc.rental_date AS DATE) AS out_day, CAST(rc.return_date AS DATE) AS back_day
         FROM rc JOIN inventory i ON rc.inventory_id = i.inventory_id),
   days AS (SELECT CAST(d AS DATE) AS day
-           FROM generate_series(TIMESTAMP '2022-01-01', TIMESTAMP '2025-12-31', INTERVAL 1 DAY) t(d)),
+           FROM (SELECT unnest(generate_series(CAST(min(out_day) AS TIMESTAMP),
+                                               CAST(greatest(max(out_day), max(back_day)) AS TIMESTAMP),
+                                               INTERVAL 1 DAY)) AS d FROM r) t),
   open AS (SELECT r.store_id, r.film_id, days.day, count(*) AS n
            FROM r JOIN days ON r.out_day <= days.day AND (r.back_day IS NULL OR r.back_day > days.day)
            GROUP BY 1, 2, 3),

@@ -19,14 +19,14 @@ input, so two runs over unchanged sources leave identical tables.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.plans.star import FACT_RENTAL_SQL, build_dimensions, build_fact_rental, build_star
-from reelhouse.session import fresh_dir, work_dir
-from reelhouse.sinks.writes import Warehouse, write_folder, write_to_schema
+from reelhouse.sinks.writes import Warehouse, write_to_schema
 from reelhouse.sources.tables import Sources, parquet_sources
 
 log = logging.getLogger(__name__)
@@ -38,13 +38,20 @@ DIMENSION_ORDER = ("dim_date", "dim_customer", "dim_staff", "dim_store", "dim_fi
 def default_warehouse(spark: SparkSession, schema: str = "dssa") -> Warehouse:
     """The ``dssa`` schema.
 
-    An existing schema is used where it is. When the catalog lacks one (as a
-    session-scoped catalog does at every start), it is created in a folder of
-    this application under the shared work folder, so that files left by an
-    earlier application never collide with the new tables.
+    An existing schema is used where it is. A lasting catalog that lacks it
+    chooses its place. A session-scoped catalog forgets its tables but not
+    their files, so there the schema gets a folder of this application in the
+    warehouse folder, where no earlier files are in the way.
     """
-    app = spark.sparkContext.applicationId
-    return Warehouse(spark, schema, location=work_dir(spark, "warehouse", app, f"{schema}.db"))
+    if spark.conf.get("spark.sql.catalogImplementation") == "hive":
+        return Warehouse(spark, schema)
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return Warehouse(spark, schema, location=f"{root}/{spark.sparkContext.applicationId}/{schema}.db")
+
+
+def new_table_name(prefix: str) -> str:
+    """A table name that no earlier run has used."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
 def table_counts(warehouse: Warehouse, tables=STAR_TABLES) -> DataFrame:
@@ -107,24 +114,23 @@ def write_replace(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_append(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append the customer dimension twice to a new table folder and read it back.
+    """Append the customer dimension twice to a new warehouse table and read it back.
 
     The first append creates the table; the second adds every row again
     without merging or deduplicating.
     """
     dim = build_dimensions(parquet_sources(spark, source_dir))["dim_customer"]
-    target = fresh_dir(spark, "dim_customer_appended")
-    write_folder(dim, target, "append")
-    write_folder(dim, target, "append")
-    return spark.read.parquet(target)
+    wh, table = default_warehouse(spark), new_table_name("dim_customer_appended")
+    for _ in range(2):
+        stored = write_to_schema(spark, dim, wh.schema, table, "append", wh.location)
+    return stored
 
 
 def write_fail_if_exists(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create a new customer-dimension table folder, refusing to touch an existing one."""
+    """Create a new customer-dimension table in the warehouse, refusing to touch an existing one."""
     dim = build_dimensions(parquet_sources(spark, source_dir))["dim_customer"]
-    target = fresh_dir(spark, "dim_customer_created")
-    write_folder(dim, target, "fail")
-    return spark.read.parquet(target)
+    wh = default_warehouse(spark)
+    return write_to_schema(spark, dim, wh.schema, new_table_name("dim_customer_created"), "fail", wh.location)
 
 
 def write_to_schema_dim_film(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -103,7 +103,10 @@ class SnapshotTable:
         writer.parquet(path)
         row = (version, path, json.dumps(meta) if meta else None, datetime.now(timezone.utc))
         log_row = self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
-        log_row.write.mode("append").parquet(f"{self.log_path}/epoch={epoch}")
+        # A new epoch's folder can only hold the row of a run that stopped before
+        # its log was complete; that row was never visible and must not join this one.
+        log_mode = "overwrite" if epoch == version else "append"
+        log_row.write.mode(log_mode).parquet(f"{self.log_path}/epoch={epoch}")
         self._entry = Row(**dict(zip(LOG_SCHEMA.fieldNames(), row)))
         self._entry_known = True
         return path

@@ -18,6 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.sinks.files import committed_subfolders
+
 BATCH = "batch_id"
 UPTO = "upto"
 
@@ -41,12 +43,12 @@ class KeyedUpsertSink:
             return None
 
     def _base(self) -> tuple[DataFrame | None, int]:
-        bases = self._read(self.base_path)
-        if bases is None:
+        complete = committed_subfolders(self.spark, self.base_path, f"{UPTO}=")
+        if not complete:
             return None, -1
-        upto = bases.agg(F.max(UPTO)).first()[0]
-        base = bases.where(F.col(UPTO) == upto).drop(UPTO).withColumn(BATCH, F.lit(upto))
-        return base, upto
+        upto = max(int(name.split("=", 1)[1]) for name in complete)
+        base = self.spark.read.parquet(f"{self.base_path}/{UPTO}={upto}")
+        return base.withColumn(BATCH, F.lit(upto)), upto
 
     def read(self) -> DataFrame | None:
         base, upto = self._base()
@@ -64,7 +66,8 @@ class KeyedUpsertSink:
         """Fold all stored batches into a new base folder.
 
         Does nothing when no batch arrived since the last base, so a base is
-        never rewritten while it is being read.
+        never rewritten while it is being read. A base that an earlier run left
+        incomplete is never read and is written anew.
         """
         changes = self._read(self.path)
         if changes is None:
@@ -72,4 +75,4 @@ class KeyedUpsertSink:
         last = changes.agg(F.max(BATCH)).first()[0]
         if last <= self._base()[1]:
             return
-        self.read().write.mode("errorifexists").parquet(f"{self.base_path}/{UPTO}={last}")
+        self.read().write.mode("overwrite").parquet(f"{self.base_path}/{UPTO}={last}")

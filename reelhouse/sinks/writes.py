@@ -60,8 +60,9 @@ def write_to_schema(
 class Warehouse:
     """A catalog schema holding the star tables.
 
-    ``publish`` writes a table whole into ``<table>__staging`` and then swaps
-    it in with a rename; readers see either the old or the new table. Staging
+    ``publish`` writes a table whole into ``<table>__staging``, drops the old
+    one and renames the new one into place, so readers never see a partly
+    written table; between the last two steps they find none. Staging
     tables left by a stopped run are found by ``leftovers`` and overwritten
     by the next publish.
     """

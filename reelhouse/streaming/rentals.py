@@ -24,19 +24,21 @@ from reelhouse.sinks.upserts import KeyedUpsertSink
 from reelhouse.sources.declared import declared_schema
 from reelhouse.sources.tables import Sources, parquet_sources
 
+#: Bytes of files that one micro-batch takes.
+BATCH_SIZE = "64g"
+
 DAILY_STORE_KEYS = ("rental_day", "store_id")
 
 
 def rental_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, path: str, files_per_batch: int | None = None, batch_size: str = BATCH_SIZE
 ) -> DataFrame:
-    """The rental files of ``folder`` as a stream with the declared schema, oldest file first."""
-    return (
-        spark.readStream.schema(declared_schema("rental"))
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """The rental files under ``path`` (a folder or one file) as a stream with the declared schema, oldest file first.
+
+    A micro-batch takes files of about ``batch_size`` together, or ``files_per_batch`` files if given.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", batch_size)
+    return spark.readStream.schema(declared_schema("rental")).option(*limit).parquet(path)
 
 
 def _run(counts: DataFrame, sink: KeyedUpsertSink, checkpoint: str) -> None:
@@ -69,7 +71,7 @@ def run_fact_stream(stream: DataFrame, src: Sources, sink_path: str, checkpoint:
 def rental_stream_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the rental fact current from the rental table read as a stream."""
     state = work_dir(spark, "streams", source_tag(source_dir), "fact_rental")
-    stream = rental_stream(spark, source_dir, file_glob="rental.parquet")
+    stream = rental_stream(spark, f"{source_dir}/rental.parquet")
     return run_fact_stream(stream, parquet_sources(spark, source_dir), f"{state}/sink", f"{state}/checkpoint")
 
 
@@ -99,7 +101,7 @@ def run_daily_store_stream(stream: DataFrame, inventory: DataFrame, sink_path: s
 def rental_stream_daily_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streaming count of distinct rentals per checkout day and store."""
     state = work_dir(spark, "streams", source_tag(source_dir), "daily_store")
-    stream = rental_stream(spark, source_dir, file_glob="rental.parquet")
+    stream = rental_stream(spark, f"{source_dir}/rental.parquet")
     inventory = parquet_sources(spark, source_dir)["inventory"]
     return run_daily_store_stream(stream, inventory, f"{state}/sink", f"{state}/checkpoint")
 

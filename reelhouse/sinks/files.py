@@ -17,6 +17,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def move_into(spark: SparkSession, path: str, folder: str) -> str:
     """Move the file ``path`` into ``folder`` (created when absent); returns the new path."""
     fs, p = _fs_path(spark, path)

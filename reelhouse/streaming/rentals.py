@@ -20,25 +20,31 @@ from pyspark.sql import functions as F
 from reelhouse.functions import calendar_date
 from reelhouse.plans.star import FACT_KEYS, build_dimensions, build_fact_rental
 from reelhouse.session import source_tag, work_dir
+from reelhouse.sinks.files import is_folder
 from reelhouse.sinks.upserts import KeyedUpsertSink
 from reelhouse.sources.declared import declared_schema
 from reelhouse.sources.tables import Sources, parquet_sources
 
 #: Bytes of files that one micro-batch takes.
-BATCH_SIZE = "64g"
+BATCH_SIZE = 64 << 30
 
 DAILY_STORE_KEYS = ("rental_day", "store_id")
 
 
 def rental_stream(
-    spark: SparkSession, path: str, files_per_batch: int | None = None, batch_size: str = BATCH_SIZE
+    spark: SparkSession, path: str, files_per_batch: int | None = None, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """The rental files under ``path`` (a folder or one file) as a stream with the declared schema, oldest file first.
 
-    A micro-batch takes files of about ``batch_size`` together, or ``files_per_batch`` files if given.
+    A micro-batch takes files of about ``batch_size`` bytes together, or ``files_per_batch`` files if given.
     """
     limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", batch_size)
-    return spark.readStream.schema(declared_schema("rental")).option(*limit).parquet(path)
+    reader = spark.readStream.schema(declared_schema("rental")).option(*limit)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # A stream reads folders only: a single file is picked out of its own.
+    folder, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def _run(counts: DataFrame, sink: KeyedUpsertSink, checkpoint: str) -> None:

@@ -52,7 +52,7 @@ def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
     spark.read.parquet(f"{sf0001}/rental.parquet").repartitionByRange(5, "last_update").write.parquet(folder)
     src = parquet_sources(spark, sf0001)
     size = max(os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder))
-    stream = rentals.rental_stream(spark, folder, batch_size=str(2 * size))
+    stream = rentals.rental_stream(spark, folder, batch_size=2 * size)
     got = rentals.run_fact_stream(stream, src, str(tmp_path / "sink"), str(tmp_path / "ckpt"))
     assert_same_rows(got, duck(sf0001, FACT_RENTAL_SQL))
 

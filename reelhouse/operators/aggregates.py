@@ -37,9 +37,12 @@ def group_count_ordered(df: DataFrame, keys: Sequence[str], column: str, alias:
     return group_count(df, keys, column, alias, ordered=True)
 
 
-def latest_version(df: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+def latest_version(df: DataFrame, key: str, order: Sequence[Column | str], *over_all: Column) -> DataFrame:
     """One row per ``key``: the row that is greatest by ``order``.
 
+    ``over_all`` are named aggregates over all versions of a key, added as
+    further columns.
+
     ``order`` lists the ranking expressions, most significant first (NULL
     ranks lowest). Ties on all of them are broken by the remaining columns, so
     the result never depends on input order or batch split and re-merging the
@@ -56,8 +59,8 @@ def latest_version(df: DataFrame, key: str, order: Sequence[Column | str]) -> Da
         *[o.alias(f"__o{i}") for i, o in enumerate(order_cols)],
         *[F.col(c) for c in rest],
     )
-    best = df.groupBy(key).agg(F.max(ranked).alias("__best"))
-    return best.select(key, *[F.col(f"__best.{c}").alias(c) for c in rest]).select(*df.columns)
+    best = df.groupBy(key).agg(F.max(ranked).alias("__best"), *over_all)
+    return best.select("*", *[F.col(f"__best.{c}").alias(c) for c in rest]).select(*df.columns, *best.columns[2:])
 
 
 def dense_ids(rows: DataFrame, col: str, name: str, parts: int = 1024) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Customer jobs over the customer change feed: history, upserts, duplicates, households."""
+"""Customer jobs over the customer change feed: history, records as of a rental, upserts, duplicates, households."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from reelhouse.functions import email_key, full_name
 from reelhouse.operators.aggregates import latest_version
 from reelhouse.operators.graph import connected_components, star_edges
 from reelhouse.operators.sequence import with_next
-from reelhouse.plans.current import RENTER_CURRENT_SQL, build_renter_current
+from reelhouse.plans.current import RENTAL_CURRENT_SQL, RENTER_CURRENT_SQL, build_rental_current, build_renter_current
 from reelhouse.session import source_tag, work_dir
 from reelhouse.sinks.snapshots import VERSION, DeltaSnapshots, SnapshotTable
 from reelhouse.sources.tables import parquet_sources
@@ -105,6 +105,40 @@ FROM v
 """
 
 
+# --- rental_customer_as_of --------------------------------------------------------------
+
+
+def build_rental_customer_as_of(rc: DataFrame, renter: DataFrame) -> DataFrame:
+    """Each rental with the customer version that was valid at checkout; NULLs where there was none.
+
+    The validity intervals of a customer don't overlap, so a rental meets one
+    at most. It is a left join on the customer id, in which adaptive
+    execution can split the rentals of a very busy account.
+    """
+    versions = close_versions(customer_versions(renter))
+    started = versions["valid_from"] <= rc["rental_date"]
+    not_replaced = versions["valid_to"].isNull() | (rc["rental_date"] < versions["valid_to"])
+    valid = (rc["customer_id"] == versions["sk_customer"]) & started & not_replaced
+    return rc.join(versions, valid, "left").select(
+        "rental_id", "customer_id", "rental_date", "valid_from", "name", "email", "address_id"
+    )
+
+
+def rental_customer_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rentals with the name, email and address that their customer had at checkout."""
+    src = parquet_sources(spark, source_dir)
+    return build_rental_customer_as_of(build_rental_current(src["rental"], ["rental_date", "customer_id"]), src["renter"])
+
+
+RENTAL_CUSTOMER_AS_OF_SQL = f"""
+WITH rc AS ({RENTAL_CURRENT_SQL}),
+  v AS (SELECT DISTINCT customer_id, first_name || ' ' || last_name AS name, email, address_id,
+               last_update AS valid_from FROM renter)
+SELECT rc.rental_id, rc.customer_id, rc.rental_date, v.valid_from, v.name, v.email, v.address_id
+FROM rc ASOF LEFT JOIN v ON rc.customer_id = v.customer_id AND rc.rental_date >= v.valid_from
+"""
+
+
 # --- dim_customer_merge (upsert by key) -----------------------------------------------
 
 

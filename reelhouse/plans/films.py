@@ -1,11 +1,11 @@
-"""Film co-rental analysis: which films are rented together, and which are central."""
+"""Film analysis: which films are rented together, which are central, and which ratings each country rents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions import calendar_date
+from reelhouse.functions import calendar_date, normalized_rating
 from reelhouse.operators.graph import weighted_pagerank
 from reelhouse.plans.current import RENTAL_CURRENT_SQL, build_rental_current
 from reelhouse.plans.reports import rentals_with_copy
@@ -75,3 +75,57 @@ def film_co_rental_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     src = parquet_sources(spark, source_dir)
     rc = build_rental_current(src["rental"], ["rental_date", "customer_id", "inventory_id"])
     return build_film_co_rental_pagerank(rc, src["inventory"])
+
+
+def build_film_rating_mix_by_country(
+    rc: DataFrame,
+    inventory: DataFrame,
+    film: DataFrame,
+    store: DataFrame,
+    address: DataFrame,
+    city: DataFrame,
+    country: DataFrame,
+) -> DataFrame:
+    """Rentals per country, year and normalised rating, with their share of the country's year.
+
+    Rentals are counted per store, film and year first; ratings and locations
+    are joined to those counts. Countries are told apart by id.
+    """
+    counts = rentals_with_copy(rc, inventory).groupBy(
+        "store_id", "film_id", F.year("rental_date").cast("int").alias("year")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    located = (
+        store.select("store_id", "address_id").dropDuplicates(["store_id"])
+        .join(address.select("address_id", "city_id"), "address_id")
+        .join(city.select("city_id", "country_id"), "city_id")
+        .join(country.select("country_id", "country"), "country_id")
+    )
+    rated = film.select("film_id", normalized_rating("rating").alias("rating"))
+    mix = (
+        counts.join(rated, "film_id").join(located, "store_id")
+        .groupBy("country_id", "country", "year", "rating").agg(F.sum("n").alias("rentals"))
+    )
+    whole = F.sum("rentals").over(Window.partitionBy("country_id", "year"))
+    return mix.withColumn("share", F.col("rentals") / whole)
+
+
+def film_rating_mix_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of rentals that each film rating takes per country and year."""
+    src = parquet_sources(spark, source_dir)
+    rc = build_rental_current(src["rental"], ["rental_date", "inventory_id"])
+    tables = ("inventory", "film", "store", "address", "city", "country")
+    return build_film_rating_mix_by_country(rc, *(src[t] for t in tables))
+
+
+FILM_RATING_MIX_BY_COUNTRY_SQL = f"""
+WITH rc AS ({RENTAL_CURRENT_SQL}),
+  s AS (SELECT DISTINCT store_id, address_id FROM store),
+  mix AS (
+  SELECT n.country_id, n.country, CAST(year(rc.rental_date) AS INT) AS year,
+         coalesce(upper(trim(f.rating)), 'UNRATED') AS rating, count(*) AS rentals
+  FROM rc JOIN inventory i ON rc.inventory_id = i.inventory_id JOIN film f ON i.film_id = f.film_id
+  JOIN s ON i.store_id = s.store_id JOIN address a ON s.address_id = a.address_id
+  JOIN city c ON a.city_id = c.city_id JOIN country n ON c.country_id = n.country_id
+  GROUP BY 1, 2, 3, 4)
+SELECT *, rentals / sum(rentals) OVER (PARTITION BY country_id, year) AS share FROM mix
+"""

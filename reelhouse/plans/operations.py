@@ -1,5 +1,6 @@
 """Branch operations reports: late returns, copies in short supply, the fact at
-store-month grain, and customers coming back after a long gap."""
+store-month grain, customers coming back after a long gap, late-arriving months,
+copies checked out before their return, film payback and understaffed hours."""
 
 from __future__ import annotations
 
@@ -7,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import calendar_date, days_between, month_start
+from reelhouse.operators.aggregates import latest_version
 from reelhouse.operators.sequence import with_next
-from reelhouse.plans.current import RENTAL_CURRENT_SQL, build_rental_current
+from reelhouse.plans.current import RENTAL_CURRENT_SQL, VERSION_COLUMNS, build_rental_current, rental_version_order
 from reelhouse.plans.reports import rentals_with_copy
 from reelhouse.plans.star import FACT_RENTAL_SQL, build_star
 from reelhouse.sources.tables import parquet_sources
@@ -185,3 +187,155 @@ SELECT customer_id, rental_date AS lapsed_from, next_rental AS returned_at,
 FROM linked
 WHERE datediff('microsecond', rental_date, next_rental) / 86400000000.0 > 90
 """
+
+
+# --- rental_month_completeness -------------------------------------------------------------------
+
+
+def build_rental_month_completeness(rental: DataFrame) -> DataFrame:
+    """Per rental month, how many of its rentals became known in each calendar month.
+
+    A rental becomes known with its earliest delivery, and its month is that of
+    its latest version; both come from one aggregation by rental. The running
+    totals then cover one row per pair of months.
+    """
+    rows = rental.select(*VERSION_COLUMNS, "rental_date")
+    known = latest_version(rows, "rental_id", rental_version_order(), F.min("last_update").alias("known_at"))
+    month_number = lambda ts: F.year(ts) * 12 + F.month(ts)
+    counts = known.groupBy(
+        month_start("rental_date").alias("month_start"),
+        (month_number("known_at") - month_number("rental_date")).cast("int").alias("months_later"),
+    ).agg(F.count(F.lit(1)).alias("new_rentals"))
+    month = Window.partitionBy("month_start")
+    so_far = month.orderBy("months_later").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.withColumn("known_rentals", F.sum("new_rentals").over(so_far)).withColumn(
+        "share_known", F.col("known_rentals") / F.sum("new_rentals").over(month)
+    )
+
+
+def rental_month_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each month's rentals had arrived by the end of that month and of later ones."""
+    return build_rental_month_completeness(parquet_sources(spark, source_dir)["rental"])
+
+
+RENTAL_MONTH_COMPLETENESS_SQL = _RC + """
+, known AS (SELECT rental_id, min(last_update) AS known_at FROM rental GROUP BY 1),
+  counts AS (
+  SELECT CAST(date_trunc('month', rc.rental_date) AS DATE) AS month_start,
+         CAST(datediff('month', rc.rental_date, k.known_at) AS INT) AS months_later, count(*) AS new_rentals
+  FROM rc JOIN known k ON rc.rental_id = k.rental_id GROUP BY 1, 2)
+SELECT *, CAST(sum(new_rentals) OVER (PARTITION BY month_start ORDER BY months_later) AS BIGINT) AS known_rentals,
+       sum(new_rentals) OVER (PARTITION BY month_start ORDER BY months_later)
+         / sum(new_rentals) OVER (PARTITION BY month_start) AS share_known
+FROM counts
+"""
+
+
+# --- copy_custody_conflicts ------------------------------------------------------------------------
+
+
+def build_copy_custody_conflicts(rc: DataFrame) -> DataFrame:
+    """Rentals whose copy went out again while they were not returned yet.
+
+    One physical copy has only so many rentals, so ordering them per copy
+    keeps every task small.
+    """
+    following = Window.partitionBy("inventory_id").orderBy("rental_date", "rental_id")
+    linked = rc.where(F.col("inventory_id").isNotNull()).select(
+        "rental_id", "inventory_id", "customer_id", "rental_date", "return_date",
+        F.lead("rental_id").over(following).alias("next_rental_id"),
+        F.lead("rental_date").over(following).alias("next_rental_date"),
+    )
+    still_out = F.col("return_date").isNull() | (F.col("return_date") > F.col("next_rental_date"))
+    return linked.where(F.col("next_rental_id").isNotNull() & still_out)
+
+
+def copy_custody_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rentals whose copy was checked out again before their return was recorded."""
+    rental = parquet_sources(spark, source_dir)["rental"]
+    return build_copy_custody_conflicts(build_rental_current(rental, ["rental_date", "inventory_id", "customer_id"]))
+
+
+COPY_CUSTODY_CONFLICTS_SQL = _RC + """
+, linked AS (
+  SELECT rental_id, inventory_id, customer_id, rental_date, return_date,
+         lead(rental_id) OVER w AS next_rental_id, lead(rental_date) OVER w AS next_rental_date
+  FROM rc WHERE inventory_id IS NOT NULL
+  WINDOW w AS (PARTITION BY inventory_id ORDER BY rental_date, rental_id))
+SELECT * FROM linked
+WHERE next_rental_id IS NOT NULL AND (return_date IS NULL OR return_date > next_rental_date)
+"""
+
+
+# --- film_copy_payback -----------------------------------------------------------------------------
+
+
+def build_film_copy_payback(rc: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Per stocked film: its copies and rentals, what they earned and cost, and the ratio.
+
+    Rentals are counted per copy before they meet the copies, and films are
+    joined to one row per film.
+    """
+    per_copy = rc.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("n"))
+    stocked = inventory.select("inventory_id", "film_id").join(per_copy, "inventory_id", "left")
+    per_film = stocked.groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.coalesce(F.sum("n"), F.lit(0)).alias("rentals")
+    )
+    priced = film.select("film_id", "title", "rental_rate", "replacement_cost").join(per_film, "film_id")
+    revenue, copy_cost = F.col("rentals") * F.col("rental_rate"), F.col("copies") * F.col("replacement_cost")
+    return priced.select(
+        "film_id", "title", "copies", "rentals", revenue.alias("revenue"), copy_cost.alias("copy_cost"),
+        F.try_divide(revenue, copy_cost).alias("payback"),
+    )
+
+
+def film_copy_payback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each stocked film's rentals earned against what its copies cost to replace."""
+    src = parquet_sources(spark, source_dir)
+    return build_film_copy_payback(build_rental_current(src["rental"], ["inventory_id"]), src["inventory"], src["film"])
+
+
+FILM_COPY_PAYBACK_SQL = _RC + """
+, copies AS (SELECT film_id, count(*) AS copies FROM inventory GROUP BY 1),
+  rented AS (SELECT i.film_id, count(*) AS rentals FROM rc JOIN inventory i ON rc.inventory_id = i.inventory_id GROUP BY 1)
+SELECT f.film_id, f.title, c.copies, coalesce(r.rentals, 0) AS rentals,
+       coalesce(r.rentals, 0) * f.rental_rate AS revenue, c.copies * f.replacement_cost AS copy_cost,
+       coalesce(r.rentals, 0) * f.rental_rate / nullif(c.copies * f.replacement_cost, 0) AS payback
+FROM film f JOIN copies c ON f.film_id = c.film_id LEFT JOIN rented r ON f.film_id = r.film_id
+"""
+
+
+# --- store_staffing_gaps ---------------------------------------------------------------------------
+
+
+def build_store_staffing_gaps(rc: DataFrame, inventory: DataFrame, staff: DataFrame) -> DataFrame:
+    """Per copy's store, weekday (1 = Monday) and hour: rentals, the store's active clerks, and rentals per clerk.
+
+    Hours of a store without active clerks stay, with no ratio.
+    """
+    busy = rentals_with_copy(rc, inventory).groupBy(
+        "store_id",
+        (F.weekday("rental_date") + 1).cast("int").alias("weekday"),
+        F.hour("rental_date").cast("int").alias("hour"),
+    ).agg(F.count(F.lit(1)).alias("rentals"))
+    clerks = staff.where("active").groupBy("store_id").agg(F.count(F.lit(1)).alias("n"))
+    staffed = busy.join(clerks, "store_id", "left").withColumn("active_clerks", F.coalesce("n", F.lit(0)).cast("bigint"))
+    return staffed.drop("n").withColumn("rentals_per_clerk", F.try_divide("rentals", "active_clerks"))
+
+
+def store_staffing_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rentals per active clerk for each store and hour of the week."""
+    src = parquet_sources(spark, source_dir)
+    rc = build_rental_current(src["rental"], ["rental_date", "inventory_id"])
+    return build_store_staffing_gaps(rc, src["inventory"], src["staff"])
+
+
+STORE_STAFFING_GAPS_SQL = _RC + """
+, busy AS (
+  SELECT i.store_id, CAST(isodow(rc.rental_date) AS INT) AS weekday, CAST(hour(rc.rental_date) AS INT) AS hour,
+         count(*) AS rentals
+  FROM rc JOIN inventory i ON rc.inventory_id = i.inventory_id GROUP BY 1, 2, 3),
+  clerks AS (SELECT store_id, count(*) AS n FROM staff WHERE active GROUP BY 1)
+SELECT b.*, coalesce(c.n, 0) AS active_clerks, b.rentals / c.n AS rentals_per_clerk
+FROM busy b LEFT JOIN clerks c ON b.store_id = c.store_id
+"""

@@ -3,7 +3,8 @@
 The fact drops rentals with no customer, no known copy, no film in the film
 dimension, no known clerk, or a clerk whose name matches no store manager,
 and it counts a rental once per store whose manager shares the clerk's name.
-These reports make both effects visible.
+These reports make both effects visible, and check the fact's keys against the
+dimensions.
 """
 
 from __future__ import annotations
@@ -12,7 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import broadcast_if_small
-from reelhouse.plans.star import DIM_FILM_SQL, DIM_STAFF_SQL, DIM_STORE_SQL, build_dimensions
+from reelhouse.plans.star import (
+    DIM_CUSTOMER_SQL,
+    DIM_DATE_SQL,
+    DIM_FILM_SQL,
+    DIM_STAFF_SQL,
+    DIM_STORE_SQL,
+    FACT_RENTAL_SQL,
+    StarTables,
+    build_dimensions,
+    build_star,
+)
 from reelhouse.sources.tables import Sources, parquet_sources
 
 # Reasons a rental row contributes nothing to the fact, in test order.
@@ -126,3 +137,70 @@ SELECT e.sk_staff, e.name, p.matched_stores,
 FROM dim_staff e JOIN per_name p ON e.name IS NOT DISTINCT FROM p.name
 WHERE p.matched_stores >= 2
 """
+
+
+# Each dimension with its key, which has the same name in the fact.
+DIMENSION_KEYS = {
+    "dim_customer": "sk_customer",
+    "dim_date": "sk_date",
+    "dim_store": "sk_store",
+    "dim_film": "sk_film",
+    "dim_staff": "sk_staff",
+}
+
+
+def build_star_key_check(star: StarTables) -> DataFrame:
+    """Per dimension: the fact's distinct keys, and those that have no row in it or several, with their rentals.
+
+    The fact is read once: its rows are turned into one (dimension, key,
+    rentals) row per key column and summed, together with the dimensions' rows,
+    in a single aggregation by key with a partial step.
+    """
+    def entry(name: str, key, rentals, in_fact: bool, rows: int):
+        return F.struct(
+            F.lit(name).alias("dimension"), F.lit(key).cast("bigint").alias("key"),
+            F.lit(rentals).cast("bigint").alias("rentals"), F.lit(in_fact).alias("in_fact"), F.lit(rows).alias("rows"),
+        )
+
+    used = [entry(name, F.col(key), F.col("count_rentals"), True, 0) for name, key in DIMENSION_KEYS.items()]
+    entries = star.fact_rental.select(F.inline(F.array(*used)))
+    for name, dim in star.dimensions().items():
+        entries = entries.unionByName(dim.select(F.inline(F.array(entry(name, F.col(DIMENSION_KEYS[name]), 0, False, 1)))))
+    # An entry without a key keeps every dimension in the report, whatever is empty.
+    always = [entry(name, None, 0, False, 0) for name in DIMENSION_KEYS]
+    entries = entries.unionByName(star.fact_rental.sparkSession.range(1).select(F.inline(F.array(*always))))
+    keys = entries.groupBy("dimension", "key").agg(
+        F.sum("rentals").alias("rentals"), F.max("in_fact").alias("in_fact"), F.sum("rows").alias("rows")
+    )
+    missing, repeated = F.col("in_fact") & (F.col("rows") == 0), F.col("in_fact") & (F.col("rows") > 1)
+    return keys.groupBy("dimension").agg(
+        F.count_if("in_fact").alias("fact_keys"),
+        F.count_if(missing).alias("missing_keys"),
+        F.sum(F.when(missing, F.col("rentals")).otherwise(0)).alias("missing_rentals"),
+        F.count_if(repeated).alias("repeated_keys"),
+        F.sum(F.when(repeated, F.col("rentals")).otherwise(0)).alias("repeated_rentals"),
+    )
+
+
+def star_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact keys that would lose or multiply rentals when joined to their dimension."""
+    return build_star_key_check(build_star(parquet_sources(spark, source_dir)))
+
+
+def _star_key_check_sql() -> str:
+    dims = dict(zip(DIMENSION_KEYS, (DIM_CUSTOMER_SQL, DIM_DATE_SQL, DIM_STORE_SQL, DIM_FILM_SQL, DIM_STAFF_SQL)))
+    checks = (
+        f"""
+SELECT '{name}' AS dimension, count(*) AS fact_keys, count(*) FILTER (WHERE d.n IS NULL) AS missing_keys,
+       CAST(coalesce(sum(f.rentals) FILTER (WHERE d.n IS NULL), 0) AS BIGINT) AS missing_rentals,
+       count(*) FILTER (WHERE d.n > 1) AS repeated_keys,
+       CAST(coalesce(sum(f.rentals) FILTER (WHERE d.n > 1), 0) AS BIGINT) AS repeated_rentals
+FROM (SELECT {key} AS k, sum(count_rentals) AS rentals FROM fact GROUP BY 1) f
+LEFT JOIN (SELECT {key} AS k, count(*) AS n FROM ({dims[name]}) t GROUP BY 1) d ON f.k = d.k
+"""
+        for name, key in DIMENSION_KEYS.items()
+    )
+    return f"WITH fact AS ({FACT_RENTAL_SQL})" + "UNION ALL".join(checks)
+
+
+STAR_KEY_CHECK_SQL = _star_key_check_sql()

@@ -52,26 +52,23 @@ def build_rental_checks(rental: DataFrame, inventory: DataFrame, renter: DataFra
     return joined.select(*[rental[c] for c in rental.columns], reason.alias("reason"))
 
 
-def quarantine_rentals(src: Sources, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write clean rows to ``clean_path`` and failing rows with their reason to
-    ``quarantine_path``; returns the quarantine table read back.
+def quarantine_rentals(src: Sources, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the checked rental rows to ``path`` in one pass; returns the clean table and the quarantine.
 
-    The checked rows are persisted (memory, spilling to disk) so that both
-    writes share one pass of the joins.
+    Both are read back from their own partition of ``path``, whose ``broken``
+    is false or true. Quarantined rows have their reason.
     """
-    checked = build_rental_checks(src["rental"], src["inventory"], src["renter"], src["staff"]).persist()
-    try:
-        write_folder(checked.where(F.col("reason").isNull()).drop("reason"), clean_path, "replace")
-        write_folder(checked.where(F.col("reason").isNotNull()), quarantine_path, "replace")
-    finally:
-        checked.unpersist()
-    return src.spark.read.parquet(quarantine_path)
+    checked = build_rental_checks(src["rental"], src["inventory"], src["renter"], src["staff"])
+    checked = checked.withColumn("broken", F.col("reason").isNotNull())
+    write_folder(checked, path, "replace", partition_by=["broken"])
+    stored = src.spark.read.schema(checked.schema).parquet(path)
+    return stored.where("NOT broken").drop("broken", "reason"), stored.where("broken").drop("broken")
 
 
 def rental_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split delivered rental rows into a clean table and a quarantine with reasons."""
-    run = fresh_dir(spark, "rental_quality")
-    return quarantine_rentals(parquet_sources(spark, source_dir), f"{run}/rental_clean", f"{run}/rental_quarantine")
+    clean, quarantine = quarantine_rentals(parquet_sources(spark, source_dir), fresh_dir(spark, "rental_quality"))
+    return quarantine
 
 
 RENTAL_QUARANTINE_SQL = """
@@ -99,43 +96,24 @@ WHERE r.customer_id IS NULL OR r.inventory_id IS NULL OR r.staff_id IS NULL
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """(table_name, column_name, row_count, null_count, distinct_count, duplicate_keys) per column.
 
-    One aggregation computes the row count and every column's NULL and exact
-    distinct counts (Spark expands the distinct counts into one shuffle with
-    map-side pre-aggregation); a second one counts repeated first-column
-    values. Values compare exactly, lists element by element.
+    Each column is read by itself and its values are counted with a partial
+    step, so the table is read once in all and no row is copied. Repeated
+    values are counted for the first column, the key. Values compare exactly,
+    lists element by element.
     """
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(c)).alias(f"n{i}"))
-        aggs.append(F.countDistinct(F.col(c)).alias(f"d{i}"))
-    stats = df.agg(*aggs).withColumn("__table", F.lit(name))
-    first = cols[0]
-    dup = (
-        df.where(F.col(first).isNotNull())
-        .groupBy(first)
-        .count()
-        .where(F.col("count") > 1)
-        .agg(F.count(F.lit(1)).alias("__dups"))
-        .withColumn("__table", F.lit(name))
-    )
-    per_column = stats.join(dup, "__table").select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col("__rows").alias("row_count"),
-                        (F.col("__rows") - F.col(f"n{i}")).alias("null_count"),
-                        F.col(f"d{i}").alias("distinct_count"),
-                        (F.col("__dups") if i == 0 else F.lit(None).cast("bigint")).alias("duplicate_keys"),
-                    )
-                    for i, c in enumerate(cols)
-                ]
-            )
-        ).alias("p")
-    )
-    return per_column.select(F.lit(name).alias("table_name"), "p.*")
+    profile = None
+    for c in df.columns:
+        values = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        known = F.col("value").isNotNull()
+        repeated = F.count_if(known & (F.col("n") > 1)) if c == df.columns[0] else F.lit(None).cast("bigint")
+        column = values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("null_count"),
+            F.count_if(known).alias("distinct_count"),
+            repeated.alias("duplicate_keys"),
+        ).select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "*")
+        profile = column if profile is None else profile.unionByName(column)
+    return profile
 
 
 def build_source_quality_report(src: Sources) -> DataFrame:

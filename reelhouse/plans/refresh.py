@@ -9,9 +9,10 @@
 3. the fact is built from the dimension rows as written (read back from the
    warehouse) and published last.
 
-Each table is written whole into a staging table and renamed into place (see
+Each table is written whole before its name points to the new rows (see
 ``Warehouse.publish``), so a run that stops part way leaves every final table
-either old or new, never half written; rerunning the job rewrites all six and
+either old or new, never half written. Every table notes the run that wrote it,
+by which the next run tells what a stopped one has left; it rewrites all six and
 ends as one clean run would. The sources are deterministic functions of their
 input, so two runs over unchanged sources leave identical tables.
 """
@@ -63,17 +64,25 @@ def table_counts(warehouse: Warehouse, tables=STAR_TABLES) -> DataFrame:
     return counts
 
 
+def left_by_stopped_run(warehouse: Warehouse) -> list[str]:
+    """Staging tables, and dimensions from a later run than the fact, which every refresh writes last."""
+    whole = warehouse.run_of("fact_rental")
+    runs = {t: warehouse.run_of(t) for t in DIMENSION_ORDER}
+    return [*warehouse.leftovers(), *(t for t, run in runs.items() if run and run != whole)]
+
+
 def refresh_star(src: Sources, warehouse: Warehouse) -> DataFrame:
     """Replace the six star tables from ``src``; returns the stored row counts."""
     warehouse.ensure_schema()
-    stale = warehouse.leftovers()
+    stale = left_by_stopped_run(warehouse)
     if stale:
         log.warning("rewriting tables left by a stopped refresh: %s", ", ".join(stale))
+    run = uuid.uuid4().hex
     dims = build_dimensions(src)
     first, *rest = DIMENSION_ORDER
-    warehouse.publish(first, dims[first])
+    warehouse.publish(first, dims[first], run)
     with ThreadPoolExecutor(max_workers=len(rest)) as pool:
-        for done in [pool.submit(warehouse.publish, name, dims[name]) for name in rest]:
+        for done in [pool.submit(warehouse.publish, name, dims[name], run) for name in rest]:
             done.result()
     written = {name: warehouse.read(name) for name in DIMENSION_ORDER}
     fact = build_fact_rental(
@@ -84,7 +93,7 @@ def refresh_star(src: Sources, warehouse: Warehouse) -> DataFrame:
         written["dim_staff"],
         written["dim_store"],
     )
-    warehouse.publish("fact_rental", fact)
+    warehouse.publish("fact_rental", fact, run)
     return table_counts(warehouse)
 
 
@@ -96,7 +105,7 @@ def star_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def star_refresh_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rerun a refresh that may have stopped part way; ends as one clean run.
 
-    Staging tables of the stopped run are reported and overwritten, and every
+    All tables of the stopped run, published or not, are reported, and every
     final table is rewritten whole, so no old row survives and none is
     written twice.
     """

@@ -8,9 +8,9 @@ Three write modes, named for what they do to an existing table:
   untouched.
 
 Targets are catalog tables (``schema.table``) or Parquet folders. The
-``Warehouse`` publishes replaced tables through a staging table that is
-renamed into place only after it is fully written, so a stopped run never
-leaves a partly written table under its final name.
+``Warehouse`` writes a replaced table whole beside the live one and then points
+the table's name at the new files, so a stopped run never leaves a partly
+written table under its final name.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 STAGING_SUFFIX = "__staging"
 
+#: Table property that names the run which published the table.
+RUN_PROPERTY = "published_by"
+
 
 def spark_mode(mode: str) -> str:
     """The Spark save mode for one of ``replace``, ``append`` or ``fail``."""
@@ -60,11 +63,12 @@ def write_to_schema(
 class Warehouse:
     """A catalog schema holding the star tables.
 
-    ``publish`` writes a table whole into ``<table>__staging``, drops the old
-    one and renames the new one into place, so readers never see a partly
-    written table; between the last two steps they find none. Staging
-    tables left by a stopped run are found by ``leftovers`` and overwritten
-    by the next publish.
+    Each table has two folders, and its name points to one of them. ``publish``
+    writes the other one whole, as ``<table>__staging``, and then moves the name
+    over in one catalog step: readers see the old table or the new one, and
+    those that have begun on the old files can finish. Only a table whose
+    columns change is absent for a moment. Staging tables left by a stopped run
+    are found by ``leftovers`` and overwritten by the next publish.
     """
 
     def __init__(self, spark: SparkSession, schema: str = "dssa", location: str | None = None):
@@ -88,11 +92,36 @@ class Warehouse:
         """Staging tables left behind by a run that stopped before publishing."""
         return [t for t in self.tables() if t.endswith(STAGING_SUFFIX)]
 
-    def publish(self, table: str, df: DataFrame) -> None:
-        staging = table + STAGING_SUFFIX
-        write_table(df, self.qualified(staging), "replace")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(table)}")
+    def run_of(self, table: str) -> str | None:
+        """The run that published a table; None for an absent table or one written otherwise."""
+        if not self.exists(table):
+            return None
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
+        return dict(map(tuple, found)).get(RUN_PROPERTY)
+
+    def _free_folder(self, table: str) -> str:
+        """The one of the table's two folders that its name does not point to."""
+        root = self.spark.catalog.getDatabase(self.schema).locationUri.rstrip("/")
+        if self.exists(table):
+            about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
+            if [r.data_type for r in about if r.col_name == "Location"][-1].endswith(f"/{table}__a"):
+                return f"{root}/{table}__b"
+        return f"{root}/{table}__a"
+
+    def publish(self, table: str, df: DataFrame, run: str = "") -> None:
+        """Replace ``table`` with the rows of ``df``, noting the ``run`` that did it."""
+        name, staging, folder = self.qualified(table), self.qualified(table + STAGING_SUFFIX), self._free_folder(table)
+        df.write.mode("overwrite").format("parquet").option("path", folder).saveAsTable(staging)
+        if self.exists(table) and self.read(table).schema.simpleString() == self.spark.table(staging).schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{RUN_PROPERTY}' = '{run}')")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(
+                f"CREATE TABLE {name} USING parquet LOCATION '{folder}' TBLPROPERTIES ('{RUN_PROPERTY}' = '{run}')"
+            )
+        # The staging table only names the files, which stay.
+        self.spark.sql(f"DROP TABLE {staging}")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))

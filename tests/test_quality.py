@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from reelhouse.plans import approx, quality, reconcile
 from reelhouse.plans.current import RENTAL_CURRENT_SQL
 from reelhouse.sources.declared import SOURCE_TABLES
+from reelhouse.sources.tables import FrameSources, parquet_sources
 from tests.oracle import assert_same_rows, duck
 
 
@@ -23,6 +24,18 @@ def test_rental_quarantine_matches_sql_and_splits_all_rows(spark, sf001):
     assert set(r.reason for r in got.select("reason").distinct().collect()) <= set(quality.QUARANTINE_REASONS)
 
 
+def test_clean_and_quarantined_rentals_add_up_and_either_may_be_empty(spark, sf0001, tmp_path):
+    src = parquet_sources(spark, sf0001)
+    clean, broken = quality.quarantine_rentals(src, str(tmp_path / "all"))
+    assert clean.columns == src["rental"].columns
+    assert sorted(clean.unionByName(broken.drop("reason")).collect(), key=str) == sorted(src["rental"].collect(), key=str)
+    tables = {t: src[t] for t in ("inventory", "renter", "staff")}
+    clean, broken = quality.quarantine_rentals(FrameSources(spark, {"rental": clean, **tables}), str(tmp_path / "clean"))
+    assert broken.count() == 0 and clean.count() > 0
+    none = FrameSources(spark, {"rental": clean.limit(0), **tables})
+    assert [t.count() for t in quality.quarantine_rentals(none, str(tmp_path / "none"))] == [0, 0]
+
+
 def test_source_quality_report_matches_brute_force(spark, sf0001):
     got = {(r.table_name, r.column_name): r for r in quality.source_quality_report(spark, sf0001).collect()}
     con = duckdb.connect()

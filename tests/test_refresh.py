@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.plans import definitions, refresh, star
-from reelhouse.plans.refresh import STAR_TABLES, refresh_star
+from reelhouse.plans.refresh import STAR_TABLES, left_by_stopped_run, refresh_star
 from reelhouse.sinks.writes import Warehouse, write_folder, write_table, write_to_schema
 from reelhouse.sources.tables import parquet_sources
 from tests.fixtures import edge_sources
@@ -146,3 +146,39 @@ def test_a_failed_publish_leaves_the_previous_table_in_place(spark, tmp_path):
     assert sorted(r.k for r in wh.read("t").collect()) == [0, 1, 2]
     wh.publish("t", spark.range(5).withColumnRenamed("id", "k"))
     assert wh.read("t").count() == 5 and wh.leftovers() == []
+
+
+def test_tables_published_by_a_stopped_refresh_are_detected(spark, tmp_path, monkeypatch):
+    wh, src = fresh_warehouse(spark, tmp_path), edge_sources(spark)
+    refresh_star(src, wh)
+    assert left_by_stopped_run(wh) == []
+
+    def stop(*args):
+        raise RuntimeError("stopped before the fact")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "build_fact_rental", stop)
+        with pytest.raises(RuntimeError):
+            refresh_star(src, wh)
+    assert sorted(left_by_stopped_run(wh)) == sorted(set(STAR_TABLES) - {"fact_rental"})
+    refresh_star(src, wh)
+    assert left_by_stopped_run(wh) == []
+
+
+def test_a_table_is_never_absent_while_it_is_replaced(spark, tmp_path, monkeypatch):
+    wh = fresh_warehouse(spark, tmp_path)
+    wh.ensure_schema()
+    wh.publish("t", spark.range(3))
+    begun = wh.read("t")
+    steps, sql = [], type(spark).sql
+
+    def watched(self, query, *args, **kwargs):
+        out = sql(self, query, *args, **kwargs)
+        steps.append(wh.exists("t") and wh.read("t").count())
+        return out
+
+    monkeypatch.setattr(type(spark), "sql", watched)
+    wh.publish("t", wh.read("t").union(spark.range(2)))
+    monkeypatch.undo()
+    assert set(steps) == {3, 5} and wh.read("t").count() == 5
+    assert begun.count() == 3

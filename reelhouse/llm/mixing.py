@@ -170,11 +170,11 @@ def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     Rows with equal ids, or without one, are taken equally often.
     """
     mixed = mix_documents(docs, id_col=id_col, text_col=text_col, source_col=source_col)
-    copies = mixed.groupBy(F.col(id_col).alias("id_")).agg(F.max("copies").alias("copies_")).where("copies_ > 0")
-    taken = docs.join(copies, docs[id_col].eqNullSafe(copies.id_)).withColumn(
-        "copy_", F.explode(F.sequence(F.lit(1), "copies_"))
-    )
-    return taken.select(*(docs[c] for c in docs.columns))
+    copies = mixed.groupBy(F.col(id_col).alias("id")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    # A whole row travels as one column, so that no name in it can clash.
+    rows = docs.select(F.col(id_col).alias("own"), F.struct("*").alias("doc"))
+    taken = rows.join(copies, rows.own.eqNullSafe(copies.id))
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:

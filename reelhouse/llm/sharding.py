@@ -151,11 +151,13 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id
 def with_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, all columns kept, with their ``shard`` and ``slot`` (which replace columns of these names)."""
     placed = shard_documents(docs, shards, id_col, text_col)
-    placed = placed.select(F.col(id_col).alias("id_"), F.col("text_crc32").alias("crc_"), "shard", "slot")
+    placed = placed.select(F.col(id_col).alias("id"), F.col("text_crc32").alias("crc"), "shard", "slot")
     # A repeated row has several slots; they all go to one copy of it.
     texts = docs.drop("shard", "slot").dropDuplicates([id_col, text_col])
-    same = texts[id_col].eqNullSafe(placed.id_) & F.crc32(texts[text_col]).eqNullSafe(placed.crc_)
-    return texts.join(placed, same).drop("id_", "crc_")
+    # A whole row travels as one column, so that no name in it can clash.
+    rows = texts.select(F.col(id_col).alias("own"), F.crc32(text_col).alias("own_crc"), F.struct("*").alias("doc"))
+    same = rows.own.eqNullSafe(placed.id) & rows.own_crc.eqNullSafe(placed.crc)
+    return rows.join(placed, same).select("doc.*", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def email_key(email: ColumnOrName) -> Column:
     Surrounding white space removed, Unicode NFC form, lower case; NULL when
     the result is empty, so that empty addresses never link accounts.
     """
-    stripped = F.regexp_replace(_col(email), r"^\s+|\s+$", "")
+    stripped = F.regexp_replace(_col(email), r"(?U)^\s+|\s+$", "")
     key = F.lower(nfc(stripped))
     return F.when(F.length(key) > 0, key)
 

@@ -19,7 +19,7 @@ def test_email_key_ignores_case_blanks_and_unicode_form(spark):
     from reelhouse.functions import email_key
 
     # Made-up addresses for the test: composed and decomposed forms of one name.
-    df = spark.createDataFrame([(" Zoë@Example.com ",), ("zoë@example.com",), ("",), (None,)], "e string")
+    df = spark.createDataFrame([("\u00a0 Zoë@Example.com\u2003",), ("zoë@example.com",), ("",), (None,)], "e string")
     keys = [r[0] for r in df.select(email_key(F.col("e"))).collect()]
     assert keys[0] == keys[1] == "zoë@example.com"
     assert keys[2] is None and keys[3] is None

@@ -16,11 +16,6 @@ from reelhouse.llm.words import stored
 
 SHARDS = 24
 
-#: Rounds of votes at most; each makes the groups more compact. They end sooner once no more
-#: than ``SETTLED`` of all bytes wish to move.
-ROUNDS = 12
-SETTLED = 0.001
-
 #: Part of a shard that linked documents may take, so that the rest can be levelled.
 QUOTA = 0.97
 
@@ -53,14 +48,10 @@ def _loads(rows: DataFrame, shards: int) -> list[int]:
     return [held.get(s, 0) for s in range(shards)]
 
 
-def propagate(linked: DataFrame, shards: int, quota: float, total: int, parts: int) -> DataFrame:
-    """Move rows (id, grp, size, shard) towards their groups' shards, within ``quota`` bytes a shard."""
-    before = None
-    for _ in range(ROUNDS):
+def propagate(linked: DataFrame, shards: int, quota: float, parts: int) -> DataFrame:
+    """Move rows (id, grp, size, shard) towards their groups' shards, within ``quota`` bytes a shard, until none finds room."""
+    while True:
         loads = _loads(linked, shards)
-        if loads == before:
-            break
-        before = loads
         votes = linked.groupBy("grp", "shard").agg(F.sum("size").alias("votes"))
         rank = F.struct("votes", (-F.col("shard")).alias("low"))
         roomy = F.get(F.array(*(F.lit(x < FULL * quota) for x in loads)), "shard")
@@ -70,17 +61,17 @@ def propagate(linked: DataFrame, shards: int, quota: float, total: int, parts: i
         standing = linked.join(votes, ["grp", "shard"]).join(wish, "grp")
         standing = stored(standing.select("id", "grp", "size", "shard", goal.alias("goal")), "shard-wishes")
         movers = standing.where("goal <> shard")
-        if (movers.agg(F.sum("size")).first()[0] or 0) <= SETTLED * total:
-            break
         # Those who wish to move are let in one after another until the shard is full.
         room = F.get(F.array(*(F.lit(max(0.0, quota - x)) for x in loads)), "goal")
         movers = total_before(movers, "size", ["goal"], ["id", "grp"], parts, "ahead")
-        moved = F.when(F.col("ahead") + F.col("size") <= room, F.col("goal")).otherwise(F.col("shard"))
+        fits = F.col("ahead") + F.col("size") <= room
+        movers = stored(movers.select("id", "grp", "size", "shard", "goal", fits.alias("fits")), "shard-moves")
+        if movers.where("fits").isEmpty():
+            return linked
+        moved = F.when(F.col("fits"), F.col("goal")).otherwise(F.col("shard"))
         linked = movers.select("id", "grp", "size", moved.alias("shard")).unionByName(
             standing.where("goal = shard").drop("goal")
         )
-        linked = stored(linked, "shard-moves")
-    return linked
 
 
 def pour(rows: DataFrame, loads: list[int], amount: int) -> DataFrame:
@@ -114,7 +105,7 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     parts = 1 + count // ORDERED_ROWS
     linked = rows.where("linked").drop("linked")
-    linked = propagate(linked, shards, QUOTA * total / shards, total, parts)
+    linked = propagate(linked, shards, QUOTA * total / shards, parts)
     loads = _loads(linked, shards)
 
     mean = total / max(1, count)

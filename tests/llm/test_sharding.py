@@ -47,6 +47,19 @@ def test_a_group_larger_than_a_shard_fills_few(spark):
     assert sum(sorted(counts.values())[-4:]) > 450
 
 
+def split_groups(rows):
+    """Number of groups of linked rows that stand in more than one shard."""
+    where = defaultdict(set)
+    for r in rows.where("grp IS NOT NULL").collect():
+        where[r.grp].add(r.shard)
+    return sum(len(s) > 1 for s in where.values())
+
+
+def test_few_copies_in_a_large_corpus_meet(spark):
+    rows = spark.range(40_000).selectExpr("id", "IF(id < 30, id % 15, NULL) AS grp", "100L AS size")
+    assert split_groups(sharding.balanced_shards(rows, 8)) == 0
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, "c"), (2, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

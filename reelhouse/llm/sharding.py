@@ -1,14 +1,17 @@
 """Shards of even size that keep linked documents together.
 
-Balanced label propagation: documents start in shards dealt by a hash. In each
-round every group of linked documents votes, by size, for one of the shards
-that still have room, and members elsewhere move there, as far as the shard's
-quota allows. A group larger than a shard fills one shard after another.
+Balanced label propagation: documents start in shards dealt by a hash. Every group
+of linked documents votes, by size, for one shard and moves there as a whole, as far as
+the shard's quota allows, or else to any shard with room. One vote settles a group, as all
+its members are linked. A group larger than a shard fills one shard after another.
 Documents without links then fill the shards up to one level, large ones first.
 """
 
 from __future__ import annotations
 
+import json
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +19,11 @@ from reelhouse.llm.words import stored
 
 SHARDS = 24
 
-#: Part of a shard that linked documents may take, so that the rest can be levelled.
+#: Part of a shard that linked documents may take, so that the rest can be levelled. It grows if they hold more.
 QUOTA = 0.97
 
-#: Part of its quota from which a shard counts as full.
-FULL = 0.99
+#: Part of a shard above which a group is large. Smaller groups always stay whole.
+LARGE = 0.01
 
 #: Rows that are put in order together, in one task.
 ORDERED_ROWS = 5_000
@@ -48,30 +51,86 @@ def _loads(rows: DataFrame, shards: int) -> list[int]:
     return [held.get(s, 0) for s in range(shards)]
 
 
-def propagate(linked: DataFrame, shards: int, quota: float, parts: int) -> DataFrame:
-    """Move rows (id, grp, size, shard) towards their groups' shards, within ``quota`` bytes a shard, until none finds room."""
-    while True:
-        loads = _loads(linked, shards)
-        votes = linked.groupBy("grp", "shard").agg(F.sum("size").alias("votes"))
-        rank = F.struct("votes", (-F.col("shard")).alias("low"))
-        roomy = F.get(F.array(*(F.lit(x < FULL * quota) for x in loads)), "shard")
-        wish = votes.groupBy("grp").agg(F.max(F.when(roomy, rank)).alias("wish"))
-        wants = F.coalesce(rank < F.col("wish"), F.lit(False))
-        goal = F.when(wants, -F.col("wish.low")).otherwise(F.col("shard"))
-        standing = linked.join(votes, ["grp", "shard"]).join(wish, "grp")
-        standing = stored(standing.select("id", "grp", "size", "shard", goal.alias("goal")), "shard-wishes")
-        movers = standing.where("goal <> shard")
-        # Those who wish to move are let in one after another until the shard is full.
-        room = F.get(F.array(*(F.lit(max(0.0, quota - x)) for x in loads)), "goal")
-        movers = total_before(movers, "size", ["goal"], ["id", "grp"], parts, "ahead")
-        fits = F.col("ahead") + F.col("size") <= room
-        movers = stored(movers.select("id", "grp", "size", "shard", "goal", fits.alias("fits")), "shard-moves")
-        if movers.where("fits").isEmpty():
-            return linked
-        moved = F.when(F.col("fits"), F.col("goal")).otherwise(F.col("shard"))
-        linked = movers.select("id", "grp", "size", moved.alias("shard")).unionByName(
-            standing.where("goal = shard").drop("goal")
-        )
+def pack(
+    groups: list[tuple[int, int]], shards: int, quota: int, spare: float
+) -> tuple[list[list[tuple[int, int, int]]], list[int]]:
+    """Places for groups, given as (size, shard voted for) with the largest first, and the bytes then in each shard.
+
+    A place is (from, to, shard): the group's bytes in that stretch go to the shard. A group stays whole if a
+    shard has room for it, with ``spare`` bytes above the quota; what finds no such room is split among the emptiest.
+    """
+
+    def attempt(voted: bool):
+        loads, places, left = [0] * shards, [[] for _ in groups], []
+        # A group larger than a shard fills whole shards first; its rest is placed like other groups.
+        units = [(quota, i, k * quota, goal) for i, (size, goal) in enumerate(groups) for k in range(int(size // quota))]
+        units += [(size % quota, i, size - size % quota, goal) for i, (size, goal) in enumerate(groups) if size % quota]
+        for size, i, start, goal in sorted(units, key=lambda u: -u[0]):
+            if not voted or loads[goal] + size > quota:
+                goal = min(range(shards), key=loads.__getitem__)
+            if loads[goal] + size <= quota + spare:
+                places[i].append((start, start + size, goal))
+                loads[goal] += size
+            else:
+                left.append((i, start, start + size))
+        for i, start, stop in left:
+            while start < stop:
+                goal = min(range(shards), key=loads.__getitem__)
+                # The emptiest shard takes at least a little, so that rounding can't hold this up.
+                end = min(stop, start + max(quota - loads[goal], 1))
+                places[i].append((start, end, goal))
+                loads[goal] += end - start
+                start = end
+        return places, loads, len(left)
+
+    # Votes may fill the shards so that a large group finds no room; then only room counts.
+    places, loads, _ = min((attempt(True), attempt(False)), key=lambda a: a[2])
+    return places, loads
+
+
+def propagate(linked: DataFrame, shards: int, total: int, parts: int) -> DataFrame:
+    """Move rows (id, grp, size, shard) so that each group stands in one shard, or in few if none has room for it."""
+    votes = linked.groupBy("grp", "shard").agg(F.sum("size").alias("votes"))
+    most = F.max(F.struct("votes", (-F.col("shard")).alias("low")))["low"]
+    groups = stored(votes.groupBy("grp").agg(F.sum("votes").alias("size"), (-most).alias("goal")), "shard-groups")
+    amount = groups.agg(F.sum("size")).first()[0]
+    if not amount:
+        return linked
+    # Whole bytes keep the places' bounds exact.
+    quota, spare = math.ceil(max(QUOTA * total, amount) / shards), LARGE * total / shards
+
+    # Large groups are few. They are placed one by one, while there is most room.
+    large = groups.where(F.col("size") > spare).select("size", "goal", F.to_json(F.struct("grp")).alias("key")).collect()
+    large.sort(key=lambda g: (-g["size"], g["key"]))
+    places, loads = pack([(g["size"], g["goal"]) for g in large], shards, quota, spare)
+    moved = None
+    if large:
+        listed = [
+            json.loads(g["key"]) | {"from": start, "to": stop, "goal": goal}
+            for g, own in zip(large, places) for start, stop, goal in own
+        ]
+        shape = f"array<struct<grp: {linked.schema['grp'].dataType.simpleString()}, `from`: double, `to`: double, goal: int>>"
+        plan = linked.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(listed)), shape)))
+        members = linked.join(F.broadcast(plan.select("grp").distinct()), "grp", "left_semi")
+        members = total_before(members.drop("shard"), "size", ["grp"], ["id"], parts, "before")
+        middle = F.col("before") + F.col("size") / 2
+        here = (F.col("grp") == F.col("own")) & (middle >= F.col("from")) & (middle < F.col("to"))
+        members = members.join(F.broadcast(plan.withColumnRenamed("grp", "own")), here)
+        moved = members.select("id", "grp", "size", F.col("goal").alias("shard"))
+
+    # The others move to the shard they voted for until it is full, and the rest to any with room.
+    small = total_before(groups.where(F.col("size") <= spare), "size", ["goal"], ["grp"], parts, "ahead")
+    room = F.get(F.array(*(F.lit(max(0.0, quota - x)) for x in loads)), "goal")
+    small = stored(small.withColumn("fits", F.col("ahead") + F.col("size") <= room), "shard-votes")
+    held = {(r["fits"], r["goal"]): r["held"] for r in small.groupBy("fits", "goal").agg(F.sum("size").alias("held")).collect()}
+    loads = [x + held.get((True, s), 0) for s, x in enumerate(loads)]
+    rest = sum(x for (fits, _), x in held.items() if not fits)
+    goals = small.where("fits").select("grp", F.col("goal").alias("shard"))
+    if rest:
+        late = total_before(small.where("NOT fits"), "size", ["fits"], ["grp"], parts, "before")
+        goals = goals.unionByName(pour(late, loads, rest).select("grp", "shard"))
+    others = linked.drop("shard").join(goals, "grp").select("id", "grp", "size", "shard")
+    return stored(others if moved is None else others.unionByName(moved), "shard-moves")
 
 
 def pour(rows: DataFrame, loads: list[int], amount: int) -> DataFrame:
@@ -105,7 +164,7 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     parts = 1 + count // ORDERED_ROWS
     linked = rows.where("linked").drop("linked")
-    linked = propagate(linked, shards, QUOTA * total / shards, parts)
+    linked = propagate(linked, shards, total, parts)
     loads = _loads(linked, shards)
 
     mean = total / max(1, count)

@@ -60,6 +60,23 @@ def test_few_copies_in_a_large_corpus_meet(spark):
     assert split_groups(sharding.balanced_shards(rows, 8)) == 0
 
 
+def test_pairs_stay_whole_however_much_they_hold(spark):
+    for pairs in (3500, 5000):  # 70% and all of the bytes
+        rows = spark.range(10_000).selectExpr("id", f"IF(id < {2 * pairs}, id % {pairs}, NULL) AS grp", "100 + id % 7 AS size")
+        placed = sharding.balanced_shards(rows, 8).cache()
+        assert split_groups(placed) == 0
+        held = [r[1] for r in placed.groupBy("shard").agg({"size": "sum"}).collect()]
+        assert len(held) == 8 and max(held) - min(held) < 0.01 * sum(held) / 8
+
+
+def test_large_groups_find_room_beside_each_other():
+    sizes = [60] * 4 + [40] * 4
+    places, loads = sharding.pack([(size, 0) for size in sizes], 4, 100, 1.0)
+    assert all(len(own) == 1 for own in places) and loads == [100] * 4
+    places, loads = sharding.pack([(250, 1), (50, 1), (50, 1)], 4, 100, 1.0)
+    assert [len(own) for own in places] == [3, 1, 1] and sum(loads) == 350
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, "c"), (2, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

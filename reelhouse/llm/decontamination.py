@@ -68,13 +68,15 @@ class Partition:
 
     def candidates(self, j: int, steps: np.ndarray) -> list[tuple[int, int]]:
         """(first shingle of a window, item) where the j-th minimum of both is the same."""
-        lows = sliding_min(steps, self.width)[:: self.stride] if len(steps) > self.width else steps.min(keepdims=True)
+        # The last window is always among them, so that no step is left out.
+        starts = np.append(np.arange(0, len(steps) - self.width, self.stride), len(steps) - self.width).clip(0)
+        lows = sliding_min(steps, self.width)[starts] if len(steps) > self.width else steps.min(keepdims=True)
         at = np.flatnonzero(self.seen[j, lows >> self.shift])
         left = np.searchsorted(self.values[:, j], lows[at], "left")
         right = np.searchsorted(self.values[:, j], lows[at], "right")
         found = right > left
         return [
-            (int(i) * self.stride * STEP, int(item))
+            (int(starts[i]) * STEP, int(item))
             for i, a, b in zip(at[found], left[found], right[found])
             for item in self.members[a:b, j]
         ]

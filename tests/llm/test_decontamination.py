@@ -56,6 +56,16 @@ def test_large_benchmarks_are_searched_in_blocks(spark):
     assert sorted(found, key=str) == reference(doc_rows, items)
 
 
+def test_items_at_the_very_end_of_long_texts_are_found():
+    rng = random.Random(8)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    items = [(i, text(n)) for i, n in enumerate([12, 17, 40, 130] * 10)]
+    index = decontamination.BenchmarkIndex(items)
+    for i, item in items:
+        for n in range(600, 632):
+            assert index.search([f"{text(n)} {item}"], 0.8) == [[(i, 1.0)]], (i, n)
+
+
 def test_empty_tables(spark):
     docs, benchmark, _, _ = corpus(spark)
     assert contaminated_documents(docs.where("false"), benchmark).collect() == []

@@ -31,13 +31,20 @@ CANDIDATE = f"[A-Za-z0-9+/_-]{{{WINDOW},}}"
 #: Classes of candidate strings with the entropy, in bits a character, from which a window of them is suspect.
 LIMITS = (("^[0-9A-Fa-f]+$", 3.0), ("^[A-Za-z/_-]+$", 4.0), ("", 3.6))
 
-#: Candidates that are no secrets: UUIDs, placeholders, numbers, and paths or names made of short parts.
-ALLOWED = (
-    "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
-    "|(?i:example|sample|placeholder|dummy|xxxx|abcdef|123456)"
-    "|^[0-9/_-]+$"
-    "|^(?!.*[A-Za-z0-9+]{15})"
-)
+#: Candidates that are no secrets: UUIDs and numbers.
+ALLOWED = "^[/_-]*[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}[/_-]*$|^[0-9/_-]*$"
+
+#: Characters of the parts between slashes, underscores and hyphens.
+PART = "[A-Za-z0-9+]"
+
+#: A part with a placeholder word in it. It is no secret, but other parts of the same string may be.
+PLACEHOLDER = f"(?<!{PART}){PART}*?(?i:example|sample|placeholder|dummy|xxxx|abcdef|123456){PART}*"
+
+#: What parts of paths and names look like: reportFinal2, README, 2024, i18n.
+WORD = "[A-Z]?[a-z]+(?:[A-Z][a-z]+){0,4}[0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]+|[a-z]?[0-9]{1,3}[a-z]{1,3}"
+
+#: Found in strings that are not a path or name: a long part, or one that doesn't look like a word or number.
+NO_NAME = f"{PART}{{15}}|(?<!{PART})(?!(?:{WORD})(?!{PART})){PART}"
 
 
 def _positions(kind: str, text: str, regex: str, keep: Column, detail: Column) -> Column:
@@ -103,11 +110,16 @@ def window_entropy(string: Column) -> Column:
 
 
 def is_random(string: Column) -> Column:
-    """Whether a candidate string has a window above its class's limit and is not on the allow-list."""
-    limit = F.lit(LIMITS[-1][1])
-    for regex, bits in reversed(LIMITS[:-1]):
-        limit = F.when(string.rlike(regex), bits).otherwise(limit)
-    return ~string.rlike(ALLOWED) & (window_entropy(string) >= limit)
+    """Whether a candidate string, without placeholders, has a window above its class's limit and is not on the allow-list."""
+
+    def judge(rest: Column) -> Column:
+        limit = F.lit(LIMITS[-1][1])
+        for regex, bits in reversed(LIMITS[:-1]):
+            limit = F.when(rest.rlike(regex), bits).otherwise(limit)
+        return ~rest.rlike(ALLOWED) & rest.rlike(NO_NAME) & (window_entropy(rest) >= limit)
+
+    # A one-element array hands the rest on, so that it is worked out once.
+    return ~string.rlike(ALLOWED) & F.transform(F.array(F.regexp_replace(string, PLACEHOLDER, "")), judge)[0]
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

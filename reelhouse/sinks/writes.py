@@ -7,10 +7,10 @@ Three write modes, named for what they do to an existing table:
 * ``fail`` creates the table and raises if one already exists, leaving it
   untouched.
 
-Targets are catalog tables (``schema.table``) or Parquet folders. The
-``Warehouse`` writes a replaced table whole beside the live one and then points
-the table's name at the new files, so a stopped run never leaves a partly
-written table under its final name.
+Targets are catalog tables (``schema.table``) or Parquet folders. Every catalog
+table is created and replaced by ``Warehouse.publish``, which writes the new rows
+whole beside the live ones and then points the table's name at them. A stopped or
+failed run therefore leaves the old table, and never a partly written one.
 """
 
 from __future__ import annotations
@@ -33,8 +33,14 @@ def spark_mode(mode: str) -> str:
 
 
 def write_table(df: DataFrame, name: str, mode: str = "replace") -> None:
-    """Write ``df`` to the catalog table ``name`` in the given mode."""
-    df.write.mode(spark_mode(mode)).format("parquet").saveAsTable(name)
+    """Write ``df`` to the catalog table ``name`` (``schema.table``) in the given mode."""
+    save_mode = spark_mode(mode)
+    schema, table = name.replace("`", "").split(".")
+    warehouse = Warehouse(df.sparkSession, schema)
+    if mode != "replace" and warehouse.exists(table):
+        df.write.mode(save_mode).format("parquet").saveAsTable(name)
+    else:
+        warehouse.publish(table, df)
 
 
 def write_folder(df: DataFrame, path: str, mode: str = "replace", partition_by: list[str] | None = None) -> None:

@@ -98,6 +98,43 @@ def test_catalog_write_modes_and_schema_creation(spark, tmp_path):
     assert spark.table(f"{schema}.keep").count() == 1
 
 
+@pytest.mark.parametrize("table", ["dim_customer", "dim_film"])
+def test_single_table_writes_and_refreshes_take_turns(spark, tmp_path, table):
+    wh, src = fresh_warehouse(spark, tmp_path), edge_sources(spark)
+    built = star.build_dimensions(src)[table]
+    wanted = sorted_rows(built)
+
+    def write(df):
+        return write_to_schema(spark, df, wh.schema, table, "replace", wh.location)
+
+    assert sorted_rows(write(built)) == wanted
+    write_table(spark.range(3), wh.qualified("other"), "replace")
+    refresh_star(src, wh)
+    assert sorted_rows(wh.read(table)) == wanted
+    assert sorted_rows(write(built.union(built))) == sorted(wanted * 2, key=lambda r: tuple((v is None, str(v)) for v in r))
+    refresh_star(src, wh)
+    assert sorted_rows(write(built)) == wanted
+    broken = built.withColumn(built.columns[0], F.raise_error(F.lit("stopped part way")).cast("long"))
+    with pytest.raises(Exception, match="stopped part way"):
+        write(broken)
+    assert sorted_rows(wh.read(table)) == wanted
+    assert wh.read("other").count() == 3 and set(STAR_TABLES) <= set(wh.tables())
+
+
+def test_a_table_of_any_origin_can_be_replaced_and_grown(spark, tmp_path):
+    wh = fresh_warehouse(spark, tmp_path)
+    wh.ensure_schema()
+    name = wh.qualified("t")
+    spark.range(2).write.format("parquet").saveAsTable(name)
+    for expected, mode in ((4, "replace"), (8, "append"), (4, "replace"), (8, "append")):
+        write_table(spark.range(4), name, mode)
+        assert wh.read("t").count() == expected
+    spark.sql(f"DROP TABLE {name}")
+    write_table(spark.range(1), name, "append")
+    write_table(spark.range(1), name, "append")
+    assert wh.read("t").count() == 2
+
+
 def test_registered_write_queries(spark, sf0001):
     dim = duck(sf0001, star.DIM_CUSTOMER_SQL)
     assert_same_rows(refresh.write_replace(spark, sf0001), dim)

@@ -5,7 +5,8 @@
    or through others. No link leaves its region.
 2. Pivots. A region too large for one task is measured against some of its sets, the pivots. Each set joins the Voronoi
    region of its nearest pivot, and by the triangle inequality also every region near enough to hold a partner.
-   Sets far from all pivots form a region of their own. The new regions are treated alike, until all are small or linked throughout.
+   Sets far from all pivots form a region of their own. The new regions are treated alike, until all are small or linked
+   throughout. Where pivots can't part a region, as its sets are about equally far from each other, it is compared in blocks.
 3. Small regions are joined exactly, each in one task. There too, distances to a pivot tell which sets need no comparison.
 
 Equal sets are one set in all steps, so copies cost nothing. Shingles are compared by 64-bit hashes.
@@ -30,11 +31,14 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 
 #: Shingles of a region that one task may hold.
-REGION_SHINGLES = 1_000_000
+REGION_SHINGLES = 300_000
 
 #: Sets of a region against which the others are measured at once.
 PIVOTS = 256
 
+#: Sets with fewer shingles count as this many, so that a task never holds too many sets.
+LEAST_WEIGHT = 100
+
 #: Sets nearer than this to a pivot belong to its region; the others lie far from all pivots.
 REACH = 0.6
 
@@ -127,7 +131,7 @@ def _offer(percent: int, words: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0).to_pylist()
-            for a, b in in_chunks(texts, 4_000_000):
+            for a, b in in_chunks(texts, 2_000_000):
                 sets = ShingleSets([plain(t) for t in texts[a:b]], words)
                 keys = sets.digests()
                 first = np.zeros(len(keys), bool)
@@ -260,98 +264,144 @@ def join_regions(members: DataFrame, total: int, percent: int, words: int, limit
     return members.select("region", "key", "text", place).groupBy("place").applyInPandas(join, "src long, dst long")
 
 
-def centres(distances: np.ndarray, reach: float) -> np.ndarray:
+def centres(between: np.ndarray, reach: float) -> np.ndarray:
     """A number for each pivot; pivots within ``reach`` of each other, directly or through others, share one."""
-    own = np.arange(len(distances))
+    own = np.arange(len(between))
     while True:
-        lowest_ = np.where(distances <= reach, own[None, :], len(own)).min(axis=1)
+        lowest_ = np.where(between <= reach, own[None, :], len(own)).min(axis=1)
         if np.array_equal(lowest_, own):
             return own
         own = lowest_
 
 
-def voronoi(members: pd.DataFrame, pivots: pd.DataFrame, percent: int, words: int) -> pd.DataFrame:
-    """Links of some members of a region with its pivots, and the smaller regions in which their other partners may be.
-
-    Rows are (key, other, region): a link if ``other`` is set, else a place in a new region.
+def overlaps(left: ShingleSets, right: ShingleSets) -> np.ndarray:
+    """How many shingles each set of ``left`` (rows) shares with each of ``right`` (columns)."""
+    distinct, code, times = np.unique(right.hashes, return_inverse=True, return_counts=True)
+    at = np.searchsorted(distinct, left.hashes).clip(max=len(distinct) - 1)
+    met = distinct[at] == left.hashes
+    rows, at = left.owner[met], at[met]
+    # Shingles of many sets are counted by a matrix product, the others one by one.
+    common = times >= 8
+    column = np.cumsum(common) - 1
+    out = np.zeros((len(left.sizes), len(right.sizes)), np.float32)
+    for start in range(0, int(common.sum()), 4096):
+        here, there = common[at] & (column[at] // 4096 == start // 4096), common[code] & (column[code] // 4096 == start // 4096)
+        a, b = (np.zeros((n, 4096), np.float32) for n in out.shape)
+        a[rows[here], column[at[here]] - start] = 1
+        b[right.owner[there], column[code[there]] - start] = 1
+        out += a @ b.T
+    rows, at = rows[~common[at]], at[~common[at]]
+    owner = right.owner[np.argsort(code, kind="stable")]
+    first, length = (np.cumsum(times) - times)[at], times[at]
+    each = np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
+    pairs = np.bincount(np.repeat(rows, length) * out.shape[1] + owner[each], minlength=out.size)
+    return out + pairs.reshape(out.shape)
+
+
+def distances(left: ShingleSets, right: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which sets of ``left`` and ``right`` link, and their Jaccard distances."""
+    both = overlaps(left, right).astype(np.float64)
+    either = left.sizes[:, None] + right.sizes - both
+    return 100 * both >= percent * either, 1 - both / either
+
+
+def measured(members: pd.DataFrame, pivots: pd.DataFrame, percent: int, words: int, split: bool) -> pd.DataFrame:
+    """Links of some members of a region with its pivots (enough to join what all links join).
+
+    With ``split`` also the smaller regions in which the members' other partners may be. Rows are (key, other, region): a link
+    if ``other`` is set, else a place in a new region.
     """
-    link = 1 - percent / 100
-    pivots = pivots.sort_values("key")
-    own, keys = ShingleSets(unpacked(pivots["text"]), words), pivots["key"].to_numpy()
-    index = SetIndex(own.hashes, own.owner, own.sizes)
-    between = np.stack([index.measure(own.hashes[a:b], percent)[1] for a, b in zip(own.starts, own.ends)])
-    centre = centres(between, 2 * link + 1e-9)
-    names, centre = np.unique(centre, return_inverse=True)
-    region = pd.util.hash_array(np.append(keys[names], keys[0]).astype(np.int64) ^ np.int64(members["region"].iloc[0])).view(np.int64)
-    region[-1] += 1  # of the sets far from all pivots
-
-    sets, out = ShingleSets(unpacked(members["text"]), words), []
-    for key, a, b in zip(members["key"].to_numpy(), sets.starts, sets.ends):
-        near, distance = index.measure(sets.hashes[a:b], percent)
-        out += [(key, other, None) for other in keys[near] if other != key]
-        if key in keys:  # all links of a pivot are known now
-            continue
-        to = np.full(len(names), 2.0)
-        np.minimum.at(to, centre, distance)
-        least = to.min()
-        if least <= REACH:
-            within = min(least + 2 * link, REACH + link) + 1e-9
-            out += [(key, None, r) for r in region[:-1][to <= within]]
-        if least > REACH - link - 1e-9:
-            out.append((key, None, region[-1]))
+    out: list[tuple] = []
+    if len(members) and len(pivots):
+        pivots = pivots.sort_values("key")
+        own, keys = ShingleSets(unpacked(pivots["text"]), words), pivots["key"].to_numpy()
+        names = members["key"].to_numpy()
+        near, away = distances(ShingleSets(unpacked(members["text"]), words), own, percent)
+        joined = np.arange(len(keys))  # pivots with one number are linked by the links given so far
+        for name, row in zip(names, near):
+            groups, first = np.unique(joined[row], return_index=True)
+            out += [(name, other, None) for other in keys[row][first]]
+            if len(groups) > 1:
+                joined[np.isin(joined, groups)] = groups[0]
+        if split:
+            rest = ~np.isin(names, keys)  # all links of a pivot are known now
+            out += voronoi(names[rest], away[rest], keys, distances(own, own, percent)[1], int(members["region"].iloc[0]), 1 - percent / 100)
     # Numbers beside None would turn into floats and lose digits.
     columns = zip(*out) if out else ([], [], [])
     return pd.DataFrame({name: pd.array(list(c), "Int64") for name, c in zip(("key", "other", "region"), columns)})
 
 
-def split_regions(members: DataFrame, large: DataFrame, labels: DataFrame | None, percent: int, words: int) -> DataFrame:
-    """One round of pivots for the ``large`` regions (region, parts) of ``members`` (region, key, text)."""
-    rows = members.join(large, "region")
-    if labels is None:
-        ranked = rows.select("region", "key", F.lit(0).alias("inside"))
-    else:
-        # Sets that most of their region is not yet linked with come first.
-        own = rows.select("region", "key").join(labels, F.col("key") == F.col("node"), "left")
-        own = own.select("region", "key", F.coalesce("component", "key").alias("label"))
-        main = own.groupBy("region", "label").count().groupBy("region").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-        ranked = own.join(main, "region").select("region", "key", (F.col("label") == F.col("main")).cast("int").alias("inside"))
-    order = Window.partitionBy("region").orderBy("inside", F.xxhash64("key"), "key")
-    chosen = ranked.withColumn("n", F.row_number().over(order)).where(F.col("n") <= PIVOTS).select("region", "key")
-    pivots = rows.join(chosen, ["region", "key"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    dealt = rows.withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int"))
-    cells = ["region", "part"]
+def voronoi(names: np.ndarray, away: np.ndarray, keys: np.ndarray, between: np.ndarray, region: int, link: float) -> list[tuple]:
+    """(key, None, new region) for sets with distances ``away`` from the pivots ``keys``; linked sets share a new region."""
+    centre, at = np.unique(centres(between, 2 * link + 1e-9), return_inverse=True)
+    regions = pd.util.hash_array(np.append(keys[centre], keys[0]) ^ np.int64(region)).view(np.int64)
+    regions[-1] ^= 1  # of the sets far from all pivots
+    to = np.stack([away[:, at == c].min(axis=1) for c in range(len(centre))], axis=1)
+    least = to.min(axis=1)
+    within = (to <= np.minimum(least + 2 * link, REACH + link)[:, None] + 1e-9) & (least <= REACH)[:, None]
+    places = np.column_stack((within, least > REACH - link - 1e-9))
+    return [(names[i], None, regions[c]) for i, c in np.argwhere(places)]
+
+
+def compare_regions(members: DataFrame, regions: DataFrame, pivots: DataFrame, percent: int, words: int, split: bool) -> DataFrame:
+    """Measure all ``members`` (region, key, text) of some ``regions`` (region, parts, blocks) against their ``pivots``
+    (region, key, block); each task takes a part of a region's members and a block of its pivots."""
+    rows = members.join(regions, "region")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    asked = rows.join(pivots, ["region", "key"]).withColumn("part", every("parts"))
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int")).withColumn("block", every("blocks"))
+    columns, cells = ["region", "part", "block", "key", "text"], ["region", "part", "block"]
     # Both sides stem from the same rows; new names for one side's columns tell them apart.
-    pivots = pivots.select(*(F.col(c).alias(c) for c in (*cells, "key", "text")))
-    return dealt.select(*cells, "key", "text").groupBy(cells).cogroup(pivots.groupBy(cells)).applyInPandas(
-        lambda a, b: voronoi(a, b, percent, words) if len(a) else pd.DataFrame({"key": [], "other": [], "region": []}, dtype="Int64"),
-        "key long, other long, region long",
+    asked = asked.select(*(F.col(c).alias(c) for c in columns))
+    return dealt.select(*columns).groupBy(cells).cogroup(asked.groupBy(cells)).applyInPandas(
+        lambda a, b: measured(a, b, percent, words, split), "key long, other long, region long"
     )
 
 
 def similarity_links(regions: DataFrame, texts: DataFrame, percent: int, words: int, limit: int) -> DataFrame:
     """(src, dst) links that join the same sets as all links do. ``texts`` has each ``key``'s packed ``text`` and ``size``."""
-    links, labels = None, None
+    links = texts.select(F.col("key").alias("src"), F.col("key").alias("dst")).limit(0)
+    labels, regions = links.toDF("node", "component"), regions.withColumn("before", F.lit(None).cast("long"))
+    weight = F.greatest("size", F.lit(LEAST_WEIGHT))
     while True:
-        members = regions.join(texts, "key")
-        if labels is not None:
-            # A region that is linked throughout needs no more comparisons.
-            own = regions.join(labels, F.col("key") == F.col("node"), "left").groupBy("region")
-            label = F.coalesce("component", "key")
-            members = members.join(own.agg((F.min(label) < F.max(label)).alias("open")).where("open"), "region", "left_semi")
-        members = stored(members.select("region", "key", "size", "text"), "region-members")
-        sizes = stored(members.groupBy("region").agg(F.sum("size").alias("size"), F.count("*").alias("n")), "region-sizes")
-        large = sizes.where(F.col("size") > limit).select("region", F.ceil(F.col("size") / limit).cast("int").alias("parts"))
-        small = sizes.where((F.col("size") <= limit) & (F.col("n") > 1))
+        own = regions.join(texts.select("key", weight.alias("size")), "key").join(labels, F.col("key") == F.col("node"), "left")
+        own = stored(own.select("region", "key", "size", "before", F.coalesce("component", "key").alias("label")), "region-sets")
+        # Most of a region may be linked already; only the sets outside this part need more comparisons.
+        main = own.groupBy("region", "label").count().groupBy("region").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
+        own = stored(own.join(main, "region").withColumn("outside", F.col("label") != F.col("main")), "region-labels")
+        sizes = own.groupBy("region").agg(
+            F.sum("size").alias("size"), F.count("*").alias("n"), F.max("before").alias("before"),
+            F.sum(F.when(F.col("outside"), F.col("size"))).alias("outside"),
+        )
+        sizes = stored(sizes.where("outside > 0"), "region-sizes")
+        members = stored(own.join(sizes.select("region"), "region", "left_semi").select("region", "key").join(texts, "key"), "region-members")
+
+        small = sizes.where(F.col("size") <= limit)
         total = small.agg(F.sum("size")).first()[0] or 0
         found = join_regions(members.join(small.select("region"), "region", "left_semi"), total, percent, words, limit)
-        if large.isEmpty():
-            found = found if links is None else links.unionByName(found)
-            return found
-        split = stored(split_regions(members.select("region", "key", "text"), large, labels, percent, words), "voronoi")
+
+        # Where pivots have not parted a region, its sets are about equally far from each other: compare them block by block.
+        count = lambda c: F.ceil(F.col(c) / limit).cast("int")
+        large = sizes.where(F.col("size") > limit).withColumn("dense", F.coalesce(2 * F.col("n") > F.col("before"), F.lit(False)))
+        dense = large.where("dense").select("region", count("size").alias("parts"), count("outside").alias("blocks"))
+        outside = own.where("outside").join(dense, "region")
+        outside = outside.select("region", "key", F.pmod(F.xxhash64("key", F.lit(1)), "blocks").cast("int").alias("block"))
+        compared = compare_regions(members, dense, outside, percent, words, split=False)
+        found = found.unionByName(compared.select(F.col("key").alias("src"), F.col("other").alias("dst")))
+
+        wide = stored(large.where("NOT dense").select("region", count("size").alias("parts"), F.lit(1).alias("blocks"), "n"), "wide-regions")
+        if wide.isEmpty():
+            return links.unionByName(found)
+        order = Window.partitionBy("region").orderBy(F.desc("outside"), F.xxhash64("key"), "key")
+        pivots = own.join(wide.select("region"), "region", "left_semi").withColumn("rank", F.row_number().over(order))
+        pivots = pivots.where(F.col("rank") <= PIVOTS).select("region", "key", F.lit(0).alias("block"))
+        # A new region's number of sets is compared with that of the largest region before it.
+        split = stored(compare_regions(members, wide.drop("n"), pivots, percent, words, split=True), "voronoi")
+        largest = wide.agg(F.max("n")).first()[0]
         found = found.unionByName(split.where("other IS NOT NULL").select(F.col("key").alias("src"), F.col("other").alias("dst")))
-        links = stored(found if links is None else links.unionByName(found), "links")
+        links = stored(links.unionByName(found), "links")
         labels = stored(connected_components(links), "link-labels")
-        regions = split.where("region IS NOT NULL").select("region", "key")
+        regions = split.where("region IS NOT NULL").select("region", "key", F.lit(largest).alias("before"))
 
 
 def similar_documents(
@@ -374,7 +424,7 @@ def similar_documents(
     def sets_of(texts: pd.Series) -> pd.DataFrame:
         compress, found = zstandard.ZstdCompressor(level=1).compress, []
         whole = texts.tolist()
-        for a, b in in_chunks(whole, 4_000_000):
+        for a, b in in_chunks(whole, 2_000_000):
             lines = [plain(t) for t in whole[a:b]]
             sets = ShingleSets(lines, words)
             found.append(pd.DataFrame({"key": sets.digests(), "size": sets.sizes, "text": [compress(t) for t in lines]}))

@@ -333,7 +333,8 @@ def measured(members: pd.DataFrame, pivots: pd.DataFrame, percent: int, words: i
 
 def voronoi(names: np.ndarray, away: np.ndarray, keys: np.ndarray, between: np.ndarray, region: int, link: float) -> list[tuple]:
     """(key, None, new region) for sets with distances ``away`` from the pivots ``keys``; linked sets share a new region."""
-    centre, at = np.unique(centres(between, 2 * link + 1e-9), return_inverse=True)
+    # Pivots whose surroundings overlap share a region, so that few sets belong to several.
+    centre, at = np.unique(centres(between, REACH + link), return_inverse=True)
     regions = pd.util.hash_array(np.append(keys[centre], keys[0]) ^ np.int64(region)).view(np.int64)
     regions[-1] ^= 1  # of the sets far from all pivots
     to = np.stack([away[:, at == c].min(axis=1) for c in range(len(centre))], axis=1)

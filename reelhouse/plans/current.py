@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.aggregates import latest_version
-from reelhouse.session import source_tag, work_dir
-from reelhouse.sinks.snapshots import VERSION, DeltaSnapshots, SnapshotTable
+from reelhouse.sinks.stored import StoredTable
 from reelhouse.sources.tables import parquet_sources
 
 
@@ -58,45 +57,16 @@ def merge_renter_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame
     return build_renter_current(rows)
 
 
-class CurrentStateTable:
-    """A stored current-state table that absorbs delivered batches.
-
-    A merge commits the delivered batch as it is (see ``DeltaSnapshots``);
-    readers resolve the latest version per key over the base and the batches
-    after it, and every few merges the resolved table becomes the new base.
-    A merge therefore writes only its batch, a reader never sees a half
-    merged table, and because resolution is order-free, merging the same
-    batch again changes nothing.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, merge):
-        self.deltas = DeltaSnapshots(SnapshotTable(spark, path), lambda rows: merge(None, rows.drop(VERSION)))
-
-    def merge(self, batch: DataFrame) -> DataFrame:
-        self.deltas.commit_delta(batch, {})
-        return self.deltas.read()
-
-    def read(self) -> DataFrame | None:
-        return self.deltas.read()
-
-
-def _table_path(spark: SparkSession, source_dir: str, name: str) -> str:
-    # The whole source table is delivered as one batch here, so the stored
-    # table is kept per application: a later application starts afresh
-    # instead of piling up the same batch as further deltas.
-    return work_dir(spark, "current", source_tag(source_dir), spark.sparkContext.applicationId, name)
-
-
 def rental_current(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the delivered rental rows into the stored current-state rental table."""
-    table = CurrentStateTable(spark, _table_path(spark, source_dir, "rental"), merge_rental_batch)
-    return table.merge(parquet_sources(spark, source_dir)["rental"])
+    table = StoredTable.of_source(spark, "rental_current", source_dir, merge_rental_batch)
+    return table.absorb(parquet_sources(spark, source_dir)["rental"])
 
 
 def renter_current(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the delivered customer rows into the stored current-state customer table."""
-    table = CurrentStateTable(spark, _table_path(spark, source_dir, "renter"), merge_renter_batch)
-    return table.merge(parquet_sources(spark, source_dir)["renter"])
+    table = StoredTable.of_source(spark, "renter_current", source_dir, merge_renter_batch)
+    return table.absorb(parquet_sources(spark, source_dir)["renter"])
 
 
 RENTAL_CURRENT_SQL = """

@@ -10,8 +10,7 @@ from reelhouse.operators.aggregates import latest_version
 from reelhouse.operators.graph import connected_components, star_edges
 from reelhouse.operators.sequence import with_next
 from reelhouse.plans.current import RENTAL_CURRENT_SQL, RENTER_CURRENT_SQL, build_rental_current, build_renter_current
-from reelhouse.session import source_tag, work_dir
-from reelhouse.sinks.snapshots import VERSION, DeltaSnapshots, SnapshotTable
+from reelhouse.sinks.stored import StoredTable
 from reelhouse.sources.tables import parquet_sources
 
 HISTORY_COLUMNS = ("sk_customer", "name", "email", "address_id", "valid_from", "valid_to", "is_current")
@@ -64,35 +63,10 @@ def merge_customer_history(history: DataFrame | None, changes: DataFrame) -> Dat
     return history.select(*HISTORY_COLUMNS).join(touched, "sk_customer", "left_anti").unionByName(relinked)
 
 
-def _newest_chain_per_customer(rows: DataFrame) -> DataFrame:
-    """Each customer's rows from the newest version that rewrote that customer."""
-    newest = rows.groupBy("sk_customer").agg(F.max(VERSION).alias("__newest"))
-    return rows.join(newest, "sk_customer").where(F.col(VERSION) == F.col("__newest")).select(*HISTORY_COLUMNS)
-
-
-def update_customer_history(store: SnapshotTable, renter: DataFrame) -> DataFrame:
-    """Apply renter rows newer than the stored high-water mark; returns the stored history.
-
-    Each run commits only the re-linked version chains of the customers it
-    touches (with the new mark); reading takes every customer's chain from
-    the newest version that holds it, and every few runs the result is
-    compacted into a new base.
-    """
-    deltas = DeltaSnapshots(store, _newest_chain_per_customer)
-    mark = deltas.meta().get("high_water")
-    changes = renter
-    if mark:
-        changes = renter.where(F.col("last_update") > F.lit(mark).cast("timestamp_ntz"))
-    high_water = changes.agg(F.max("last_update")).first()[0]
-    if high_water is not None:
-        deltas.commit_delta(relink_customers(deltas.read(), changes), {"high_water": high_water.isoformat(sep=" ")})
-    return deltas.read()
-
-
 def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bring the stored customer history up to date and read it back."""
-    store = SnapshotTable(spark, work_dir(spark, "history", source_tag(source_dir), "dim_customer_history"))
-    return update_customer_history(store, parquet_sources(spark, source_dir)["renter"])
+    table = StoredTable.of_source(spark, "dim_customer_history", source_dir, merge_customer_history)
+    return table.catch_up(parquet_sources(spark, source_dir)["renter"])
 
 
 DIM_CUSTOMER_HISTORY_SQL = """
@@ -158,34 +132,10 @@ def upsert_customers(current: DataFrame | None, changes: DataFrame) -> DataFrame
     return current.join(updates.select("sk_customer"), "sk_customer", "left_anti").unionByName(updates)
 
 
-def _latest_per_customer(rows: DataFrame) -> DataFrame:
-    latest = rows.groupBy("sk_customer").agg(F.max_by(F.struct("name", "email"), VERSION).alias("v"))
-    return latest.select("sk_customer", "v.name", "v.email")
-
-
-def merge_customer_dimension(store: SnapshotTable, renter: DataFrame) -> DataFrame:
-    """One upsert run over renter rows after the stored high-water mark.
-
-    The run commits only the changed customers' new values (with the new
-    mark); the stored dimension is the newest value per customer across the
-    base and later runs, compacted into a new base every few runs. Returns
-    the stored dimension.
-    """
-    deltas = DeltaSnapshots(store, _latest_per_customer)
-    mark = deltas.meta().get("high_water")
-    changes = renter
-    if mark:
-        changes = renter.where(F.col("last_update") > F.lit(mark).cast("timestamp_ntz"))
-    high_water = changes.agg(F.max("last_update")).first()[0]
-    if high_water is not None:
-        deltas.commit_delta(latest_customer_values(changes), {"high_water": high_water.isoformat(sep=" ")})
-    return deltas.read()
-
-
 def dim_customer_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert changed customers into the stored one-row-per-customer dimension and read it back."""
-    store = SnapshotTable(spark, work_dir(spark, "merge", source_tag(source_dir), "dim_customer"))
-    return merge_customer_dimension(store, parquet_sources(spark, source_dir)["renter"])
+    table = StoredTable.of_source(spark, "dim_customer_merge", source_dir, upsert_customers)
+    return table.catch_up(parquet_sources(spark, source_dir)["renter"])
 
 
 DIM_CUSTOMER_MERGE_SQL = f"""

@@ -2,11 +2,9 @@
 
 Two strategies:
 
-* ``IncrementalFact`` adds the counts of rental rows that arrived after the
-  stored high-water mark to the stored groups. Each run commits only its
-  increments, atomically with the new mark, and a periodic compaction folds
-  them into a new base, so a run's cost follows its new rows and a run that
-  stops before committing is simply rerun.
+* ``fact_store`` adds the counts of rental rows that arrived after the stored
+  high-water mark to the stored groups. The merged groups and the new mark are
+  published in one step, so a stopped run is simply rerun.
 * ``overwrite_touched_months`` keeps the fact in one folder per month and
   recomputes, over all rental rows, only the months that recently arrived rows
   fall in; Spark's dynamic partition overwrite replaces exactly those folders
@@ -24,7 +22,8 @@ from pyspark.sql import functions as F
 from reelhouse.functions import month_start
 from reelhouse.plans.star import FACT_KEYS, build_dimensions, build_fact_rental
 from reelhouse.session import source_tag, work_dir
-from reelhouse.sinks.snapshots import DeltaSnapshots, SnapshotTable
+from reelhouse.sinks.stored import StoredTable
+from reelhouse.sinks.writes import Warehouse, default_warehouse
 from reelhouse.sources.tables import Sources, parquet_sources
 
 MONTH_COLUMN = "fact_month"
@@ -46,51 +45,16 @@ def add_counts(stored: DataFrame | None, increments: DataFrame) -> DataFrame:
     return stored.unionByName(increments).groupBy(*FACT_KEYS).agg(F.sum("count_rentals").alias("count_rentals"))
 
 
-# Increments folded into a new base after this many runs.
-COMPACT_EVERY = 8
-
-
-def _sum_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*FACT_KEYS).agg(F.sum("count_rentals").alias("count_rentals"))
-
-
-class IncrementalFact:
-    """The rental fact kept as a base plus the counts added by later runs.
-
-    Each run commits only its own increments together with its high-water
-    mark, so a run costs what its new rows cost. The stored fact is the base
-    plus every later increment, summed by key, and every ``COMPACT_EVERY``
-    runs the sum becomes a new base. A run that stops before its commit
-    leaves an unreferenced folder and the old mark, so its rerun counts
-    nothing twice.
-    """
-
-    def __init__(self, store: SnapshotTable):
-        self.deltas = DeltaSnapshots(store, _sum_counts, COMPACT_EVERY)
-
-    def read(self) -> DataFrame | None:
-        return self.deltas.read()
-
-    def update(self, src: Sources) -> DataFrame:
-        """One incremental run; returns the stored fact after it."""
-        rental = src["rental"]
-        mark = self.deltas.meta().get("high_water")
-        arrived = rental if mark is None else rental.where(F.col("last_update") > F.lit(mark).cast("timestamp_ntz"))
-        new_mark = arrived.agg(F.max("last_update")).first()[0]
-        if new_mark is not None:
-            self.deltas.commit_delta(fact_for_rentals(src, arrived), {"high_water": new_mark.isoformat(sep=" ")})
-        return self.read()
-
-
-def update_fact_incrementally(store: SnapshotTable, src: Sources) -> DataFrame:
-    """One incremental run of the fact kept in ``store``; returns the stored fact after it."""
-    return IncrementalFact(store).update(src)
+def fact_store(warehouse: Warehouse, table: str, src: Sources) -> StoredTable:
+    """The rental fact as a table that new rental rows of ``src`` are counted into."""
+    return StoredTable(warehouse, table, lambda stored, rental: add_counts(stored, fact_for_rentals(src, rental)))
 
 
 def fact_rental_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Add rental rows that arrived since the last run to the stored fact and read it back."""
-    store = SnapshotTable(spark, work_dir(spark, "incremental", source_tag(source_dir), "fact_rental"))
-    return update_fact_incrementally(store, parquet_sources(spark, source_dir))
+    src = parquet_sources(spark, source_dir)
+    table = f"fact_rental_incremental_of_{source_tag(source_dir)}"
+    return fact_store(default_warehouse(spark), table, src).catch_up(src["rental"])
 
 
 # --- month-partitioned overwrite ------------------------------------------------------

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.plans.star import FACT_RENTAL_SQL, build_dimensions, build_fact_rental, build_star
-from reelhouse.sinks.writes import Warehouse, write_to_schema
+from reelhouse.sinks.writes import Warehouse, default_warehouse, write_to_schema
 from reelhouse.sources.tables import Sources, parquet_sources
 
 log = logging.getLogger(__name__)
@@ -36,20 +36,6 @@ STAR_TABLES = ("dim_customer", "dim_staff", "dim_store", "dim_film", "dim_date",
 DIMENSION_ORDER = ("dim_date", "dim_customer", "dim_staff", "dim_store", "dim_film")
 
 
-def default_warehouse(spark: SparkSession, schema: str = "dssa") -> Warehouse:
-    """The ``dssa`` schema.
-
-    An existing schema is used where it is. A lasting catalog that lacks it
-    chooses its place. A session-scoped catalog forgets its tables but not
-    their files, so there the schema gets a folder of this application in the
-    warehouse folder, where no earlier files are in the way.
-    """
-    if spark.conf.get("spark.sql.catalogImplementation") == "hive":
-        return Warehouse(spark, schema)
-    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return Warehouse(spark, schema, location=f"{root}/{spark.sparkContext.applicationId}/{schema}.db")
-
-
 def new_table_name(prefix: str) -> str:
     """A table name that no earlier run has used."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -4,9 +4,10 @@ import numpy as np
 
 from reelhouse.plans import customers, films
 from reelhouse.plans.current import RENTAL_CURRENT_SQL, RENTER_CURRENT_SQL
-from reelhouse.sinks.snapshots import SnapshotTable
+from reelhouse.sinks.stored import StoredTable
 from reelhouse.sources.tables import parquet_sources
 from tests.oracle import assert_same_rows, duck
+from tests.test_refresh import fresh_warehouse
 
 
 def test_email_duplicates_match_sql(spark, sf001):
@@ -65,10 +66,10 @@ def test_history_matches_sql_in_one_and_several_runs(spark, sf001, tmp_path):
     assert_same_rows(customers.dim_customer_history(spark, sf001), expected)
     renter = parquet_sources(spark, sf001)["renter"]
     cuts = sorted(r[0] for r in renter.select("last_update").distinct().collect())
-    store = SnapshotTable(spark, str(tmp_path / "hist"))
+    store = StoredTable(fresh_warehouse(spark, tmp_path), "hist", customers.merge_customer_history)
     for cut in (cuts[len(cuts) // 3], cuts[2 * len(cuts) // 3], cuts[-1]):
-        customers.update_customer_history(store, renter.where(renter.last_update <= cut))
-    got = customers.update_customer_history(store, renter)
+        store.catch_up(renter.where(renter.last_update <= cut))
+    got = store.catch_up(renter)
     assert_same_rows(got.select(*customers.HISTORY_COLUMNS), expected)
 
 
@@ -77,9 +78,9 @@ def test_merge_matches_latest_values_in_several_runs(spark, sf001, tmp_path):
     assert_same_rows(customers.dim_customer_merge(spark, sf001), expected)
     renter = parquet_sources(spark, sf001)["renter"]
     cuts = sorted(r[0] for r in renter.select("last_update").distinct().collect())
-    store = SnapshotTable(spark, str(tmp_path / "dim"))
+    store = StoredTable(fresh_warehouse(spark, tmp_path), "dim", customers.upsert_customers)
     for cut in (cuts[len(cuts) // 2], cuts[-1], cuts[-1]):
-        got = customers.merge_customer_dimension(store, renter.where(renter.last_update <= cut))
+        got = store.catch_up(renter.where(renter.last_update <= cut))
     assert_same_rows(got, expected)
 
 
@@ -114,10 +115,10 @@ def test_history_in_many_runs_compacts_and_matches_sql(spark, sf0001, tmp_path):
     expected = duck(sf0001, customers.DIM_CUSTOMER_HISTORY_SQL)
     renter = parquet_sources(spark, sf0001)["renter"]
     cuts = sorted(r[0] for r in renter.select("last_update").distinct().collect())
-    store = SnapshotTable(spark, str(tmp_path / "hist"))
+    store = StoredTable(fresh_warehouse(spark, tmp_path), "hist", customers.merge_customer_history)
     steps = 10
     for i in range(1, steps + 1):
-        got = customers.update_customer_history(store, renter.where(renter.last_update <= cuts[len(cuts) * i // steps - 1]))
+        got = store.catch_up(renter.where(renter.last_update <= cuts[len(cuts) * i // steps - 1]))
     assert_same_rows(got.select(*customers.HISTORY_COLUMNS), expected)
     assert_same_rows(customers.merge_customer_history(None, renter), expected)
 

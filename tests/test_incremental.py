@@ -1,4 +1,3 @@
-import json
 import os
 
 import pytest
@@ -6,10 +5,10 @@ from pyspark.sql import functions as F
 
 from reelhouse.plans import incremental, lake
 from reelhouse.plans.star import FACT_RENTAL_SQL
-from reelhouse.sinks.snapshots import SnapshotTable
 from reelhouse.sources.declared import SOURCE_TABLES
 from reelhouse.sources.tables import FrameSources, parquet_sources
 from tests.oracle import assert_same_rows, duck
+from tests.test_refresh import fresh_warehouse
 
 
 def cut_sources(spark, src, cut):
@@ -19,41 +18,32 @@ def cut_sources(spark, src, cut):
 
 
 def test_incremental_runs_equal_full_fact(spark, sf0001, tmp_path):
-    src = parquet_sources(spark, sf0001)
+    src, wh = parquet_sources(spark, sf0001), fresh_warehouse(spark, tmp_path)
     cuts = sorted(r[0] for r in src["rental"].select("last_update").distinct().collect())
-    store = SnapshotTable(spark, str(tmp_path / "fact"))
     for cut in (cuts[len(cuts) // 4], cuts[len(cuts) // 2], cuts[len(cuts) // 2], cuts[-1]):
-        incremental.update_fact_incrementally(store, cut_sources(spark, src, cut))
-    versions = store.latest_entry().version
-    got = incremental.update_fact_incrementally(store, src)  # nothing new: no new version
-    assert store.latest_entry().version == versions
+        part = cut_sources(spark, src, cut)
+        incremental.fact_store(wh, "fact", part).catch_up(part["rental"])
+    files = wh.read("fact").inputFiles()
+    got = incremental.fact_store(wh, "fact", src).catch_up(src["rental"])
+    assert wh.read("fact").inputFiles() == files  # nothing new: nothing written
     assert_same_rows(got, duck(sf0001, FACT_RENTAL_SQL))
 
 
-def test_many_runs_compact_and_still_equal_full_fact(spark, sf0001, tmp_path):
-    src = parquet_sources(spark, sf0001)
+def test_stopped_incremental_run_counts_nothing_twice(spark, sf0001, tmp_path, monkeypatch):
+    src, wh = parquet_sources(spark, sf0001), fresh_warehouse(spark, tmp_path)
     cuts = sorted(r[0] for r in src["rental"].select("last_update").distinct().collect())
-    store = SnapshotTable(spark, str(tmp_path / "fact"))
-    steps = incremental.COMPACT_EVERY + 3
-    for i in range(1, steps + 1):
-        got = incremental.update_fact_incrementally(store, cut_sources(spark, src, cuts[len(cuts) * i // steps - 1]))
-    kinds = [json.loads(e.meta)["kind"] for e in store.entries()]
-    assert "base" in kinds
-    assert_same_rows(got, duck(sf0001, FACT_RENTAL_SQL))
-
-
-def test_stopped_incremental_run_counts_nothing_twice(spark, sf0001, tmp_path):
-    src = parquet_sources(spark, sf0001)
-    cuts = sorted(r[0] for r in src["rental"].select("last_update").distinct().collect())
-    store = SnapshotTable(spark, str(tmp_path / "fact"))
-    incremental.update_fact_incrementally(store, cut_sources(spark, src, cuts[len(cuts) // 2]))
-    # A run that wrote its rows but stopped before publishing leaves an unreferenced folder.
-    store_files_before = store.latest_entry().path
-    incremental.add_counts(store.read_latest(), incremental.fact_for_rentals(src, src["rental"])).write.parquet(
-        str(tmp_path / "fact" / "v000002-stopped")
-    )
-    assert store.latest_entry().path == store_files_before
-    got = incremental.update_fact_incrementally(store, src)
+    half = cut_sources(spark, src, cuts[len(cuts) // 2])
+    before = incremental.fact_store(wh, "fact", half).catch_up(half["rental"]).count()
+
+    def stop(self, table, df, run=""):
+        df.write.mode("overwrite").parquet(str(tmp_path / "half_written"))
+        raise RuntimeError("stopped before publishing")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(type(wh), "publish", stop)
+        incremental.fact_store(wh, "fact", src).catch_up(src["rental"])
+    assert incremental.fact_store(wh, "fact", src).read().count() == before
+    got = incremental.fact_store(wh, "fact", src).catch_up(src["rental"])
     assert_same_rows(got, duck(sf0001, FACT_RENTAL_SQL))
 
 
@@ -107,17 +97,3 @@ def test_month_export_round_trip(spark, sf001, tmp_path):
     for d in os.listdir(path):
         if d.startswith("month_start="):
             assert d.endswith("-01")
-
-
-def test_a_log_epoch_without_a_completed_write_is_ignored(spark, tmp_path):
-    store = SnapshotTable(spark, str(tmp_path / "t"))
-    store.commit(spark.createDataFrame([(1,)], "x int"), meta={"high_water": "a"})
-    # A base whose log write stopped part way: files present, no completion marker.
-    broken = tmp_path / "t" / "_log" / "epoch=99"
-    spark.createDataFrame([(99, "nowhere", None)], "version long, path string, meta string").write.parquet(
-        str(broken)
-    )
-    (broken / "_SUCCESS").unlink()
-    fresh = SnapshotTable(spark, str(tmp_path / "t"))
-    assert fresh.latest_entry().version == 1 and fresh.latest_meta() == {"high_water": "a"}
-    assert [r.x for r in fresh.read_latest().collect()] == [1]

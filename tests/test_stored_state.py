@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from reelhouse.operators.graph import connected_components
 from reelhouse.plans import incremental
 from reelhouse.plans.star import FACT_RENTAL_SQL
-from reelhouse.sinks.snapshots import SnapshotTable
 from reelhouse.sinks.upserts import KeyedUpsertSink
 from reelhouse.sources.declared import SOURCE_TABLES
 from reelhouse.sources.tables import FrameSources, parquet_sources
@@ -15,17 +14,6 @@ from reelhouse.streaming import rentals
 from tests.oracle import assert_same_rows, duck
 
 
-def test_first_commit_stopped_before_its_log_was_complete(spark, tmp_path):
-    root = str(tmp_path / "t")
-    SnapshotTable(spark, root).commit(spark.range(5))
-    os.remove(f"{root}/_log/epoch=1/_SUCCESS")
-    store = SnapshotTable(spark, root)
-    assert store.read_latest() is None
-    store.commit(spark.range(5))
-    assert len(SnapshotTable(spark, root).entries()) == 1
-    assert SnapshotTable(spark, root).read_latest().count() == 5
-
-
 def test_compaction_stopped_half_way(spark, tmp_path):
     sink = KeyedUpsertSink(spark, str(tmp_path / "s"), ["k"])
     sink.write_batch(spark.range(10).select(F.col("id").alias("k"), F.lit(1).alias("v")), 0)

@@ -8,8 +8,11 @@ even in a very long document. An item and a window that share the minimum of
 any hash function are a candidate pair, and the item's containment in the whole
 document is then counted exactly.
 
-The items' signatures are sent to all tasks, ``BLOCK_ITEMS`` items at a time, so
-memory has a fixed bound and documents are read once for each block of items.
+An item with so few shingles that all of them must occur is looked up by its first one, and an item
+with fewer words than a shingle by its whole sequence of words.
+
+The items' signatures are sent to all tasks, ``BLOCK_ITEMS`` items at a time. Each block's result is
+written before the next block is built, so memory has a fixed bound, and documents are read once for each block.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.words import WordTable, in_chunks, sliding_min
+from reelhouse.llm.words import WordTable, in_chunks, sliding_min, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -51,6 +54,18 @@ def shingles(plain: bytes) -> set[bytes]:
     return {b" ".join(words[i : i + SHINGLE_WORDS]) for i in range(len(words) - SHINGLE_WORDS + 1)}
 
 
+def all_needed(plain: bytes, threshold: float) -> bool:
+    """Whether an item counts as contained only if none of its shingles is missing."""
+    count = max(1, len(shingles(plain)))
+    return (count - 1) / count < threshold
+
+
+def holds(plain: bytes, item: bytes) -> bool:
+    """Whether all shingles of an item occur in a text; for fewer words than a shingle, its whole sequence."""
+    parts = shingles(item) or {item}
+    return all(b" " + part + b" " in b" " + plain + b" " for part in parts)
+
+
 class Partition:
     """Signatures of items of similar length, and the windows in which to look for them."""
 
@@ -83,15 +98,21 @@ class Partition:
 
 
 class BenchmarkIndex:
-    """A searchable block of benchmark items, given as (id, text).
-
-    Items of fewer than ``SHINGLE_WORDS`` words are too short to tell and are left out.
-    """
+    """A searchable block of benchmark items, given as (id, text). Items without words are in no document."""
 
-    def __init__(self, items: list[tuple[int, str | None]]):
+    def __init__(self, items: list[tuple[int, str | None]], threshold: float = THRESHOLD):
         plain = [(i, plain_words(text)) for i, text in items]
-        self.items = [(i, shingles(p)) for i, p in plain if p.count(b" ") >= SHINGLE_WORDS - 1]
-        hashes = [WordTable([p]).runs(SHINGLE_WORDS) for _, p in plain if p.count(b" ") >= SHINGLE_WORDS - 1]
+        short = [(i, p) for i, p in plain if p and all_needed(p, threshold)]
+        # By number of words: the hash of the first words of each short item, in order, and the items.
+        self.short: dict[int, tuple[np.ndarray, list[tuple[int, bytes]]]] = {}
+        for words in {min(SHINGLE_WORDS, p.count(b" ") + 1) for _, p in short}:
+            own = [(i, p) for i, p in short if min(SHINGLE_WORDS, p.count(b" ") + 1) == words]
+            first = np.array([WordTable([p]).runs(words)[0] for _, p in own], np.uint64)
+            order = np.argsort(first)
+            self.short[words] = first[order], [own[k] for k in order]
+        plain = [(i, p) for i, p in plain if p and not all_needed(p, threshold)]
+        self.items = [(i, shingles(p)) for i, p in plain]
+        hashes = [WordTable([p]).runs(SHINGLE_WORDS) for _, p in plain]
         classes: dict[int, list[int]] = defaultdict(list)
         for k, h in enumerate(hashes):
             classes[int(np.ceil(np.log(len(h)) / np.log(1.5)))].append(k)
@@ -122,6 +143,14 @@ class BenchmarkIndex:
                         stop = min(start + part.width * STEP + SHINGLE_WORDS, len(table.owner)) - 1
                         pairs.update((doc, item) for doc in range(table.owner[start], table.owner[stop] + 1))
         found: list[list[tuple[int, float]]] = [[] for _ in texts]
+        for words, (first, items) in self.short.items():
+            runs = table.runs(words)
+            left, right = np.searchsorted(first, runs, "left"), np.searchsorted(first, runs, "right")
+            at = np.flatnonzero(right > left)
+            for doc, k in sorted({(int(table.owner[i]), k) for i in at for k in range(left[i], right[i])}):
+                name, item = items[k]
+                if holds(plain[doc], item):
+                    found[doc].append((name, 1.0))
         wanted = defaultdict(list)
         for doc, item in pairs:
             wanted[doc].append(item)
@@ -147,12 +176,12 @@ def contained_items(index: BenchmarkIndex, text: str = "text", threshold: float
     return search(F.col(text))
 
 
-def benchmark_blocks(benchmark: DataFrame, size: int = BLOCK_ITEMS):
-    """Indexes over the whole benchmark (``item_id``, ``text``), each of about ``size`` items."""
+def benchmark_blocks(benchmark: DataFrame, size: int = BLOCK_ITEMS, threshold: float = THRESHOLD):
+    """Indexes over the whole benchmark (``item_id``, ``text``), each of about ``size`` items, one after another."""
     blocks = max(1, -(-benchmark.count() // size))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     for k in range(blocks):
-        yield BenchmarkIndex([tuple(r) for r in benchmark.where(block == k).select("item_id", "text").collect()])
+        yield BenchmarkIndex([tuple(r) for r in benchmark.where(block == k).select("item_id", "text").collect()], threshold)
 
 
 def contaminated_documents(
@@ -165,16 +194,16 @@ def contaminated_documents(
     """
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text_"))
     found = None
-    for index in benchmark_blocks(benchmark):
-        part = rows.select(id_col, F.inline(contained_items(index, "text_", threshold)))
+    for index in benchmark_blocks(benchmark, threshold=threshold):
+        part = stored(rows.select(id_col, F.inline(contained_items(index, "text_", threshold))), "contamination")
         found = part if found is None else found.unionByName(part)
     return found
 
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents, all columns kept, that contain no benchmark item."""
-    for index in benchmark_blocks(benchmark):
-        docs = docs.where(F.size(contained_items(index, text_col)) == 0)
+    for number, index in enumerate(benchmark_blocks(benchmark)):
+        docs = (stored(docs, "uncontaminated") if number else docs).where(F.size(contained_items(index, text_col)) == 0)
     return docs
 
 

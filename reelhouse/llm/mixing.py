@@ -116,7 +116,7 @@ def mix_documents(
     source_col: str = "source",
     seed: int = 7,
 ) -> DataFrame:
-    """How often to take each document: its id, ``size``, ``source_size``, ``target`` and ``copies``.
+    """How often to take each document: its id, ``source``, ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``size`` defaults to the number of words (0 for NULL and empty texts).
     Copies run from 0 to ``MAX_COPIES``. The draws come from a hash of the id, so reruns
@@ -161,19 +161,34 @@ def mix_documents(
     for more in settled[1:]:
         all_rows = all_rows.unionByName(more)
     copies = (F.col("sure") + F.col("chance")).cast("int")
-    return all_rows.select(F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"))
+    return all_rows.select(F.col("id").alias(id_col), "source", "size", "source_size", "target", copies.alias("copies"))
 
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mix itself: each document's row as often as it is taken, all columns kept.
 
-    Rows with equal ids, or without one, are taken equally often.
+    Rows with equal ids, or without one, are taken one by one, each as often as planned for a row of its source and size.
     """
     mixed = mix_documents(docs, id_col=id_col, text_col=text_col, source_col=source_col)
-    copies = mixed.groupBy(F.col(id_col).alias("id")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    mixed = mixed.select(F.col(id_col).alias("id"), "source", "size", "copies")
+    counts = mixed.groupBy("id").agg(F.count("*").alias("n"), F.max("copies").alias("copies"))
+    counts = stored(counts.where("n > 1 OR id IS NULL OR copies > 0"), "mix-copies")
+    shared = counts.where("n > 1 OR id IS NULL").select(F.col("id").alias("shared"))
     # A whole row travels as one column, so that no name in it can clash.
     rows = docs.select(F.col(id_col).alias("own"), F.struct("*").alias("doc"))
-    taken = rows.join(copies, rows.own.eqNullSafe(copies.id))
+    taken = rows.join(counts.where("n = 1 AND id IS NOT NULL"), F.col("own") == F.col("id")).select("doc", "copies")
+    if not shared.isEmpty():
+        # Rows that share an id are matched with their plans by source, size and number.
+        alike = ["id", "source", "size"]
+        plans = mixed.join(shared, F.col("id").eqNullSafe(F.col("shared")), "left_semi")
+        plans = plans.withColumn("n", F.row_number().over(Window.partitionBy(*alike).orderBy("copies")))
+        own = docs.select(
+            F.col(id_col).alias("own"), F.col(source_col).alias("own_source"), word_count(text_col).alias("own_size"), F.struct("*").alias("doc")
+        ).join(shared, F.col("own").eqNullSafe(F.col("shared")), "left_semi")
+        order = Window.partitionBy("own", "own_source", "own_size").orderBy(F.xxhash64("doc"))
+        own = own.withColumn("own_n", F.row_number().over(order))
+        same = [F.col(f"own_{c}" if c != "id" else "own").eqNullSafe(F.col(c)) for c in alike]
+        taken = taken.unionByName(own.join(plans, [*same, F.col("own_n") == F.col("n")]).where("copies > 0").select("doc", "copies"))
     return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 

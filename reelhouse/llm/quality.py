@@ -129,8 +129,9 @@ def train_quality(
     total = marked.count()
     share = min(1.0, max_rows / max(1, total))
     in_sample = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(in_sample)
-    rows = rows.select("id", statistics("text").alias("x")).join(marked.where(in_sample), "id")
+    # The sample of labels is bounded by max_rows, so only texts that have a label are measured.
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(marked.where(in_sample)), "id")
+    rows = rows.select("label", statistics("text").alias("x"))
     size = range(len(STATISTICS))
     sums = [F.sum(F.col("x")[i]) for i in size]
     products = [F.sum(F.col("x")[i] * F.col("x")[j]) for i in size for j in size]

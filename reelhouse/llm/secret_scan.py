@@ -2,7 +2,7 @@
 
 Known formats are assignments to names like ``password``, access keys and long
 hexadecimal strings. Every other long unbroken string is a candidate: a window slides
-over it while the counts of the window's characters are kept up to date, and the
+over it while the sum that its entropy follows from is kept up to date, and the
 string is reported if the Shannon entropy of any window passes the limit for the
 string's class of characters, unless an allow-list pattern covers it.
 """
@@ -47,6 +47,14 @@ WORD = "[A-Z]?[a-z]+(?:[A-Z][a-z]+){0,4}[0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]+|[a-z]
 NO_NAME = f"{PART}{{15}}|(?<!{PART})(?!(?:{WORD})(?!{PART})){PART}"
 
 
+#: Items of a long array that are worked on together, as appending to an array copies it.
+SLICE = 256
+
+
+def in_slices(array: Column) -> Column:
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), F.lit(SLICE)), lambda i: F.slice(array, i, SLICE))
+
+
 def _positions(kind: str, text: str, regex: str, keep: Column, detail: Column) -> Column:
     """Spans (start, place of the kind, end) of a regular expression's matches in ``text`` for which ``keep`` holds.
 
@@ -69,7 +77,18 @@ def _positions(kind: str, text: str, regex: str, keep: Column, detail: Column) -
             end.alias("at"), F.when(counts, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans")
         )
 
-    spans = F.aggregate(sizes, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+    def whole_slice(done: Column, part: Column) -> Column:
+        own = F.aggregate(part, F.struct(done["at"].alias("at"), none.alias("spans")), step)
+        # A one-element array hands the slice's spans on, so that they are worked out once.
+        return F.transform(
+            F.array(own), lambda o: F.struct(o["at"].alias("at"), F.array_append(done["parts"], o["spans"]).alias("parts"))
+        )[0]
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start: int, place: int, end: int>>>").alias("parts"))
+    # Likewise for the array itself: each slice would work it out again.
+    spans = F.transform(
+        F.array(sizes), lambda whole: F.aggregate(in_slices(whole), start, whole_slice, lambda done: F.flatten(done["parts"]))
+    )[0]
     return F.when(F.col(text).rlike(regex), spans).otherwise(none)
 
 
@@ -144,9 +163,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.array_sort(known).alias("known"),
         _positions("entropy", "text", CANDIDATE, is_random, random).alias("random"),
     )
-    apart = F.filter(
-        "random", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))
-    )
+    meets = lambda a, start, end: (a["start"] < end) & (start < a["end"])
+
+    def apart_in(part: Column) -> Column:
+        """The random strings of a slice that overlap none of the known spans near it."""
+        near = F.filter("known", lambda k: meets(k, F.element_at(part, 1)["start"], F.element_at(part, -1)["end"]))
+        return F.transform(F.array(near), lambda own: F.filter(part, lambda r: ~F.exists(own, lambda k: meets(k, r["start"], r["end"]))))[0]
+
+    nobody = F.array().cast("array<struct<start: int, place: int, end: int>>")
+    apart = F.when(F.size("random") > 0, F.flatten(F.transform(in_slices(F.col("random")), apart_in))).otherwise(nobody)
     return found.select(F.col("id").alias(id_col), "known", F.array_sort(F.concat("known", apart)).alias("spans"))
 
 

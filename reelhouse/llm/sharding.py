@@ -1,9 +1,10 @@
 """Shards of even size that keep linked documents together.
 
-Balanced label propagation: documents start in shards dealt by a hash. Every group
-of linked documents votes, by size, for one shard and moves there as a whole, as far as
-the shard's quota allows, or else to any shard with room. One vote settles a group, as all
-its members are linked. A group larger than a shard fills one shard after another.
+Balanced label propagation: documents start in shards dealt by a hash. In each round, linked
+documents look where most of their neighbours stand, by size, and move there as far as the
+shard's quota allows; the room that they leave is free for the next round. When nobody finds room
+any more, groups that are still apart move as a whole to any shard with room.
+A group larger than a shard fills one shard after another.
 Documents without links then fill the shards up to one level, large ones first.
 """
 
@@ -51,6 +52,28 @@ def _loads(rows: DataFrame, shards: int) -> list[int]:
     return [held.get(s, 0) for s in range(shards)]
 
 
+def move_to_neighbours(linked: DataFrame, shards: int, quota: float, parts: int) -> DataFrame:
+    """Rounds of moves of rows (id, grp, size, shard) towards the shard that holds most of their group.
+
+    Rows of one group that start in one shard move together. A move always makes a group's parts more uneven,
+    so the rounds end.
+    """
+    cells = linked.groupBy("grp", F.col("shard").alias("home")).agg(F.sum("size").alias("size"))
+    cells = stored(cells.select("*", F.col("home").alias("shard")), "shard-cells")
+    while True:
+        room = F.get(F.array(*(F.lit(float(quota - load)) for load in _loads(cells, shards))), "goal")
+        votes = cells.groupBy("grp", "shard").agg(F.sum("size").alias("votes"))
+        most = F.max(F.struct("votes", (-F.col("shard")).alias("low")))["low"]
+        wishes = cells.join(votes.groupBy("grp").agg((-most).alias("goal")), "grp").where("shard <> goal")
+        wishes = total_before(wishes, "size", ["goal"], ["grp", "home"], parts, "ahead")
+        moves = stored(wishes.where(F.col("ahead") + F.col("size") <= room).select("grp", "home", "goal"), "shard-round")
+        if moves.isEmpty():
+            break
+        cells = cells.join(moves, ["grp", "home"], "left")
+        cells = stored(cells.select("grp", "home", "size", F.coalesce("goal", "shard").alias("shard")), "shard-cells")
+    return linked.withColumnRenamed("shard", "home").join(cells.select("grp", "home", "shard"), ["grp", "home"]).drop("home")
+
+
 def pack(
     groups: list[tuple[int, int]], shards: int, quota: int, spare: float
 ) -> tuple[list[list[tuple[int, int, int]]], list[int]]:
@@ -89,7 +112,10 @@ def pack(
 
 
 def propagate(linked: DataFrame, shards: int, total: int, parts: int) -> DataFrame:
-    """Move rows (id, grp, size, shard) so that each group stands in one shard, or in few if none has room for it."""
+    """Move whole groups of rows (id, grp, size, shard) so that each stands in one shard, or in few if none has room for it.
+
+    A group that is together already stays where it is, as far as the large groups leave it room.
+    """
     votes = linked.groupBy("grp", "shard").agg(F.sum("size").alias("votes"))
     most = F.max(F.struct("votes", (-F.col("shard")).alias("low")))["low"]
     groups = stored(votes.groupBy("grp").agg(F.sum("votes").alias("size"), (-most).alias("goal")), "shard-groups")
@@ -164,6 +190,9 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     parts = 1 + count // ORDERED_ROWS
     linked = rows.where("linked").drop("linked")
+    held = linked.agg(F.sum("size")).first()[0]
+    if held:
+        linked = stored(move_to_neighbours(linked, shards, max(QUOTA * total, held) / shards, parts), "shard-linked")
     linked = propagate(linked, shards, total, parts)
     loads = _loads(linked, shards)
 
@@ -201,13 +230,19 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id
 def with_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, all columns kept, with their ``shard`` and ``slot`` (which replace columns of these names)."""
     placed = shard_documents(docs, shards, id_col, text_col)
+    own = Window.partitionBy("id", "crc")
     placed = placed.select(F.col(id_col).alias("id"), F.col("text_crc32").alias("crc"), "shard", "slot")
-    # A repeated row has several slots; they all go to one copy of it.
-    texts = docs.drop("shard", "slot").dropDuplicates([id_col, text_col])
-    # A whole row travels as one column, so that no name in it can clash.
-    rows = texts.select(F.col(id_col).alias("own"), F.crc32(text_col).alias("own_crc"), F.struct("*").alias("doc"))
+    placed = placed.withColumn("place", F.row_number().over(own.orderBy("shard", "slot")))
+    # Equal rows travel once, with the number of their places. Rows with one id and text that differ otherwise
+    # take the places one after another. A whole row is one column, so that no name in it can clash.
+    rows = docs.drop("shard", "slot")
+    rows = rows.select(F.struct("*").alias("doc")).groupBy("doc").agg(F.count("*").alias("times"))
+    rows = rows.select(F.col(f"doc.`{id_col}`").alias("own"), F.crc32(f"doc.`{text_col}`").alias("own_crc"), "doc", "times")
+    order = Window.partitionBy("own", "own_crc").orderBy(F.xxhash64("doc")).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("last", F.sum("times").over(order))
     same = rows.own.eqNullSafe(placed.id) & rows.own_crc.eqNullSafe(placed.crc)
-    return rows.join(placed, same).select("doc.*", "shard", "slot")
+    here = (placed.place <= rows["last"]) & (placed.place > rows["last"] - rows.times)
+    return rows.join(placed, same & here).select("doc.*", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -187,6 +187,16 @@ def near_duplicate_classes(prints: DataFrame, max_bits: int = MAX_BITS) -> DataF
     )
 
 
+def named_classes(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(id, print) of every document, and (print, class, component_id) of every fingerprint."""
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = stored(rows.select("id", fingerprint("text", shingle_words).alias("print")), "simhash")
+    classes = stored(near_duplicate_classes(rows, max_bits), "simhash-classes")
+    lowest = rows.groupBy("print").agg(F.min("id").alias("low")).join(classes, "print")
+    names = lowest.groupBy("class").agg(F.min("low").alias("component_id"))
+    return rows, classes.join(names, "class").select("print", "class", "component_id")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -198,12 +208,7 @@ def near_duplicates(
     ids each keep their row; a NULL id names no component. Other columns of
     ``docs`` are not read.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = stored(rows.select("id", fingerprint("text", shingle_words).alias("print")), "simhash")
-    classes = stored(near_duplicate_classes(rows, max_bits), "simhash-classes")
-    lowest = rows.groupBy("print").agg(F.min("id").alias("low")).join(classes, "print")
-    names = lowest.groupBy("class").agg(F.min("low").alias("component_id"))
-    named = classes.join(names, "class").select("print", "component_id")
+    rows, named = named_classes(docs, id_col, text_col, shingle_words, max_bits)
     return rows.join(named, "print").select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
@@ -217,12 +222,17 @@ def one_of_each(
     """The documents, all columns kept, without near-duplicates.
 
     Of each group the document with the smallest id stays, once if its row is
-    repeated. Rows with a NULL id can't be told apart and all stay.
+    repeated. If no document of a group has an id, any one of them stays.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    first = found.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    kept = docs.join(first, id_col, "left_semi").dropDuplicates([id_col, text_col])
-    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+    rows, named = named_classes(docs, id_col, text_col, shingle_words, max_bits)
+    first = named.where("component_id IS NOT NULL").select(F.col("component_id").alias(id_col)).distinct()
+    kept = docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
+    if rows.where("id IS NULL").isEmpty():
+        return kept
+    # A whole row travels as one column, so that no name in it can clash.
+    nameless = docs.where(F.col(id_col).isNull()).select(fingerprint(text_col, shingle_words).alias("print"), F.struct("*").alias("doc"))
+    nameless = nameless.join(named.where("component_id IS NULL"), "print").groupBy("class").agg(F.any_value("doc").alias("doc"))
+    return kept.unionByName(nameless.select("doc.*"))
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,6 +35,8 @@ def reference(docs, items):
     for doc, text in docs:
         own = shingles(plain_words(text))
         found += [(doc, i, len(p & own) / len(p)) for i, p in parts if p and len(p & own) >= 0.8 * len(p)]
+        words = [b"", *plain_words(text).split(), b""]  # items of fewer words than a shingle are found whole
+        found += [(doc, i, 1.0) for i, t in items if 0 < len((t or "").split()) < 5 and b" %b " % plain_words(t) in b" ".join(words)]
     return sorted(found, key=str)
 
 
@@ -70,3 +72,28 @@ def test_empty_tables(spark):
     docs, benchmark, _, _ = corpus(spark)
     assert contaminated_documents(docs.where("false"), benchmark).collect() == []
     assert contaminated_documents(docs, benchmark.where("false")).collect() == []
+
+
+def test_items_of_any_length_are_found(spark):
+    words = [f"w{i}" for i in range(4000)]
+    items = [(n, " ".join(words[100 * n : 100 * n + n])) for n in range(1, 10)] + [(10, ""), (11, None)]
+    texts = [f"before {text} after" for _, text in items] + [" ".join(words[100 * n : 100 * n + n - 1]) for n in range(1, 6)]
+    index = decontamination.BenchmarkIndex(items)
+    found = [[i for i, share in hits if share == 1.0] for hits in index.search(texts, 0.8)]
+    assert found == [[n] for n in range(1, 10)] + [[], []] + [[]] * 5
+
+
+def test_every_exact_five_word_item_is_found():
+    items = [(i, " ".join(f"a{i}b{k}" for k in range(5))) for i in range(3000)]
+    texts = [f"some words {text} and more words that follow it here" for _, text in items]
+    found = decontamination.BenchmarkIndex(items).search(texts, 0.8)
+    assert found == [[(i, 1.0)] for i in range(3000)]
+
+
+def test_blocks_are_searched_one_after_another(spark, monkeypatch):
+    monkeypatch.setattr(decontamination.benchmark_blocks, "__defaults__", (2, 0.8))
+    items = spark.createDataFrame([(i, " ".join(f"i{i}w{k}" for k in range(30))) for i in range(6)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"x i{i}w" + f" i{i}w".join(map(str, range(30)))) for i in range(6)] + [(9, "clean")], "doc_id long, text string")
+    found = decontamination.contaminated_documents(docs, items)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(6)]
+    assert [r.doc_id for r in decontamination.without_contamination(docs, items).collect()] == [9]

@@ -79,3 +79,11 @@ def test_take_mix_repeats_rows(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mix_documents(empty).collect() == []
+
+
+def test_rows_without_an_id_are_taken_as_planned(spark):
+    rows = [(None, "word " * (i % 9 + 1), "abc"[i % 3]) for i in range(900)] + [(i, "word " * 5, "c") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    planned = {r.source: r.n for r in mixing.mix_documents(docs).groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("n")).collect()}
+    taken = mixing.take_mix(docs).groupBy("source").agg(F.sum(mixing.word_count("text")).alias("n"))
+    assert {r.source: r.n for r in taken.collect()} == planned

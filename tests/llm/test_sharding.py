@@ -88,3 +88,32 @@ def test_repeated_rows_and_missing_ids(spark):
 
 def test_empty_table(spark):
     assert sharding.shard_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_neighbours_meet_in_rounds_within_quotas(spark, monkeypatch):
+    # A third member stands apart in each group, and only one shard has room: it opens the way for the others in turn.
+    rows = [("a", 2), ("a", 2), ("a", 1), ("b", 1), ("b", 1), ("b", 0), ("c", 0), ("c", 0), ("c", 2)]
+    rows = [(i, grp, 10, shard) for i, (grp, shard) in enumerate(rows)]
+    rows += [(20, "x", 70, 0), (21, "y", 70, 1), (22, "z", 60, 2)]
+    linked = spark.createDataFrame(rows, "id long, grp string, size long, shard int")
+    rounds, stored = [], sharding.stored
+    monkeypatch.setattr(sharding, "stored", lambda df, name: rounds.append(name) or stored(df, name))
+    moved = sharding.move_to_neighbours(linked, 3, 100, 1).collect()
+    assert rounds.count("shard-round") == 4  # nobody moves in the last one
+    assert {(r.grp, r.shard) for r in moved} == {("a", 2), ("b", 1), ("c", 0), ("x", 0), ("y", 1), ("z", 2)}
+    assert len(moved) == len(rows)
+
+
+def test_rows_without_an_id_keep_their_own_columns(spark):
+    rows = [(None, "same", "a"), (None, "same", "b"), (None, "same", "b"), (1, "x", "c"), (1, "x", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    whole = sharding.with_shards(docs, 2).collect()
+    assert sorted(((r.doc_id, r.text, r.source) for r in whole), key=str) == sorted(rows, key=str)
+    assert len({(r.shard, r.slot) for r in whole}) == len(rows)
+
+
+def test_registered_columns(spark, sf001):
+    texts = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").collect()]
+    placed = sharding.document_shards(spark, sf001).orderBy("doc_id").collect()
+    assert {(r.law, r.grown_shard) for r in placed} == {("bytes", None)} and {r.shard for r in placed} == set(range(24))
+    check(placed, texts, 24)

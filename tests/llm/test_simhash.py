@@ -79,3 +79,12 @@ def test_documents_match_a_plain_version(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).collect() == []
+
+
+def test_one_of_several_copies_without_an_id_stays(spark):
+    texts = ["a b c d e f", "a b c d e f", "other words in this one", "g h i j k l", "g h i j k l"]
+    rows = [*((None, t, i) for i, t in enumerate(texts)), (7, "g h i j k l", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, print int")
+    kept = simhash.one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(7, texts[3]), (None, texts[0]), (None, texts[2])], key=str)

@@ -36,3 +36,25 @@ def test_fewer_vectors_than_asked_for(spark):
     assert sorted(map(tuple, got)) == reference(rows, lambda i: i == 0)
     assert vector_search.top_k(vectors(spark, rows[:1]), F.lit(True)).collect() == []
     assert vector_search.top_k(vectors(spark, rows[:1]).where("false"), F.lit(True)).collect() == []
+
+
+def test_repeated_queries_and_vectors_of_other_lengths(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [3.0, 1.0]), (3, [1.0] * 3), (4, [2.0] * 3), (5, None)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.top_k(vectors, F.col("vec_id").isin(0, 3), k=5, scale=1)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 3), (0, 1, 2, 3), (0, 2, 1, 2), (0, 2, 1, 2), (3, 1, 4, 6)]
+
+
+def test_nearest_embeddings_match_brute_force(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/embeddings.parquet").select("vec_id", "embedding").collect()
+    kept = [(r.vec_id, r.embedding) for r in rows if r.embedding and all(x is not None and np.isfinite(x) for x in r.embedding)]
+    ids = np.array([i for i, _ in kept])
+    whole = np.floor(256 * np.array([v for _, v in kept], np.float64)).astype(np.int64)
+    expected = []
+    for at in np.flatnonzero(ids % 50 == 0):
+        scores = whole @ whole[at]
+        best = [k for k in np.lexsort((ids, -scores)) if k != at][:5]
+        expected += [(int(ids[at]), rank + 1, int(ids[k]), int(scores[k])) for rank, k in enumerate(best)]
+    found = vector_search.nearest_embeddings(spark, sf001)
+    assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)

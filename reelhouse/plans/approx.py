@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions import hours_between, month_start
 from reelhouse.plans.current import build_rental_current
 from reelhouse.plans.reports import rentals_with_copy
+from reelhouse.sinks.writes import default_warehouse
 from reelhouse.sources.tables import parquet_sources
 
 # HyperLogLog++ relative standard deviation; 1% keeps 5% error beyond 4 sigma.
@@ -99,3 +100,38 @@ def max_abs_error(exact: int) -> float:
 def heavy_hitter_tolerance(n: int) -> int:
     """The count error allowed on a heavy-hitter estimate over ``n`` rentals."""
     return math.ceil(0.0001 * n)
+
+
+# --- distinct customers of any span of months ----------------------------------------
+
+# Registers of a stored sketch, as a power of two; 2^13 give a relative standard error of about 1%.
+SKETCH_SIZE = 13
+
+
+def customer_sketches(rc: DataFrame) -> DataFrame:
+    """(month_start, customers): a mergeable sketch of each month's renting customers."""
+    rented = rc.where(F.col("customer_id").isNotNull())
+    return rented.groupBy(month_start("rental_date").alias("month_start")).agg(
+        F.hll_sketch_agg("customer_id", F.lit(SKETCH_SIZE)).alias("customers")
+    )
+
+
+def customers_of_spans(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct customers of every span between two of the months, from their sketches alone."""
+    months = sketches.select("month_start")
+    spans = months.withColumnRenamed("month_start", "first_month").join(
+        months.withColumnRenamed("month_start", "last_month"), F.col("first_month") <= F.col("last_month")
+    )
+    inside = spans.join(sketches, F.col("month_start").between(F.col("first_month"), F.col("last_month")))
+    return inside.groupBy("first_month", "last_month").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers_estimate")
+    )
+
+
+def active_customers_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a sketch of each month's customers, and answer every span of months from what is stored."""
+    rc = build_rental_current(parquet_sources(spark, source_dir)["rental"], ["rental_date", "customer_id"])
+    warehouse = default_warehouse(spark)
+    warehouse.ensure_schema()
+    warehouse.publish("customer_month_sketches", customer_sketches(rc))
+    return customers_of_spans(warehouse.read("customer_month_sketches"))

@@ -1,8 +1,9 @@
 """Link documents whose sets of word shingles are alike, by a join in the metric space of Jaccard distances.
 
 1. Candidates. Two linked sets share many of the shingles with their lowest hashes. A set that shares too few of these
-   with other sets has no partner and is left out. The others form regions: sets that share such a shingle, directly
-   or through others. No link leaves its region.
+   with other sets has no partner and is left out. The shingles of the others are counted, and each set is tied to others only
+   by its rarest shingles, as many as a linked set can't avoid. Sets tied directly or through others form a region. No link
+   leaves its region, and passages that many texts quote tie nothing together.
 2. Pivots. A region too large for one task is measured against some of its sets, the pivots. Each set joins the Voronoi
    region of its nearest pivot, and by the triangle inequality also every region near enough to hold a partner.
    Sets far from all pivots form a region of their own. The new regions are treated alike, until all are small or linked
@@ -124,7 +125,7 @@ def lowest(sets: ShingleSets, percent: int) -> np.ndarray:
 def _offer(percent: int, words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Send each set's lowest shingles on their way to meet equal ones.
 
-    Shingles that several sets of one task share are counted there (rows with ``low``, the first of these sets), and travel
+    Shingles that several sets of one task share are counted there (rows with ``done``, the number a set shares), and travel
     once, as ``known``. So a very common passage reaches its meeting place about once for every task.
     """
 
@@ -144,75 +145,87 @@ def _offer(percent: int, words: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                 new = np.ones(len(token), bool)
                 new[1:] = token[1:] != token[:-1]
                 group = np.cumsum(new) - 1
-                size = np.bincount(group) if len(group) else group
-                several = size[group] > 1
-                low = key[new][group]
-                here = pd.DataFrame({"key": key[several], "low": low[several]}).value_counts(sort=False)
-                met = here.index.to_frame()
+                several = (np.bincount(group) if len(group) else group)[group] > 1
+                names, shared = np.unique(key[several], return_counts=True)
+                counted = np.arange(new.sum() + len(names)) >= new.sum()
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.concatenate((token[new], met["key"].to_numpy()))),
-                        pa.array(np.concatenate((key[new], met["key"].to_numpy()))),
-                        pa.array(np.concatenate((key[new], met["low"].to_numpy())), mask=np.arange(new.sum() + len(met)) < new.sum()),
-                        pa.array(np.concatenate((several[new].astype(np.int64), here.to_numpy()))),
+                        pa.array(np.concatenate((token[new], names))),
+                        pa.array(np.concatenate((key[new], names))),
+                        pa.array(np.concatenate((np.zeros(new.sum(), np.int64), shared)), mask=~counted),
+                        pa.array(np.concatenate((several[new], np.zeros(len(names), bool)))),
                     ],
-                    ["token", "key", "low", "known"],
+                    ["token", "key", "done", "known"],
                 )
 
     return run
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, low, shared, bridge) for sets that meet another at a shingle; rows come sorted by shingle and set.
-
-    ``low`` is the first set there. A ``bridge`` row stands for all sets that its task has found to share the shingle.
-    """
+    """(key, shared) for sets that meet another at a shingle; rows come sorted by shingle and set."""
 
     def settle(token, key, known):
+        if not len(token):
+            return pa.RecordBatch.from_arrays([pa.array(key), pa.array(key)], ["key", "shared"])
         new = np.ones(len(token), bool)
         new[1:] = token[1:] != token[:-1]
-        group = np.cumsum(new) - 1
         starts = np.flatnonzero(new)
         ends = np.append(starts[1:], len(token)) - 1
-        several = (key[starts] != key[ends])[group] if len(group) else new
-        rows = pd.DataFrame({"key": key, "low": key[starts][group] if len(group) else key, "bridge": known > 0})[several]
-        found = rows.value_counts(sort=False)
-        at = found.index.to_frame()
-        shared = np.where(at["bridge"], 0, found.to_numpy())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(at["key"].to_numpy(np.int64)), pa.array(at["low"].to_numpy(np.int64)), pa.array(shared.astype(np.int64)), pa.array(at["bridge"].to_numpy(bool))],
-            ["key", "low", "shared", "bridge"],
-        )
+        several = (key[starts] != key[ends])[np.cumsum(new) - 1]
+        # A known shingle has been counted where it came from.
+        names, shared = np.unique(key[several & (known == 0)], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(names), pa.array(shared.astype(np.int64))], ["key", "shared"])
 
     held = [np.zeros(0, np.int64)] * 3
     for batch in batches:
-        low = batch.column(2)
-        done = batch.filter(low.is_valid())
-        yield pa.RecordBatch.from_arrays(
-            [done.column(1), done.column(2), done.column(3), pa.array(np.zeros(done.num_rows, bool))], ["key", "low", "shared", "bridge"]
-        )
-        open_ = batch.filter(low.is_null())
+        done = batch.filter(batch.column(2).is_valid())
+        yield pa.RecordBatch.from_arrays([done.column(1), done.column(2)], ["key", "shared"])
+        open_ = batch.filter(batch.column(2).is_null())
         if not open_.num_rows:
             continue
-        rows = [np.concatenate((h, open_.column(i).to_numpy())) for h, i in zip(held, (0, 1, 3))]
+        columns = (open_.column(0), open_.column(1), open_.column(3).cast(pa.int64()))
+        rows = [np.concatenate((h, c.to_numpy())) for h, c in zip(held, columns)]
         last = np.searchsorted(rows[0], rows[0][-1])
         yield settle(*(r[:last] for r in rows))
         held = [r[last:] for r in rows]
     yield settle(*held)
 
 
-def candidate_regions(texts: DataFrame, sets: DataFrame, percent: int, words: int) -> DataFrame:
-    """(region, key) of the sets that may have a partner. ``texts`` has one column; ``sets`` has ``key`` and ``size``."""
-    offered = texts.mapInArrow(_offer(percent, words), "token long, key long, low long, known long")
-    met = offered.repartition("token").sortWithinPartitions("token", "key").mapInArrow(_meet, "key long, low long, shared long, bridge boolean")
-    met = stored(met.groupBy("key", "low", "bridge").agg(F.sum("shared").alias("shared")), "shared-shingles")
+def able_sets(texts: DataFrame, sets: DataFrame, percent: int, words: int) -> DataFrame:
+    """The ``key`` of each set that may have a partner. ``texts`` has one column; ``sets`` has ``key`` and ``size``."""
+    offered = texts.mapInArrow(_offer(percent, words), "token long, key long, done long, known boolean")
+    met = offered.repartition("token").sortWithinPartitions("token", "key").mapInArrow(_meet, "key long, shared long")
     shared = met.groupBy("key").agg(F.sum("shared").alias("shared")).join(sets, "key")
     # Whole-number form of least_shared.
     enough = F.ceil(F.ceil(F.col("size") * percent / 100) / 5)
-    able = stored(shared.where(F.col("shared") >= enough).select("key"), "able-sets")
-    edges = met.where("bridge").select("key", "low").unionByName(met.where("NOT bridge").join(able, "key", "left_semi").select("key", "low"))
-    found = connected_components(edges.select(F.col("key").alias("src"), F.col("low").alias("dst")))
-    return stored(able.join(found, able.key == found.node).select(F.col("component").alias("region"), "key"), "regions")
+    return stored(shared.where(F.col("shared") >= enough).select("key"), "able-sets")
+
+
+def candidate_regions(texts: DataFrame, percent: int, words: int) -> DataFrame:
+    """(region, key) of sets that may have a partner, from each ``key``'s ``size`` and packed ``text``.
+
+    Of the shingles that linked sets share, the first one in any common order is among the first size - o + 1 of each,
+    where ``o`` is the least number that a set of this size shares. With the rarest first, few sets meet there.
+    """
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, size, lines = batch.column(0).to_numpy(), batch.column(1).to_numpy(), unpacked(batch.column(2).to_pylist())
+            for a, b in in_chunks(lines, 2_000_000):
+                sets = ShingleSets(lines[a:b], words)
+                columns = keys[a:b][sets.owner], size[a:b][sets.owner], sets.hashes.view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "size", "token"])
+
+    rows = stored(texts.select("key", "size", "text").mapInArrow(shingles, "key long, size long, token long"), "set-shingles")
+    common = stored(rows.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "common-shingles")
+    own = Window.partitionBy("key")
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("sets", "token"))
+    first = spread_join(rows, common, "token").select("key", "token", "size", place.alias("place"))
+    first = first.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
+    first = stored(first.select("key", "token"), "rarest-shingles")
+    ties = spread_join(first, stored(first.groupBy("token").agg(F.min("key").alias("low")), "tied-sets"), "token")
+    found = connected_components(ties.select(F.col("key").alias("src"), F.col("low").alias("dst")))
+    return stored(found.select(F.col("component").alias("region"), F.col("node").alias("key")), "regions")
 
 
 # --- pivots and regions ---------------------------------------------------------------
@@ -435,9 +448,10 @@ def similar_documents(
     rows = stored(rows.select("row", "id", "set.*"), "shingle-sets")
     filled = rows.where("size > 0")
     sets = stored(filled.groupBy("key").agg(F.min("row").alias("row"), F.max("size").alias("size"), F.min("id").alias("id")), "distinct-sets")
-    regions = candidate_regions(docs.select(text_col), sets.select("key", "size"), percent, words)
-    one = sets.join(regions.select("key").distinct(), "key", "left_semi").select("key", "row")
+    able = able_sets(docs.select(text_col), sets.select("key", "size"), percent, words)
+    one = sets.join(able, "key", "left_semi").select("key", "row")
     texts = stored(rows.join(one, ["key", "row"]).select("key", "size", "text"), "candidate-texts")
+    regions = candidate_regions(texts, percent, words)
     labels = connected_components(similarity_links(regions, texts, percent, words, region_shingles))
 
     named = sets.join(labels, sets.key == labels.node, "left").select("key", "id", F.coalesce("component", "key").alias("label"))

@@ -1,6 +1,7 @@
 """Branch operations reports: late returns, copies in short supply, the fact at
 store-month grain, customers coming back after a long gap, late-arriving months,
-copies checked out before their return, film payback and understaffed hours."""
+copies checked out before their return, film payback, understaffed hours and
+copies to move between stores."""
 
 from __future__ import annotations
 
@@ -339,3 +340,82 @@ STORE_STAFFING_GAPS_SQL = _RC + """
 SELECT b.*, coalesce(c.n, 0) AS active_clerks, b.rentals / c.n AS rentals_per_clerk
 FROM busy b LEFT JOIN clerks c ON b.store_id = c.store_id
 """
+
+
+# --- film_copy_transfers ---------------------------------------------------------------------
+
+
+def copy_targets(rc: DataFrame, inventory: DataFrame) -> DataFrame:
+    """How many copies of a film each of its stores has and should have.
+
+    A film's copies are dealt in proportion to the rentals of each store's copies. Copies left over after rounding
+    down go one each to the stores with the greatest remainders, then the smallest ids. Films never rented are left out.
+    """
+    rented = rc.where("inventory_id IS NOT NULL").groupBy("inventory_id").agg(F.count("*").alias("rentals"))
+    held = inventory.select("inventory_id", "film_id", "store_id").join(rented, "inventory_id", "left")
+    held = held.groupBy("film_id", "store_id").agg(
+        F.count("*").alias("copies"), F.coalesce(F.sum("rentals"), F.lit(0)).alias("rentals")
+    )
+    film = Window.partitionBy("film_id")
+    held = held.withColumn("all_rentals", F.sum("rentals").over(film)).withColumn("all_copies", F.sum("copies").over(film))
+    shares = held.where("all_rentals > 0").selectExpr(
+        "*", "all_copies * rentals DIV all_rentals AS whole", "all_copies * rentals % all_rentals AS remainder"
+    )
+    left_over = F.col("all_copies") - F.sum("whole").over(film)
+    turn = F.row_number().over(film.orderBy(F.desc("remainder"), "store_id"))
+    target = F.col("whole") + (turn <= left_over).cast("long")
+    return shares.select("film_id", "store_id", "copies", target.alias("target"))
+
+
+def build_film_copy_transfers(rc: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Moves after which every store has its target of each film.
+
+    A film's surplus copies are numbered by giving store and its missing ones by receiving store. Between two numbers at
+    which a store's turn begins, giver and receiver stay the same, so one pass over these numbers finds all moves.
+    """
+    spare = F.col("copies") - F.col("target")
+    off = copy_targets(rc, inventory).withColumn("spare", spare).where("spare <> 0").withColumn("gives", F.col("spare") > 0)
+    before = Window.partitionBy("film_id", "gives").orderBy("store_id").rowsBetween(Window.unboundedPreceding, -1)
+    turns = off.withColumn("start", F.coalesce(F.sum(F.abs("spare")).over(before), F.lit(0)))
+    turns = turns.groupBy("film_id", "start").agg(
+        F.max(F.when(F.col("gives"), F.col("store_id"))).alias("giver"),
+        F.max(F.when(~F.col("gives"), F.col("store_id"))).alias("receiver"),
+        F.sum(F.when(F.col("gives"), F.col("spare"))).alias("given"),
+    )
+    film = Window.partitionBy("film_id")
+    order = film.orderBy("start")
+    stop = F.coalesce(F.lead("start").over(order), F.sum("given").over(film))
+    return turns.select(
+        F.col("film_id").cast("long"),
+        F.last("giver", ignorenulls=True).over(order).cast("long").alias("from_store_id"),
+        F.last("receiver", ignorenulls=True).over(order).cast("long").alias("to_store_id"),
+        (stop - F.col("start")).alias("copies"),
+    )
+
+
+def film_copy_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copies to move between stores, so that each has the share of a film's copies that it has of the film's rentals."""
+    src = parquet_sources(spark, source_dir)
+    return build_film_copy_transfers(build_rental_current(src["rental"], ["inventory_id"]), src["inventory"])
+
+
+FILM_COPY_TRANSFERS_SQL = _RC + """
+, held AS (
+  SELECT i.film_id, i.store_id, count(DISTINCT i.inventory_id) AS copies, count(rc.rental_id) AS r
+  FROM inventory i LEFT JOIN rc ON rc.inventory_id = i.inventory_id GROUP BY 1, 2)
+, film_total AS (SELECT film_id, sum(copies)::BIGINT AS c, sum(r)::BIGINT AS total FROM held GROUP BY 1 HAVING sum(r) > 0)
+, share AS (SELECT held.*, c, c * r // total AS whole, c * r % total AS rest FROM held JOIN film_total USING (film_id))
+, goal AS (
+  SELECT film_id, store_id, copies, whole + CASE WHEN
+           row_number() OVER (PARTITION BY film_id ORDER BY rest DESC, store_id)
+           <= c - sum(whole) OVER (PARTITION BY film_id) THEN 1 ELSE 0 END AS target
+  FROM share)
+, giving AS (
+  SELECT film_id, store_id, unnest(range(copies - target)) AS k FROM goal WHERE copies > target)
+, missing AS (
+  SELECT film_id, store_id, unnest(range(target - copies)) AS k FROM goal WHERE copies < target)
+, g AS (SELECT *, row_number() OVER (PARTITION BY film_id ORDER BY store_id, k) AS n FROM giving)
+, m AS (SELECT *, row_number() OVER (PARTITION BY film_id ORDER BY store_id, k) AS n FROM missing)
+SELECT g.film_id, g.store_id AS from_store_id, m.store_id AS to_store_id, count(*) AS copies
+FROM g JOIN m ON g.film_id = m.film_id AND g.n = m.n GROUP BY 1, 2, 3
+"""

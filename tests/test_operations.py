@@ -4,6 +4,7 @@ import pytest
 
 from reelhouse.plans import customers, films, operations
 from reelhouse.plans.current import build_rental_current
+from reelhouse.sources.tables import parquet_sources
 from tests.fixtures import frame
 from tests.oracle import assert_same_rows, duck
 
@@ -18,6 +19,7 @@ CASES = [
     ("copy_custody_conflicts", operations.copy_custody_conflicts, operations.COPY_CUSTODY_CONFLICTS_SQL),
     ("film_copy_payback", operations.film_copy_payback, operations.FILM_COPY_PAYBACK_SQL),
     ("store_staffing_gaps", operations.store_staffing_gaps, operations.STORE_STAFFING_GAPS_SQL),
+    ("film_copy_transfers", operations.film_copy_transfers, operations.FILM_COPY_TRANSFERS_SQL),
     ("film_rating_mix_by_country", films.film_rating_mix_by_country, films.FILM_RATING_MIX_BY_COUNTRY_SQL),
     ("rental_customer_as_of", customers.rental_customer_as_of, customers.RENTAL_CUSTOMER_AS_OF_SQL),
 ]
@@ -80,3 +82,28 @@ def test_a_rental_gets_the_customer_record_of_its_time(spark):
     got = customers.build_rental_customer_as_of(build_rental_current(frame(spark, "rental", rows)), renter)
     assert {r.rental_id: r.name for r in got.collect()} == {0: None, 1: "Ada Old", 2: "Ada Old", 3: "Ada New", 8: None, 9: None}
     assert got.count() == 6
+
+
+def test_copies_move_to_where_a_film_is_rented(spark):
+    # Film 1: stores 1, 2 and 3 hold 4, 2 and 1 copies and have 0, 1 and 2 rentals; film 2 was never rented.
+    stores = [1, 1, 1, 1, 2, 2, 3]
+    copies = [dict(inventory_id=i, film_id=1, store_id=s) for i, s in enumerate(stores)]
+    copies += [dict(inventory_id=10 + i, film_id=2, store_id=i) for i in range(3)]
+    rentals = [dict(rental_id=i, inventory_id=c, rental_date=D("2024-01-01")) for i, c in enumerate((4, 6, 6, None, 99))]
+    rc, inventory = build_rental_current(frame(spark, "rental", rentals)), frame(spark, "inventory", copies)
+    targets = {r.store_id: r.target for r in operations.copy_targets(rc, inventory).collect()}
+    assert targets == {1: 0, 2: 2, 3: 5}
+    assert [tuple(r) for r in operations.build_film_copy_transfers(rc, inventory).collect()] == [(1, 1, 3, 4)]
+
+
+def test_every_store_ends_with_its_target(spark, sf001):
+    src = parquet_sources(spark, sf001)
+    rc = build_rental_current(src["rental"], ["inventory_id"])
+    change = {(r.film_id, r.store_id): r.target - r.copies for r in operations.copy_targets(rc, src["inventory"]).collect()}
+    moves = operations.build_film_copy_transfers(rc, src["inventory"]).collect()
+    assert moves and all(m.copies > 0 for m in moves)
+    for m in moves:
+        change[m.film_id, m.from_store_id] += m.copies
+        change[m.film_id, m.to_store_id] -= m.copies
+    assert not any(change.values())
+    assert not {(m.film_id, m.from_store_id) for m in moves} & {(m.film_id, m.to_store_id) for m in moves}

@@ -9,6 +9,10 @@ together, and all but the earliest are repeats.
 Windows that already repeat within the documents that a task reads together are marked
 there and don't travel, so a passage or document with very many copies reaches its
 buckets about once for every task.
+
+A line that very many documents hold among words of their own would fill one bucket without end. The
+text bound for each bucket is therefore measured first. The windows of a bucket above ``BUCKET_LIMIT`` travel
+as 128-bit hashes, dealt by these over as many parts as the bucket needs, where equal windows still meet.
 """
 
 from __future__ import annotations
@@ -33,6 +37,9 @@ RUN = 4
 #: Characters of text for each bucket. The packed strings overlap, so a bucket holds about three times as many.
 BUCKET_CHARS = 1_000_000
 
+#: Characters of packed strings above which a bucket is split into parts of about this size.
+BUCKET_LIMIT = 10_000_000
+
 #: Characters of text in which a task looks for repeats at once.
 CHUNK_CHARS = 3_000_000
 
@@ -40,20 +47,23 @@ CHUNK_CHARS = 3_000_000
 SPANS = "id long, tag long, start int, stop int"
 
 
-def repeats(table: WordTable, at: np.ndarray, place: np.ndarray, window: int) -> np.ndarray:
-    """Which of the windows that start at words ``at`` equal one with a lower ``place``.
+def window_hashes(table: WordTable, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit hashes of each window that starts at words ``at``."""
+    return tuple(table.runs(window, factor)[at] for factor in WORD_FACTORS)
+
 
-    ``place`` belongs to ``at`` and tells the order of windows in the corpus. The first of equal
-    windows in ``at`` must have the lowest place. Windows are compared by 128 bits of hash.
+def repeats(high: np.ndarray, low: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which windows, given by their hashes, equal one with a lower ``place``.
+
+    ``place`` tells the order of windows in the corpus. The first of equal windows must have the lowest place.
     """
-    high, low = (table.runs(window, factor)[at] for factor in WORD_FACTORS)
     order = np.argsort(high, kind="stable")
     if np.any((high[order][1:] == high[order][:-1]) & (low[order][1:] != low[order][:-1])):
-        order = np.lexsort((np.arange(len(at)), low, high))
+        order = np.lexsort((np.arange(len(high)), low, high))
     high, low, ranked = high[order], low[order], place[order]
-    new = np.concatenate(([True], (high[1:] != high[:-1]) | (low[1:] != low[:-1])))[: len(at)]
-    first = np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))
-    out = np.zeros(len(at), bool)
+    new = np.concatenate(([True], (high[1:] != high[:-1]) | (low[1:] != low[:-1])))[: len(high)]
+    first = np.maximum.accumulate(np.where(new, np.arange(len(high)), 0))
+    out = np.zeros(len(high), bool)
     out[order] = ranked > ranked[first]
     return out
 
@@ -74,11 +84,48 @@ def merged_spans(ids: np.ndarray, tags: np.ndarray, starts: np.ndarray, window:
     }
 
 
-def pack_windows(ids: np.ndarray, tags: np.ndarray, texts: list[bytes], buckets: int, window: int):
-    """Split the windows of some documents into repeats among them and packed strings for the buckets.
+def minimisers(table: WordTable, window: int) -> np.ndarray:
+    """The least hash of the short runs in the window from each word on."""
+    return sliding_min(table.runs(RUN), window - RUN + 1)
+
+
+def bucket_chars(texts: list[bytes], buckets: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets to which some texts send strings, and about how many characters each gets. Copies count once."""
+    table = WordTable(texts)
+    at = table.whole(window)
+    if not len(at):
+        return at, at
+    least = minimisers(table, window)[at]
+    a, b = stretches(np.diff(at) != 1, least[1:] != least[:-1])
+    _, once = np.unique(table.runs(window)[at[a]], return_index=True)
+    a, b = a[once], b[once]
+    found, where = np.unique((least[a] % np.uint64(buckets)).astype(np.int64), return_inverse=True)
+    return found, np.bincount(where, table.ends[at[b] + window - 1] - table.starts[at[a]]).astype(np.int64)
+
+
+def parts_of(bucket: np.ndarray, split: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Into how many parts each bucket is split, by ``split``: buckets in ascending order and their parts."""
+    known, parts = split
+    if not len(known):
+        return np.ones(len(bucket), np.int64)
+    at = np.minimum(np.searchsorted(known, bucket), len(known) - 1)
+    return np.where(known[at] == bucket, parts[at], 1)
+
+
+def by_value(values: np.ndarray) -> list[np.ndarray]:
+    """Positions of each distinct value, ascending."""
+    order = np.argsort(values, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(values[order])) + 1) if len(values) else []
+
+
+def pack_windows(
+    ids: np.ndarray, tags: np.ndarray, texts: list[bytes], buckets: int, split: tuple[np.ndarray, np.ndarray], window: int
+):
+    """Split the windows of some documents into repeats among them and what the buckets get.
 
     Yields (bucket, packed strings, packed places, packed spans). The first row has the spans of the
-    repeats; it goes to the first bucket if there is nothing else to send.
+    repeats; it goes to the first bucket if there is nothing else to send. Parts of split buckets get
+    hashes among the places instead of strings, and are numbered from ``buckets`` on.
     """
     order = np.lexsort((tags, ids))
     ids, tags, texts = ids[order], tags[order], [texts[i] for i in order]
@@ -90,7 +137,8 @@ def pack_windows(ids: np.ndarray, tags: np.ndarray, texts: list[bytes], buckets:
     same = np.concatenate(([False], (ids[1:] == ids[:-1]) & (tags[1:] == tags[:-1])))
     model = np.maximum.accumulate(np.where(same, 0, np.arange(len(ids))))
     owner, start = table.owner[at], at - table.first[table.owner[at]]
-    repeated = repeats(table, at, table.first[model[owner]] + start, window)
+    high, low = window_hashes(table, at, window)
+    repeated = repeats(high, low, table.first[model[owner]] + start)
     spans = merged_spans(ids[owner[repeated]], tags[owner[repeated]], start[repeated], window)
     pack = zstandard.ZstdCompressor(level=3).compress
     spans = pack(np.concatenate([x.astype(np.int64) for x in spans.values()]).tobytes())
@@ -98,19 +146,31 @@ def pack_windows(ids: np.ndarray, tags: np.ndarray, texts: list[bytes], buckets:
         yield 0, None, None, spans
         return
 
-    left, owner, start = at[~repeated], owner[~repeated], start[~repeated]
-    least = sliding_min(table.runs(RUN), window - RUN + 1)[left]
-    a, b = stretches(np.diff(left) != 1, least[1:] != least[:-1])
-    bucket = (least[a] % np.uint64(buckets)).astype(np.int64)
-    by_bucket = np.argsort(bucket, kind="stable")
-    for group in np.split(by_bucket, np.flatnonzero(np.diff(bucket[by_bucket])) + 1):
+    least = minimisers(table, window)[at]
+    bucket = (least % np.uint64(buckets)).astype(np.int64)
+    parts = parts_of(bucket, split)
+
+    dealt = np.flatnonzero(~repeated & (parts > 1))
+    part = bucket[dealt] + buckets * (1 + (high[dealt] % parts[dealt].astype(np.uint64)).astype(np.int64))
+    for group in by_value(part):
+        rows = dealt[group]
+        docs = owner[rows]
+        places = [np.diff(ids[docs], prepend=0), tags[docs], start[rows], high[rows].view(np.int64), low[rows].view(np.int64)]
+        yield int(part[group[0]]), None, pack(np.concatenate(places).tobytes()), spans
+        spans = None
+
+    sent = np.flatnonzero(~repeated & (parts == 1))
+    if not len(sent):
+        return
+    a, b = (sent[x] for x in stretches(np.diff(at[sent]) != 1, np.diff(least[sent]) != 0))
+    for group in by_value(bucket[a]):
         first, last = a[group], b[group]
         strings = b"\n".join(
-            table.buffer[i:j] for i, j in zip(table.starts[left[first]], table.ends[left[last] + window - 1])
+            table.buffer[i:j] for i, j in zip(table.starts[at[first]], table.ends[at[last] + window - 1])
         )
         docs = owner[first]
         places = [np.diff(ids[docs], prepend=0), tags[docs], start[first].astype(np.int64)]
-        yield int(bucket[group[0]]), pack(strings), pack(np.concatenate(places).tobytes()), spans
+        yield int(bucket[first[0]]), pack(strings), pack(np.concatenate(places).tobytes()), spans
         spans = None
 
 
@@ -134,19 +194,56 @@ def bucket_spans(strings: list[bytes], places: list[bytes], window: int) -> dict
     # ascend; a stretch's windows follow from where it starts in its document.
     new = np.concatenate(([True], (ids[1:] != ids[:-1]) | (tags[1:] != tags[:-1])))
     span = int(starts.max()) + len(table.owner) + 1
-    repeated = repeats(table, at, (np.cumsum(new)[owner]) * span + start, window)
+    repeated = repeats(*window_hashes(table, at, window), np.cumsum(new)[owner] * span + start)
     owner, start = owner[repeated], start[repeated]
     order = np.lexsort((start, tags[owner], ids[owner]))
     return merged_spans(ids[owner][order], tags[owner][order], start[order], window)
 
 
-def _pack(buckets: int, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def part_spans(places: list[bytes], window: int) -> dict[str, np.ndarray]:
+    """Columns of ``SPANS`` for the hashed windows of one part of a split bucket that equal an earlier one."""
+    unpacked = [_unpack(p, 5) for p in places]
+    ids = np.concatenate([np.cumsum(p[0]) for p in unpacked])
+    tags, starts, high, low = (np.concatenate([p[k] for p in unpacked]) for k in range(1, 5))
+    order = np.lexsort((starts, tags, ids))
+    ids, tags, starts, high, low = (x[order] for x in (ids, tags, starts, high, low))
+    # Equal rows of the table are one document, so their windows share a place.
+    new = (ids[1:] != ids[:-1]) | (tags[1:] != tags[:-1]) | (starts[1:] != starts[:-1])
+    repeated = repeats(high, low, np.concatenate(([0], np.cumsum(new))))
+    return merged_spans(ids[repeated], tags[repeated], starts[repeated], window)
+
+
+def _measure(buckets: int, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(0).to_pylist()
+            for a, b in in_chunks(texts, CHUNK_CHARS):
+                found = bucket_chars([canonical(t) for t in texts[a:b]], buckets, window)
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["bucket", "chars"])
+
+    return run
+
+
+def split_buckets(rows: DataFrame, buckets: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets that would get more than ``BUCKET_LIMIT`` characters, ascending, and into how many parts to split each.
+
+    There are at most as many as the packed strings hold times that limit.
+    """
+    sizes = rows.select("text").mapInArrow(_measure(buckets, window), "bucket long, chars long").groupBy("bucket")
+    large = sizes.agg(F.sum("chars").alias("chars")).where(F.col("chars") > BUCKET_LIMIT).toPandas().sort_values("bucket")
+    return large["bucket"].to_numpy(np.int64), 1 + large["chars"].to_numpy(np.int64) // BUCKET_LIMIT
+
+
+def _pack(
+    buckets: int, split: tuple[np.ndarray, np.ndarray], window: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, tags = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             texts = batch.column(2).to_pylist()
             for a, b in in_chunks(texts, CHUNK_CHARS):
-                packed = list(pack_windows(ids[a:b], tags[a:b], [canonical(t) for t in texts[a:b]], buckets, window))
+                plain = [canonical(t) for t in texts[a:b]]
+                packed = list(pack_windows(ids[a:b], tags[a:b], plain, buckets, split, window))
                 if packed:
                     bucket, *blobs = zip(*packed)
                     columns = [pa.array(bucket, pa.int64()), *(pa.array(b, pa.binary()) for b in blobs)]
@@ -155,24 +252,31 @@ def _pack(buckets: int, window: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return run
 
 
+def packed_windows(rows: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(bucket, strings, places, spans): what each task sends to the buckets, as ``pack_windows`` gives it."""
+    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = 1 + chars // BUCKET_CHARS
+    packing = _pack(buckets, split_buckets(rows, buckets, window), window)
+    return rows.mapInArrow(packing, "bucket long, strings binary, places binary, spans binary")
+
+
 def repeated_spans(rows: DataFrame, window: int = WINDOW) -> DataFrame:
     """(id, tag, spans) for documents, given as long ``id``, long ``tag`` and ``text``, with repeated windows.
 
     ``spans`` lists word positions [start, stop) covered by windows whose words also start earlier: in
     a document with a smaller (id, tag), or earlier in the same one.
     """
-    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = 1 + chars // BUCKET_CHARS
-    packed = rows.mapInArrow(_pack(buckets, window), "bucket long, strings binary, places binary, spans binary")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         found = [dict(zip(("id", "tag", "start", "stop"), _unpack(s, 4))) for s in group["spans"] if s is not None]
-        sent = group[group["strings"].notna()]
-        if len(sent):
+        sent = group[group["places"].notna()]
+        if len(sent) and sent["strings"].isna().all():
+            found.append(part_spans(sent["places"].tolist(), window))
+        elif len(sent):
             found.append(bucket_spans(sent["strings"].tolist(), sent["places"].tolist(), window))
         return pd.concat([pd.DataFrame(f) for f in found])
 
-    found = packed.groupBy("bucket").applyInPandas(compare, SPANS)
+    found = packed_windows(rows, window).groupBy("bucket").applyInPandas(compare, SPANS)
     return found.groupBy("id", "tag").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.words import stored
+from reelhouse.operators.joins import broadcast_if_small
 
 TOKEN = "[A-Za-z0-9]+"
 
@@ -66,10 +67,34 @@ UNWANTED_HOSTS = tuple(
 )
 
 
+ASCII_UPPER, ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def site_rules(table: DataFrame) -> DataFrame:
+    """Rules for ``judge_urls`` from a table of sites with ``host``, ``path`` and ``verdict``, such as a published block list.
+
+    Each row means the same as in ``site_rule``. A NULL path is empty, and rows without a host are left
+    out. Where one site is listed with several verdicts, the last one in the alphabet decides.
+    """
+    host, path = F.translate("host", ASCII_UPPER, ASCII_LOWER), F.coalesce("path", F.lit(""))
+    sites = table.where("host <> ''").select(F.concat(host, path).alias("name"), (path != "").alias("open"), "verdict")
+    literal = F.regexp_replace("name", r"([\\.\[\]{}()*+?^$|])", r"\\$1")
+    # In a URL the last token of an open end may go on.
+    inner = F.regexp_extract_all("name", F.lit(f"({TOKEN})(?=[^A-Za-z0-9])"))
+    return sites.select(
+        "name",
+        F.lit("site").alias("kind"),
+        "verdict",
+        F.concat(F.lit("^([^/]*\\.)?"), literal, F.when(F.col("open"), "").otherwise("(?=/|$)")).alias("regex"),
+        F.array_distinct(F.when(F.col("open"), inner).otherwise(F.regexp_extract_all("name", F.lit(f"({TOKEN})")))).alias("tokens"),
+        (F.lit(1 << 20) + F.length("name")).cast("long").alias("rank"),
+    )
+
+
 def url_host(url: str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, A to Z in lower case; empty without ``://``."""
     host = F.regexp_extract(url, "(?s)^.*?://([^/?#]*)", 1)
-    return F.translate(F.coalesce(host, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.translate(F.coalesce(host, F.lit("")), ASCII_UPPER, ASCII_LOWER)
 
 
 def url_path(url: str) -> Column:
@@ -85,16 +110,17 @@ def _table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """Rules with the ``token`` that the fewest URLs have; the empty token if a rule has none, which every URL has."""
     listed = rules.withColumn("token", F.explode(F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit("")))))
-    seen = url_tokens.join(F.broadcast(listed.select("token").distinct()), "token").groupBy("token").agg(F.count("*").alias("urls"))
+    seen = url_tokens.join(broadcast_if_small(listed.select("token").distinct()), "token").groupBy("token").agg(F.count("*").alias("urls"))
     rarity = F.struct(F.coalesce("urls", F.lit(0)), "token")
     rarest = listed.join(seen, "token", "left").groupBy("name", "kind", "verdict", "regex", "rank")
     return rarest.agg(F.min_by("token", rarity).alias("token"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule] | DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """One row per page: its id, ``host``, ``path`` and the deciding rule's ``name``, ``kind`` and ``verdict``.
 
-    The last three are NULL where no rule matches. Rules of equal rank are decided by name. Each
+    ``rules`` are a few rules in a sequence or any number of them in a DataFrame with the fields of ``Rule``, as
+    ``site_rules`` gives it. The last three columns are NULL where no rule matches. Rules of equal rank are decided by name. Each
     different host and path is judged once, however many pages have it. A NULL URL has an empty host
     and path. Other columns of ``pages`` are not read.
     """
@@ -104,8 +130,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
     targets = rows.select(target.alias("target")).distinct()
     found = F.array_distinct(F.array_append(F.regexp_extract_all("target", F.lit(f"({TOKEN})")), F.lit("")))
     tokens = targets.select("target", F.explode(found).alias("token"))
+    table = rules if isinstance(rules, DataFrame) else _table(pages.sparkSession, rules)
     # Written out, the index has a known size, and Spark sends it to all tasks while it is small.
-    index = stored(index_rules(_table(pages.sparkSession, rules), tokens), "url-rules")
+    index = stored(index_rules(table, tokens), "url-rules")
     hits = tokens.join(index, "token").where(F.rlike("target", F.col("regex")))
     best = hits.groupBy("target").agg(F.max(F.struct("rank", "name", "kind", "verdict")).alias("best"))
     return rows.join(best, target == best.target, "left").select(

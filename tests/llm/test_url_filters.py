@@ -53,5 +53,34 @@ def test_index_takes_the_rarest_token(spark):
     assert url_filters.index_rules(rules, tokens).first().token == "en"
 
 
+SITES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("WWW.example.com", "/en/", "allow"), ("a-b.net", None, "block"),
+         ("net", "/x(1)+[y]/z", "block"), ("é.com", "", "block")]
+
+
+def test_rules_from_a_table_equal_single_ones(spark):
+    odd = [(None, "/x", "block"), ("", "/x", "block")]
+    got = url_filters.site_rules(spark.createDataFrame(SITES + odd, "host string, path string, verdict string")).collect()
+    rules = [url_filters.site_rule(host.lower(), path or "", verdict) for host, path, verdict in SITES]
+    for row, rule in zip(got, rules, strict=True):
+        assert (row.name, row.kind, row.verdict, tuple(row.tokens), row["rank"]) == (
+            rule.name, rule.kind, rule.verdict, rule.tokens, rule.rank)
+        for url in (rule.name, f"m.{rule.name}/1", f"x{rule.name}", f"{rule.name}z"):
+            assert bool(re.search(row.regex, url)) == bool(re.search(rule.regex, url)), (row.regex, url)
+
+
+def test_many_thousands_of_rules(spark):
+    table = spark.range(30_000).selectExpr(
+        "concat('s', id, '.example.com') AS host", "concat('/p', id % 7, '/') AS path", "if(id % 2 = 0, 'block', 'allow') AS verdict"
+    )
+    pages = spark.range(3000).selectExpr("id AS page_id", "concat('http://m.s', id * 11, '.example.com/p', id % 7, '/x') AS url")
+    got = {r.page_id: (r.name, r.verdict) for r in judge_urls(pages, url_filters.site_rules(table)).collect()}
+    assert len(got) == 3000
+    for i, found in got.items():
+        site = i * 11
+        fits = site < 30_000 and site % 7 == i % 7
+        wanted = (f"s{site}.example.com/p{site % 7}/", "allow" if site % 2 else "block") if fits else (None, None)
+        assert found == wanted
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), SITE_RULES).collect() == []

@@ -99,9 +99,12 @@ def max_running_total(
     """
     b = "__bucket"
     ev = events.select(key, ts, delta).withColumn(b, time_bucket(F.col(ts), bucket_minutes))
-    order = Window.partitionBy(key, b).orderBy(ts, delta).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ev = ev.withColumn("__local", F.sum(delta).over(order))
-    buckets = ev.groupBy(key, b).agg(F.sum(delta).alias("__total"), F.max("__local").alias("__local_max"))
+    order = Window.partitionBy(key, b).orderBy(ts, delta)
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A bucket's last row holds its total and its highest point, so the sorted rows need no grouping in memory.
+    ev = ev.withColumn("__total", F.sum(delta).over(running)).withColumn("__last", F.lead(F.lit(1)).over(order).isNull())
+    ev = ev.withColumn("__local_max", F.max("__total").over(running))
+    buckets = ev.where("__last").select(key, b, "__total", "__local_max")
     across = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumn("__carried", F.coalesce(F.sum("__total").over(across), F.lit(0)))
     return buckets.groupBy(key).agg(F.max(F.col("__carried") + F.col("__local_max")).alias("max_total"))

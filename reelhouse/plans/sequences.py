@@ -105,17 +105,15 @@ FROM v GROUP BY customer_id, vid
 def build_max_concurrent_rentals(rc: DataFrame, bucket_minutes: int = DAY_MINUTES) -> DataFrame:
     """A rental is held from checkout (inclusive) to return (exclusive), or
     forever when not returned; a return not after checkout is never held."""
-    renting = _renting(rc)
-    held = renting.where(F.col("return_date").isNull() | (F.col("return_date") > F.col("rental_date")))
-    starts = held.select("customer_id", F.col("rental_date").alias("t"), F.lit(1).alias("d"))
-    ends = held.where(F.col("return_date").isNotNull()).select(
-        "customer_id", F.col("return_date").alias("t"), F.lit(-1).alias("d")
-    )
-    peaks = max_running_total(starts.unionByName(ends), "customer_id", "t", "d", bucket_minutes)
-    customers = renting.select("customer_id").distinct()
-    return customers.join(peaks, "customer_id", "left").select(
-        "customer_id", F.coalesce("max_total", F.lit(0)).cast("bigint").alias("max_open")
-    )
+    start, end = F.col("rental_date"), F.col("return_date")
+    held = F.coalesce(end.isNull() | (end > start), F.lit(False))
+    # A rental never held still counts as a change by 0, so that its customer is listed.
+    checkout = F.struct(start.alias("t"), held.cast("int").alias("d"))
+    give_back = F.struct(end.alias("t"), F.lit(-1).alias("d"))
+    changes = F.when(end > start, F.array(checkout, give_back)).otherwise(F.array(checkout))
+    events = _renting(rc).select("customer_id", F.inline(changes))
+    peaks = max_running_total(events, "customer_id", "t", "d", bucket_minutes)
+    return peaks.select("customer_id", F.col("max_total").cast("bigint").alias("max_open"))
 
 
 def max_concurrent_rentals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -56,3 +56,10 @@ def test_hand_made_visits_and_overlaps(spark):
         ]
         peaks = dict(tuple(r) for r in sequences.build_max_concurrent_rentals(rc, bucket_minutes=bucket).collect())
         assert peaks == {1: 2, 2: 1, 3: 0}
+
+
+def test_concurrent_rentals_sort_each_change_once_without_grouping_buckets(spark, sf0001):
+    rc = build_rental_current(parquet_sources(spark, sf0001)["rental"], ["rental_date", "customer_id"])
+    plan = sequences.build_max_concurrent_rentals(rc)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and "Join" not in plan
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "__bucket" in line.split("]")[0]]

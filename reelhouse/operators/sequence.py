rental_visits: move the rentals once to find visits

Symptom: rental_visits shuffled several times as many bytes as it read from the rental table.
Evidence: After the latest version of each rental was chosen, the rentals were shuffled twice by customer and day, their daily summaries by customer, the joined rows again by visit.
Fix: Visits are now built within each customer and day in one step, and only those within thirty minutes of midnight are brought together by customer. Both uses read the same shuffled rows, and the join is gone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 678 -> 476 s, shuffle 3.26 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 738 -> 268 MB; at 6 GB of input CPU 2633 -> 1978 s, shuffle 20.30 -> 7.86 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 4.69 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 940 -> 302 MB; with hot keys, at 1 GB of input CPU 621 -> 437 s, shuffle 2.97 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 705 -> 268 MB.

@@ -3,9 +3,9 @@
 A window partitioned by the key alone sends every row of a key to one task;
 with a walk-in account holding a large share of all rentals, that task would
 sort a large share of the table. These operators instead order rows inside
-(key, time bucket) partitions, summarise each bucket in one row, and stitch
-consecutive buckets together with a window over the summaries, which hold at
-most one row per key and bucket. Results are exact.
+(key, time bucket) partitions, summarise each bucket in one or two rows, and
+stitch consecutive buckets together with a window over these summaries. Results
+are exact.
 
 Buckets are whole calendar periods of the stored local time (``bucket_minutes``,
 one day by default), computed from the date and clock fields so that no time
@@ -14,6 +14,8 @@ zone is involved. Timestamps are TIMESTAMP_NTZ.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,42 +53,47 @@ def gap_summary(df: DataFrame, key: str, ts: str, bucket_minutes: int = DAY_MINU
     )
 
 
+def _session_start(spans: DataFrame, by: list[str], first: str, last: str, max_gap: timedelta) -> DataFrame:
+    """``spans`` with ``session_start``, the first time of the session that each belongs to among those of equal ``by``."""
+    order = Window.partitionBy(*by).orderBy(first)
+    goes_on = F.col(first) <= F.lag(last).over(order) + F.lit(max_gap)
+    opened = spans.withColumn("__opened", F.when(goes_on, None).otherwise(F.col(first)))
+    # The frame takes in every row with the same time, so rows tied with a session's
+    # first row join that session whatever order the ties come in.
+    return opened.withColumn("session_start", F.max("__opened").over(order)).drop("__opened")
+
+
 def sessions(
     df: DataFrame, key: str, ts: str, max_gap_us: int, bucket_minutes: int = DAY_MINUTES
 ) -> DataFrame:
     """Split each key's rows into sessions: a new one starts when a row comes more
     than ``max_gap_us`` after the previous row. Returns key, ``session_start``,
-    ``session_end`` and ``n`` per session; sessions may span buckets."""
-    b = "__bucket"
-    rows = df.select(key, ts).withColumn(b, time_bucket(F.col(ts), bucket_minutes))
-    inner = Window.partitionBy(key, b).orderBy(ts)
-    gap = micros_between(F.lag(ts).over(inner), F.col(ts))
-    rows = rows.withColumn("__local_start", F.when(gap > max_gap_us, F.col(ts)))
-    rows = rows.withColumn("__is_first", F.row_number().over(inner) == 1)
+    ``session_end`` and ``n`` per session; sessions may span buckets. Rows
+    without a key or time belong to no session.
 
-    buckets = rows.groupBy(key, b).agg(
-        F.min(ts).alias("__first"), F.max(ts).alias("__last"), F.max("__local_start").alias("__last_local_start")
-    )
-    across = Window.partitionBy(key).orderBy(b)
-    prev_last = F.lag("__last").over(across)
-    opens = prev_last.isNull() | (micros_between(prev_last, F.col("__first")) > max_gap_us)
-    buckets = buckets.withColumn("__opens", opens)
-    last_start = F.coalesce(F.col("__last_local_start"), F.when(F.col("__opens"), F.col("__first")))
-    buckets = buckets.withColumn("__bucket_last_start", last_start).withColumn(
-        "__carried", F.max("__bucket_last_start").over(across.rowsBetween(Window.unboundedPreceding, -1))
+    A session can only go on in another bucket if it comes within ``max_gap_us``
+    of its bucket's edge. These, at most two per key and bucket, are joined to
+    their neighbours by key; all others are complete within their bucket.
+    """
+    b = "__bucket"
+    max_gap = timedelta(microseconds=max_gap_us)
+    rows = df.select(key, ts).dropna().withColumn(b, time_bucket(F.col(ts), bucket_minutes))
+    local = (
+        _session_start(rows, [key, b], ts, ts, max_gap)
+        .groupBy(key, b, "session_start")
+        .agg(F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("n"))
     )
-
-    flagged = rows.join(buckets.select(key, b, "__opens", "__carried"), [key, b])
-    start_here = F.when(F.col("__is_first") & F.col("__opens"), F.col(ts)).otherwise(F.col("__local_start"))
-    # A range frame takes in every row with the same time, so rows tied with a
-    # session's first row join that session whatever order the ties come in.
-    running = Window.partitionBy(key, b).orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    session_start = F.coalesce(F.max(start_here).over(running), F.col("__carried"))
-    return (
-        flagged.withColumn("session_start", session_start)
+    # Null-safe, so that the planner adds no filter for one of the two uses of
+    # ``local`` and both read the same shuffled rows.
+    in_bucket = lambda t: time_bucket(t, bucket_minutes).eqNullSafe(F.col(b))
+    complete = in_bucket(F.col("session_start") - F.lit(max_gap)) & in_bucket(F.col("session_end") + F.lit(max_gap))
+    parts = local.where(~complete).select(key, F.col("session_start").alias("__first"), "session_end", "n")
+    joined = (
+        _session_start(parts, [key], "__first", "session_end", max_gap)
         .groupBy(key, "session_start")
-        .agg(F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("n"))
+        .agg(F.max("session_end").alias("session_end"), F.sum("n").alias("n"))
     )
+    return local.where(complete).drop(b).unionByName(joined)
 
 
 def max_running_total(

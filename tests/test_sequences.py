@@ -2,6 +2,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from reelhouse.operators.sequence import sessions
 from reelhouse.plans import sequences
 from reelhouse.plans.current import build_rental_current
 from reelhouse.sources.tables import parquet_sources
@@ -63,3 +64,37 @@ def test_concurrent_rentals_sort_each_change_once_without_grouping_buckets(spark
     plan = sequences.build_max_concurrent_rentals(rc)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1 and "Join" not in plan
     assert not [line for line in plan.splitlines() if "Aggregate [" in line and "__bucket" in line.split("]")[0]]
+
+
+def test_visits_move_the_rentals_once_by_customer_and_day(spark, sf0001):
+    rc = build_rental_current(parquet_sources(spark, sf0001)["rental"], ["rental_date", "customer_id"])
+    visits = sequences.build_rental_visits(rc)
+    visits.collect()
+    plan = visits._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert "Join" not in plan
+    shuffles = [line for line in plan.splitlines() if "+- Exchange hashpartitioning(" in line]
+    # By rental id, by customer and day, and the visits near midnight by customer.
+    assert len(shuffles) == 3 and plan.count("ReusedExchange") == 1
+
+
+def test_sessions_of_odd_rows(spark):
+    t = datetime(2024, 3, 1, 23, 0)
+    minutes = lambda *ms: [t + timedelta(minutes=m) for m in ms]
+    times = {
+        1: minutes(0, 0, 0),  # repeated rows
+        2: minutes(*range(0, 3 * 1440, 30)),  # one session over four days, every gap as long as allowed
+        3: [None, *minutes(59, 90), None],  # a gap over midnight that is a minute too long; rows without a time
+        4: [None],
+        None: minutes(0, 5),
+    }
+    rows = [(k, x) for k, ts in times.items() for x in ts]
+    df = spark.createDataFrame(rows, "k bigint, ts timestamp_ntz")
+    for bucket in (7, 60, 1440):
+        found = sorted(tuple(r) for r in sessions(df, "k", "ts", 30 * 60 * 1_000_000, bucket).collect())
+        assert found == [
+            (1, t, t, 3),
+            (2, t, t + timedelta(minutes=3 * 1440 - 30), 144),
+            (3, *minutes(59, 59), 1),
+            (3, *minutes(90, 90), 1),
+        ]
+    assert sessions(df.where("false"), "k", "ts", 1).collect() == []

film_co_rental_pairs: form pairs within each basket instead of a self-join

Symptom: film_co_rental_pairs shuffled several times as many bytes as it read from its tables.
Evidence: The plan joined all rentals to their copies twice, once to find rare films and once for the baskets, then shuffled the baskets by film and again for a join with themselves.
Fix: Rentals are joined to their copies once, with the day instead of the time, and grouped by basket. Pairs are formed from each basket's set of films. The search for rare films is gone, as the final count leaves them out anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 712 -> 289 s, shuffle 4.17 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.89 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 474 -> 302 MB; at 6 GB of input CPU 2838 -> 1056 s, shuffle 26.58 -> 11.59 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 5.32 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 612 -> 344 MB; with hot keys, at 1 GB of input CPU 1454 -> 1049 s, shuffle 6.35 -> 4.29 GB, spill 2.38 -> 2.14 GB, read 0.88 -> 0.87 GB, longest task 56 -> 54 s, peak JVM execution memory of a task 1812 -> 940 MB.

@@ -15,30 +15,23 @@ BASKET = ("customer_id", "store_id", "day")
 
 
 def basket_films(rc: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Distinct (customer, store, day, film): the films of each shop-visit basket."""
-    renting = rc.where(F.col("customer_id").isNotNull())
-    return (
-        rentals_with_copy(renting, inventory)
-        .select("customer_id", "store_id", calendar_date("rental_date").alias("day"), "film_id")
-        .distinct()
-    )
+    """Per shop-visit basket (customer, store, day), the set of its ``films``."""
+    # Rentals meet their copies with the day alone, as the time isn't needed.
+    renting = rc.select("customer_id", "inventory_id", calendar_date("rental_date").alias("day")).dropna()
+    items = rentals_with_copy(renting, inventory).where(F.col("store_id").isNotNull())
+    return items.groupBy(*BASKET).agg(F.collect_set("film_id").alias("films"))
 
 
 def co_rental_pairs(rc: DataFrame, inventory: DataFrame, min_baskets: int = 2) -> DataFrame:
     """(film_a, film_b, baskets) for film_a < film_b sharing at least ``min_baskets`` baskets.
 
-    A film seen in fewer than ``min_baskets`` baskets cannot be in such a pair,
-    so it is dropped before the self-join on the basket. Pair counts are
-    aggregated with a map-side partial step; adaptive execution splits a
-    basket hot enough to skew the self-join.
+    A basket's films fit one row, as they are part of one store's catalogue, so
+    pairs are formed within that row rather than by joining baskets to themselves.
+    Pair counts are aggregated with a map-side partial step.
     """
-    items = basket_films(rc, inventory)
-    if min_baskets > 1:
-        frequent = items.groupBy("film_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_baskets)
-        items = items.join(frequent.select("film_id"), "film_id", "left_semi")
-    a = items.select(*BASKET, F.col("film_id").alias("film_a"))
-    b = items.select(*BASKET, F.col("film_id").alias("film_b"))
-    pairs = a.join(b, list(BASKET)).where(F.col("film_a") < F.col("film_b"))
+    shared = basket_films(rc, inventory).where(F.size("films") > 1)
+    firsts = shared.select("films", F.explode("films").alias("film_a"))
+    pairs = firsts.select("film_a", F.explode("films").alias("film_b")).where(F.col("film_a") < F.col("film_b"))
     counted = pairs.groupBy("film_a", "film_b").agg(F.count(F.lit(1)).alias("baskets"))
     return counted.where(F.col("baskets") >= min_baskets)
 

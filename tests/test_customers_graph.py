@@ -1,4 +1,5 @@
 from collections import defaultdict
+from datetime import datetime
 
 import numpy as np
 
@@ -6,6 +7,7 @@ from reelhouse.plans import customers, films
 from reelhouse.plans.current import RENTAL_CURRENT_SQL, RENTER_CURRENT_SQL
 from reelhouse.sinks.stored import StoredTable
 from reelhouse.sources.tables import parquet_sources
+from tests.fixtures import frame
 from tests.oracle import assert_same_rows, duck
 from tests.test_refresh import fresh_warehouse
 
@@ -88,6 +90,25 @@ def test_co_rental_pairs_match_sql(spark, sf001):
     assert_same_rows(films.film_co_rental_pairs(spark, sf001), duck(sf001, films.FILM_CO_RENTAL_PAIRS_SQL))
 
 
+def test_co_rental_pairs_of_odd_baskets(spark):
+    copies = [(1, 10, 1), (2, 20, 1), (3, 20, 1), (4, 30, 2), (5, 30, None), (6, None, 1), (7, 40, None)]
+    inventory = frame(spark, "inventory", [dict(inventory_id=i, film_id=f, store_id=s) for i, f, s in copies])
+    first, second = datetime(2024, 3, 1, 9), datetime(2024, 3, 2, 9)
+    rented = [(1, first, c) for c in (1, 2, 3, 3, 4, 6)] + [(1, second, c) for c in (1, 2, 5, 7)]
+    rented += [(customer, day, c) for customer, day in ((None, first), (2, None)) for c in (1, 2)]  # no such baskets
+    rented += [(3, first, 1), (3, first, 5), (3, first, 99), (3, first, None)]  # one film of a known store
+    rc = spark.createDataFrame(rented, "customer_id bigint, rental_date timestamp_ntz, inventory_id bigint")
+    for least in (1, 2):
+        assert [tuple(r) for r in films.co_rental_pairs(rc, inventory, least).collect()] == [(10, 20, 2)]
+    assert films.co_rental_pairs(rc, inventory, min_baskets=3).collect() == []
+    assert films.co_rental_pairs(rc.where("false"), inventory).collect() == []
+
+
+def test_co_rental_pairs_join_rentals_to_copies_only(spark, sf0001):
+    plan = films.film_co_rental_pairs(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and plan.count("Relation [") == 2
+
+
 def test_pagerank_matches_dense_power_iteration(spark, sf0001):
     edges = duck(sf0001, f"""
         WITH rc AS ({RENTAL_CURRENT_SQL}),

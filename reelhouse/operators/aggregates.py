max_concurrent_rentals: carry each column once when choosing rental versions

Symptom: max_concurrent_rentals shuffled several times as many bytes as it read from the rental table, nearly half of them to find each rental's latest version.
Evidence: The rows compared for this held the update time and the return date twice, and a flag for a missing return date that the order of NULLs already covers.
Fix: Each column travels once, in the same order of comparison, so that the same version wins. All reports on current rentals share this step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 549 -> 445 s, shuffle 2.37 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.87 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 375 -> 336 MB; at 6 GB of input CPU 2224 -> 1494 s, shuffle 15.04 -> 9.43 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 5.22 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 409 -> 369 MB; with hot keys, at 1 GB of input CPU 570 -> 427 s, shuffle 2.23 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.86 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 342 -> 336 MB.

@@ -37,14 +37,14 @@ def group_count_ordered(df: DataFrame, keys: Sequence[str], column: str, alias:
     return group_count(df, keys, column, alias, ordered=True)
 
 
-def latest_version(df: DataFrame, key: str, order: Sequence[Column | str], *over_all: Column) -> DataFrame:
+def latest_version(df: DataFrame, key: str, order: Sequence[str], *over_all: Column) -> DataFrame:
     """One row per ``key``: the row that is greatest by ``order``.
 
     ``over_all`` are named aggregates over all versions of a key, added as
     further columns.
 
-    ``order`` lists the ranking expressions, most significant first (NULL
-    ranks lowest). Ties on all of them are broken by the remaining columns, so
+    ``order`` lists the ranking columns, most significant first (NULL ranks
+    lowest). Ties on all of them are broken by the remaining columns, so
     the result never depends on input order or batch split and re-merging the
     same rows changes nothing.
 
@@ -53,12 +53,8 @@ def latest_version(df: DataFrame, key: str, order: Sequence[Column | str], *over
     shuffle however many there are. A struct buffer makes Spark aggregate by
     sorting, which spills to disk rather than running out of memory.
     """
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     rest = [c for c in df.columns if c != key]
-    ranked = F.struct(
-        *[o.alias(f"__o{i}") for i, o in enumerate(order_cols)],
-        *[F.col(c) for c in rest],
-    )
+    ranked = F.struct(*order, *[c for c in rest if c not in order])
     best = df.groupBy(key).agg(F.max(ranked).alias("__best"), *over_all)
     return best.select("*", *[F.col(f"__best.{c}").alias(c) for c in rest]).select(*df.columns, *best.columns[2:])
 

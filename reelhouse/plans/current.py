@@ -19,10 +19,10 @@ from reelhouse.sinks.stored import StoredTable
 from reelhouse.sources.tables import parquet_sources
 
 
-def rental_version_order() -> list:
+def rental_version_order() -> list[str]:
     """Version order of rental rows: the latest delivery, then a filled return
-    date, then the later return date."""
-    return [F.col("last_update"), F.col("return_date").isNotNull(), F.col("return_date")]
+    date (NULL ranks lowest), then the later return date."""
+    return ["last_update", "return_date"]
 
 
 VERSION_COLUMNS = ("rental_id", "last_update", "return_date")
@@ -42,7 +42,7 @@ def build_rental_current(rental: DataFrame, columns: list[str] | None = None) ->
 
 def build_renter_current(renter: DataFrame) -> DataFrame:
     """One row per customer id: its latest delivered version."""
-    return latest_version(renter, "customer_id", [F.col("last_update")])
+    return latest_version(renter, "customer_id", ["last_update"])
 
 
 def merge_rental_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:

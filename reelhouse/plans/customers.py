@@ -118,7 +118,7 @@ FROM rc ASOF LEFT JOIN v ON rc.customer_id = v.customer_id AND rc.rental_date >=
 
 def latest_customer_values(changes: DataFrame) -> DataFrame:
     """(sk_customer, name, email) of each changed customer's latest row."""
-    latest = latest_version(changes, "customer_id", [F.col("last_update")])
+    latest = latest_version(changes, "customer_id", ["last_update"])
     return latest.select(
         F.col("customer_id").alias("sk_customer"), full_name("first_name", "last_name").alias("name"), "email"
     )

@@ -1,5 +1,6 @@
 """Hand-made awkward rows for rules that clean data never exercises."""
 
+import re
 from datetime import datetime
 
 from reelhouse.plans import operations, sequences
@@ -25,6 +26,12 @@ def test_latest_version_prefers_later_delivery_then_a_return_then_the_later_retu
     assert got == {1: D("2024-01-03 10:00"), 2: D("2024-01-02 10:00"), 3: D("2024-01-04 10:00"), 4: None}
 
 
+def test_versions_are_compared_by_columns_carried_once(spark):
+    plan = build_rental_current(frame(spark, "rental", []))._jdf.queryExecution().optimizedPlan().toString()
+    columns = re.findall(r"#\d+", re.search(r"max\(struct\((.*?)\)\)", plan)[1])
+    assert len(columns) == len(set(columns)) == 6
+
+
 def test_day_end_counts_with_odd_returns_match_sql(spark, tmp_path):
     t = D
     rentals = [

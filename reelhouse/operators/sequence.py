max_concurrent_rentals: split only busy customers by day

Symptom: max_concurrent_rentals shuffled a summary row for nearly every checkout and return.
Evidence: Each customer's changes were split by day, so that the walk-in account doesn't fill one task. Other customers rent about once in a day, so 5.1 million changes still made 4.4 million daily summaries, which were then shuffled by customer.
Fix: Only the thousand busiest customers are split by day. They are found with approx_top_k in one pass over the customer column, and broadcast, never more than a thousand rows. All others stay in one piece, each with at most about a thousandth of the rentals. The result doesn't depend on which customers are split.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 549 -> 445 s, shuffle 2.37 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.87 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 375 -> 336 MB; at 6 GB of input CPU 2224 -> 1494 s, shuffle 15.04 -> 9.43 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 5.22 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 409 -> 369 MB; with hot keys, at 1 GB of input CPU 570 -> 427 s, shuffle 2.23 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.86 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 342 -> 336 MB.

@@ -96,16 +96,39 @@ def sessions(
     return local.where(complete).drop(b).unionByName(joined)
 
 
+def busiest_keys(df: DataFrame, key: str, most: int = 1000) -> DataFrame:
+    """The ``most`` keys with the most rows, estimated in one pass that keeps a fixed number of counts.
+
+    Any other key holds at most about one in ``most`` of the rows, so it can stay in one task.
+    """
+    counts = F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(10 * most))
+    top = df.where(F.col(key).isNotNull()).agg(counts.alias("top"))
+    return top.select(F.explode("top.item").alias(key))
+
+
 def max_running_total(
-    events: DataFrame, key: str, ts: str, delta: str, bucket_minutes: int = DAY_MINUTES
+    events: DataFrame,
+    key: str,
+    ts: str,
+    delta: str,
+    bucket_minutes: int = DAY_MINUTES,
+    busy: DataFrame | None = None,
 ) -> DataFrame:
     """Per key, the largest running total of ``delta`` over events in time order.
 
     At equal times, lower deltas apply first (so an end at the instant of a
     start does not overlap it). Returns key and ``max_total``.
+
+    With ``busy``, a table of few keys, only their events are split into time
+    buckets. All other keys stay whole and need no stitching. The choice of
+    keys changes the cost, never the result.
     """
     b = "__bucket"
-    ev = events.select(key, ts, delta).withColumn(b, time_bucket(F.col(ts), bucket_minutes))
+    bucket = time_bucket(F.col(ts), bucket_minutes)
+    if busy is not None:
+        events = events.join(F.broadcast(busy.select(key, F.lit(True).alias("__busy"))), key, "left")
+        bucket = F.when(F.col("__busy"), bucket).otherwise(0)
+    ev = events.select(key, ts, delta, bucket.alias(b))
     order = Window.partitionBy(key, b).orderBy(ts, delta)
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A bucket's last row holds its total and its highest point, so the sorted rows need no grouping in memory.

@@ -2,7 +2,7 @@
 
 These depend on the order of a customer's rentals, so they are built on the
 bucketed operators in ``reelhouse.operators.sequence``: a busy account's rows
-are spread over one task per (customer, day) instead of one task per customer.
+are spread over tasks by (customer, day) instead of filling one task.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import calendar_date, micros_between
-from reelhouse.operators.sequence import DAY_MINUTES, gap_summary, max_running_total, sessions
+from reelhouse.operators.sequence import DAY_MINUTES, busiest_keys, gap_summary, max_running_total, sessions
 from reelhouse.plans.current import RENTAL_CURRENT_SQL, build_rental_current
 from reelhouse.plans.reports import rentals_with_copy
 from reelhouse.sources.tables import parquet_sources
@@ -102,9 +102,12 @@ FROM v GROUP BY customer_id, vid
 # --- max_concurrent_rentals ---------------------------------------------------------
 
 
-def build_max_concurrent_rentals(rc: DataFrame, bucket_minutes: int = DAY_MINUTES) -> DataFrame:
+def build_max_concurrent_rentals(
+    rc: DataFrame, bucket_minutes: int = DAY_MINUTES, busy: DataFrame | None = None
+) -> DataFrame:
     """A rental is held from checkout (inclusive) to return (exclusive), or
-    forever when not returned; a return not after checkout is never held."""
+    forever when not returned; a return not after checkout is never held.
+    With ``busy`` customers, only theirs are split by time."""
     start, end = F.col("rental_date"), F.col("return_date")
     held = F.coalesce(end.isNull() | (end > start), F.lit(False))
     # A rental never held still counts as a change by 0, so that its customer is listed.
@@ -112,14 +115,15 @@ def build_max_concurrent_rentals(rc: DataFrame, bucket_minutes: int = DAY_MINUTE
     give_back = F.struct(end.alias("t"), F.lit(-1).alias("d"))
     changes = F.when(end > start, F.array(checkout, give_back)).otherwise(F.array(checkout))
     events = _renting(rc).select("customer_id", F.inline(changes))
-    peaks = max_running_total(events, "customer_id", "t", "d", bucket_minutes)
+    peaks = max_running_total(events, "customer_id", "t", "d", bucket_minutes, busy)
     return peaks.select("customer_id", F.col("max_total").cast("bigint").alias("max_open"))
 
 
 def max_concurrent_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer, the most rentals held at one instant."""
-    rc = build_rental_current(parquet_sources(spark, source_dir)["rental"], ["rental_date", "customer_id"])
-    return build_max_concurrent_rentals(rc)
+    rental = parquet_sources(spark, source_dir)["rental"]
+    rc = build_rental_current(rental, ["rental_date", "customer_id"])
+    return build_max_concurrent_rentals(rc, busy=busiest_keys(rental, "customer_id"))
 
 
 MAX_CONCURRENT_RENTALS_SQL = _RC + """

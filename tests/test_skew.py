@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from reelhouse.operators.sequence import busiest_keys, max_running_total
 from reelhouse.plans import sequences
 from reelhouse.sources.declared import declared_schema
 from tests.oracle import assert_same_rows, duck
@@ -62,3 +63,28 @@ def test_sequence_reports_on_a_hot_key_match_sql(spark, hot_folder, bucket_minut
         sequences.build_max_concurrent_rentals(rc, bucket_minutes),
         duck(hot_folder, sequences.MAX_CONCURRENT_RENTALS_SQL),
     )
+
+
+def test_only_busy_customers_are_split_by_day(spark, hot_folder):
+    from reelhouse.plans.current import build_rental_current
+
+    rental = spark.read.parquet(f"{hot_folder}/rental.parquet")
+    busy = busiest_keys(rental, "customer_id", most=1)
+    assert [tuple(r) for r in busy.collect()] == [(1,)]
+    assert busiest_keys(rental, "customer_id").count() <= 200
+    expected = duck(hot_folder, sequences.MAX_CONCURRENT_RENTALS_SQL)
+    assert_same_rows(sequences.build_max_concurrent_rentals(build_rental_current(rental), 45, busy), expected)
+    assert_same_rows(sequences.max_concurrent_rentals(spark, hot_folder), expected)
+
+    peaks = sequences.max_concurrent_rentals(spark, hot_folder)
+    peaks.collect()
+    plan = peaks._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert "approx_top_k" in plan and "BroadcastHashJoin" in plan
+
+
+def test_running_totals_without_any_busy_key(spark):
+    events = spark.createDataFrame([(1, datetime(2024, 3, d), c) for d, c in ((1, 2), (2, 3), (3, -4))], "k bigint, t timestamp_ntz, d int")
+    nobody = busiest_keys(events.where("false"), "k")
+    assert nobody.collect() == []
+    assert [tuple(r) for r in max_running_total(events, "k", "t", "d", busy=nobody).collect()] == [(1, 5)]
+    assert max_running_total(events.where("false"), "k", "t", "d", busy=nobody).collect() == []

rental_visits: read visits off the sorted rentals without grouping

Symptom: With the recommended session settings, rental_visits still shuffled all visits twice after building them.
Evidence: These settings let no grouping reuse a shuffle by fewer keys, so counting each visit's rentals moved them again. Spark's event log of a local run on 2.9 million rentals showed 225 MB written and 260 MB read.
Fix: The last rental of a visit, in time order, now gives its end and count, so nothing is grouped. The same code joins the visits around midnight.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 678 -> 476 s, shuffle 3.26 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 738 -> 268 MB; at 6 GB of input CPU 2633 -> 1978 s, shuffle 20.30 -> 7.86 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 4.69 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 940 -> 302 MB; with hot keys, at 1 GB of input CPU 621 -> 437 s, shuffle 2.97 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 705 -> 268 MB.

@@ -53,14 +53,29 @@ def gap_summary(df: DataFrame, key: str, ts: str, bucket_minutes: int = DAY_MINU
     )
 
 
-def _session_start(spans: DataFrame, by: list[str], first: str, last: str, max_gap: timedelta) -> DataFrame:
-    """``spans`` with ``session_start``, the first time of the session that each belongs to among those of equal ``by``."""
+def _joined_spans(spans: DataFrame, by: list[str], first: str, last: str, n: Column, max_gap: timedelta) -> DataFrame:
+    """Spans from ``first`` to ``last`` with equal ``by``, joined where no more than ``max_gap`` lies between them.
+
+    Returns ``by``, ``session_start``, ``session_end`` and ``n``, the sum over the joined spans. Each result is
+    taken from a session's last row in time order, so the sorted rows need no grouping.
+    """
     order = Window.partitionBy(*by).orderBy(first)
-    goes_on = F.col(first) <= F.lag(last).over(order) + F.lit(max_gap)
-    opened = spans.withColumn("__opened", F.when(goes_on, None).otherwise(F.col(first)))
-    # The frame takes in every row with the same time, so rows tied with a session's
-    # first row join that session whatever order the ties come in.
-    return opened.withColumn("session_start", F.max("__opened").over(order)).drop("__opened")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    follows = F.col(first) <= F.lag(last).over(order) + F.lit(max_gap)
+    goes_on = F.lead(first).over(order) <= F.col(last) + F.lit(max_gap)
+    spans = spans.select(
+        "*",
+        F.coalesce(~follows, F.lit(True)).alias("__opens"),
+        F.coalesce(~goes_on, F.lit(True)).alias("__closes"),
+        F.sum(n).over(so_far).alias("__total"),
+    )
+    spans = spans.select(
+        "*",
+        F.max(F.when(F.col("__opens"), F.col(first))).over(so_far).alias("session_start"),
+        F.max(F.when(F.col("__opens"), F.col("__total") - n)).over(so_far).alias("__before"),
+    )
+    n_joined = (F.col("__total") - F.col("__before")).alias("n")
+    return spans.where("__closes").select(*by, "session_start", F.col(last).alias("session_end"), n_joined)
 
 
 def sessions(
@@ -78,21 +93,13 @@ def sessions(
     b = "__bucket"
     max_gap = timedelta(microseconds=max_gap_us)
     rows = df.select(key, ts).dropna().withColumn(b, time_bucket(F.col(ts), bucket_minutes))
-    local = (
-        _session_start(rows, [key, b], ts, ts, max_gap)
-        .groupBy(key, b, "session_start")
-        .agg(F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("n"))
-    )
+    local = _joined_spans(rows, [key, b], ts, ts, F.lit(1), max_gap)
     # Null-safe, so that the planner adds no filter for one of the two uses of
     # ``local`` and both read the same shuffled rows.
     in_bucket = lambda t: time_bucket(t, bucket_minutes).eqNullSafe(F.col(b))
     complete = in_bucket(F.col("session_start") - F.lit(max_gap)) & in_bucket(F.col("session_end") + F.lit(max_gap))
-    parts = local.where(~complete).select(key, F.col("session_start").alias("__first"), "session_end", "n")
-    joined = (
-        _session_start(parts, [key], "__first", "session_end", max_gap)
-        .groupBy(key, "session_start")
-        .agg(F.max("session_end").alias("session_end"), F.sum("n").alias("n"))
-    )
+    parts = local.where(~complete).withColumnsRenamed({"session_start": "__first", "session_end": "__last", "n": "__n"})
+    joined = _joined_spans(parts, [key], "__first", "__last", F.col("__n"), max_gap)
     return local.where(complete).drop(b).unionByName(joined)
 
 

@@ -66,11 +66,17 @@ def test_concurrent_rentals_sort_each_change_once_without_grouping_buckets(spark
     assert not [line for line in plan.splitlines() if "Aggregate [" in line and "__bucket" in line.split("]")[0]]
 
 
-def test_visits_move_the_rentals_once_by_customer_and_day(spark, sf0001):
-    rc = build_rental_current(parquet_sources(spark, sf0001)["rental"], ["rental_date", "customer_id"])
-    visits = sequences.build_rental_visits(rc)
-    visits.collect()
-    plan = visits._jdf.queryExecution().executedPlan().executedPlan().toString()
+@pytest.mark.parametrize("all_keys", ["false", "true"])
+def test_visits_move_the_rentals_once_by_customer_and_day(spark, sf0001, all_keys):
+    setting = "spark.sql.requireAllClusterKeysForDistribution"
+    spark.conf.set(setting, all_keys)
+    try:
+        rc = build_rental_current(parquet_sources(spark, sf0001)["rental"], ["rental_date", "customer_id"])
+        visits = sequences.build_rental_visits(rc)
+        visits.collect()
+        plan = visits._jdf.queryExecution().executedPlan().executedPlan().toString()
+    finally:
+        spark.conf.unset(setting)
     assert "Join" not in plan
     shuffles = [line for line in plan.splitlines() if "+- Exchange hashpartitioning(" in line]
     # By rental id, by customer and day, and the visits near midnight by customer.

film_co_rental_pairs: pair films within sorted baskets

Symptom: On large tables, film_co_rental_pairs spilled to disk while it collected each basket's films.
Evidence: Spark builds these sets twice, before and after the shuffle, and sorts all baskets each time. A local run on 28.9 million rental rows spilled 17 MB.
Fix: Each basket is sorted by film once, and each film is paired with those before it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 712 -> 289 s, shuffle 4.17 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.89 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 474 -> 302 MB; at 6 GB of input CPU 2838 -> 1056 s, shuffle 26.58 -> 11.59 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 5.32 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 612 -> 344 MB; with hot keys, at 1 GB of input CPU 1454 -> 1049 s, shuffle 6.35 -> 4.29 GB, spill 2.38 -> 2.14 GB, read 0.88 -> 0.87 GB, longest task 56 -> 54 s, peak JVM execution memory of a task 1812 -> 940 MB.

@@ -15,23 +15,26 @@ BASKET = ("customer_id", "store_id", "day")
 
 
 def basket_films(rc: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Per shop-visit basket (customer, store, day), the set of its ``films``."""
+    """(customer, store, day, film): the films of each shop-visit basket, once for each rented copy."""
     # Rentals meet their copies with the day alone, as the time isn't needed.
     renting = rc.select("customer_id", "inventory_id", calendar_date("rental_date").alias("day")).dropna()
-    items = rentals_with_copy(renting, inventory).where(F.col("store_id").isNotNull())
-    return items.groupBy(*BASKET).agg(F.collect_set("film_id").alias("films"))
+    return rentals_with_copy(renting, inventory).select(*BASKET, "film_id").dropna()
 
 
 def co_rental_pairs(rc: DataFrame, inventory: DataFrame, min_baskets: int = 2) -> DataFrame:
     """(film_a, film_b, baskets) for film_a < film_b sharing at least ``min_baskets`` baskets.
 
-    A basket's films fit one row, as they are part of one store's catalogue, so
-    pairs are formed within that row rather than by joining baskets to themselves.
-    Pair counts are aggregated with a map-side partial step.
+    Each basket is sorted by film, and each of its films is paired with those
+    before it, so baskets are shuffled and sorted once and never joined to
+    themselves. Pair counts are aggregated with a map-side partial step.
     """
-    shared = basket_films(rc, inventory).where(F.size("films") > 1)
-    firsts = shared.select("films", F.explode("films").alias("film_a"))
-    pairs = firsts.select("film_a", F.explode("films").alias("film_b")).where(F.col("film_a") < F.col("film_b"))
+    by_film = Window.partitionBy(*BASKET).orderBy("film_id")
+    smaller = F.collect_set("film_id").over(by_film.rangeBetween(Window.unboundedPreceding, -1))
+    before = F.lag("film_id").over(by_film)
+    items = basket_films(rc, inventory).select("film_id", smaller.alias("smaller"), before.alias("before"))
+    # A film rented twice in a basket counts once.
+    once = items.where(F.col("before") < F.col("film_id"))
+    pairs = once.select(F.explode("smaller").alias("film_a"), F.col("film_id").alias("film_b"))
     counted = pairs.groupBy("film_a", "film_b").agg(F.count(F.lit(1)).alias("baskets"))
     return counted.where(F.col("baskets") >= min_baskets)
 
